@@ -19,7 +19,6 @@ from deckwise.sources.filesystem import find, qualified
 
 _LABEL = r"[A-Za-z0-9_.-]+"
 _COMMIT_FOLDER = re.compile(rf".*/commit=([0-9]+)-(change|whole)-[0-9a-f]+-({_LABEL})")
-_COMPACT_AFTER = 32
 
 
 @dataclass(frozen=True)
@@ -127,15 +126,27 @@ class PartitionTable(CommitTable):
 
 
 class KeyedTable(CommitTable):
-    """A table with one row per key, in which a commit holds only the rows that changed."""
+    """A table with one row per key, in which a commit holds only the rows that changed.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    Readers take each key's newest row. To keep that cheap, the table is compacted whenever it
+    consists of ``compact_after`` commits.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int = 32,
+    ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, label: str, removed_keys: DataFrame | None = None) -> Commit:
         """Update or insert rows and remove other keys, in one step."""
-        if len(self.live_commits()) >= _COMPACT_AFTER:
+        if len(self.live_commits()) >= self.compact_after:
             self.compact()
         if removed_keys is not None:
             removed = removed_keys.withColumn("removed", F.lit(True))
