@@ -19,16 +19,6 @@ POSSIBLE_CARDS = 100
 _PLACES = [POSSIBLE_CARDS**position for position in reversed(range(DECK_SIZE))]
 
 
-def card_set_code(deck: str) -> Column:
-    """The code of a deck's cards; null unless it is 16 digits that make eight distinct cards."""
-    cards = ", ".join(f"substr({deck}, {2 * position + 1}, 2)" for position in range(DECK_SIZE))
-    card_twice = r"(?:..){0,6}(..)(?:..){0,6}\1"
-    return F.expr(
-        rf"""IF({deck} RLIKE r'\A(?!{card_twice})[0-9]{{16}}\z',
-                CAST(concat_ws('', '1', sort_array(array({cards}))) AS BIGINT), NULL)"""
-    )
-
-
 def code_text(code: str) -> Column:
     """The cards of a combination, ascending and joined."""
     return F.expr(f"substr(CAST({code} AS STRING), 2)")
@@ -60,9 +50,23 @@ def card_array(code: str) -> Column:
     return F.expr(f"array({cards})")
 
 
+def with_card_set_or_null(frame: DataFrame, deck: str, name: str) -> DataFrame:
+    """Add the code of a deck's cards; null unless it is 16 digits that make 8 distinct cards."""
+    digits = rf"IF({deck} RLIKE r'\A[0-9]{{16}}\z', CAST({deck} AS BIGINT), NULL)"
+    # Spark sorts an array much faster when it knows that no item is null.
+    cards = ", ".join(f"coalesce(_digits div {place} % 100, 0)" for place in _PLACES)
+    distinct = " AND ".join(f"_cards[{at}] < _cards[{at + 1}]" for at in range(DECK_SIZE - 1))
+    code = " + ".join(f"_cards[{at}] * {place}" for at, place in enumerate(_PLACES))
+    ordered = frame.selectExpr("*", f"{digits} AS _digits").selectExpr(
+        "* EXCEPT (_digits)", f"sort_array(array({cards})) AS _cards"
+    )
+    checked = F.expr(f"IF({distinct}, {POSSIBLE_CARDS**DECK_SIZE} + {code}, NULL)")
+    return with_computed(ordered, name, checked).drop("_cards")
+
+
 def with_card_set(frame: DataFrame, deck: str = "deck", name: str = "card_set") -> DataFrame:
     """Keep the rows whose deck is well formed and add the code of its cards."""
-    return with_computed(frame, name, card_set_code(deck)).where(f"{name} IS NOT NULL")
+    return with_card_set_or_null(frame, deck, name).where(f"{name} IS NOT NULL")
 
 
 def with_each_card(frame: DataFrame, code: str = "card_set") -> DataFrame:
@@ -82,12 +86,30 @@ def with_each_card(frame: DataFrame, code: str = "card_set") -> DataFrame:
 def with_combinations(
     frame: DataFrame, sizes: Collection[int], code: str = "card_set"
 ) -> DataFrame:
-    """One row per subset of a full card set with one of the given sizes, as ``combination``."""
-    choices = ", ".join(str(mask) for mask in range(2**DECK_SIZE) if mask.bit_count() in sizes)
-    combination = "1L"
-    for position, place in enumerate(_PLACES):
-        chosen = f"(shiftright(_choice, {position}) & 1)"
-        combination = f"({combination}) * (1 + 99 * {chosen}) + {code} div {place} % 100 * {chosen}"
-    return frame.selectExpr("*", f"explode(array({choices})) AS _choice").selectExpr(
-        "* EXCEPT (_choice)", f"{combination} AS combination"
+    """One row per subset of a full card set with one of the given sizes, as ``combination``.
+
+    The 16 subsets of each half of the set are worked out once, and then only put together.
+    """
+    halves = range(2 ** (DECK_SIZE // 2))
+    scales = ", ".join(str(POSSIBLE_CARDS ** choice.bit_count()) for choice in halves)
+
+    def subsets(positions: range) -> str:
+        numbers = []
+        for choice in halves:
+            chosen = [at for bit, at in enumerate(reversed(positions)) if choice >> bit & 1]
+            terms = [f"_card{at} * {POSSIBLE_CARDS**power}" for power, at in enumerate(chosen)]
+            numbers.append(" + ".join(terms) or "0")
+        return f"array({', '.join(numbers)})"
+
+    cards = [f"{code} div {place} % 100 AS _card{at}" for at, place in enumerate(_PLACES)]
+    return (
+        frame.selectExpr("*", *cards)
+        .selectExpr("*", f"{subsets(range(4))} AS _heads", f"{subsets(range(4, 8))} AS _tails")
+        .selectExpr("*", "posexplode(_heads) AS (_head_choice, _head)")
+        .selectExpr("*", f"array({scales})[_head_choice] + _head AS _head_code")
+        .selectExpr("*", "posexplode(_tails) AS (_tail_choice, _tail)")
+        .where(f"bit_count(_head_choice << 4 | _tail_choice) IN ({', '.join(map(str, sizes))})")
+        .selectExpr(
+            *frame.columns, f"_head_code * array({scales})[_tail_choice] + _tail AS combination"
+        )
     )

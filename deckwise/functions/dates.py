@@ -45,11 +45,6 @@ def with_period(games: DataFrame, *grains: str) -> DataFrame:
     return with_computed(games, "_instant", instant("date")).withColumns(periods).drop("_instant")
 
 
-def with_instant(games: DataFrame) -> DataFrame:
-    """Keep the games with a readable ``date`` and add its ``instant``."""
-    return with_computed(games, "instant", instant("date")).where("instant IS NOT NULL")
-
-
 def distinct_days(frame: DataFrame, day: str) -> set[datetime.date | None]:
     """Collect the values of a date column. The calendar bounds their number."""
     return {row[0] for row in frame.select(day).distinct().collect()}

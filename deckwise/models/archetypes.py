@@ -12,7 +12,7 @@ from deckwise.functions.cards import (
     with_each_card,
 )
 from deckwise.functions.expressions import exprs
-from deckwise.models.features import sparse_vector
+from deckwise.models.features import with_features
 from deckwise.operators.cards import card_set_counts
 from deckwise.scale.scratch import materialize
 from deckwise.scale.skew import spread_by
@@ -24,17 +24,15 @@ def deck_archetypes(games: DataFrame, styles: int = 12, seed: int = 0) -> DataFr
     Every set counts once, however often it is played. All archetypes are used if there are enough
     sets: one that k-means leaves empty is given the set that fits its own archetype worst.
     """
-    ones = f"array_repeat(1D, {DECK_SIZE})"
-    points = materialize(
-        spread_by(card_set_counts(games), "card_set")
-        .sortWithinPartitions("card_set")
-        .withColumn("cards", card_array("card_set"))
-        .withColumn("features", sparse_vector(POSSIBLE_CARDS, "cards", ones))
-    )
+    card_sets = spread_by(card_set_counts(games), "card_set").sortWithinPartitions("card_set")
+    ones = F.expr(f"array_repeat(1D, {DECK_SIZE})")
+    points = materialize(with_features(card_sets, POSSIBLE_CARDS, card_array("card_set"), ones))
     if points.isEmpty():
         assigned = points.withColumn("archetype", F.lit(0))
     else:
-        k_means = KMeans(k=styles, seed=seed, maxIter=30, tol=0.01, predictionCol="archetype")
+        k_means = KMeans(
+            k=styles, seed=seed, maxIter=30, tol=0.01, solver="row", predictionCol="archetype"
+        )
         assigned = k_means.fit(points).transform(points)
     assigned = materialize(assigned.select("card_set", "games", "archetype"))
 

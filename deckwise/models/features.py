@@ -1,17 +1,38 @@
 """Card features for MLlib."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructField, StructType
 
 
-def sparse_vector(size: int, indices: str, values: str) -> Column:
-    """A sparse vector from arrays of ascending indices and their values.
+def with_features(frame: DataFrame, size: int, indices: Column, values: Column) -> DataFrame:
+    """Add ``features``: a sparse vector that sums an array of values at an array of indices.
 
-    MLlib only offers a conversion from dense arrays. Going through the vector's JSON form keeps the
-    work in the JVM and in proportion to the cards that are held.
+    MLlib itself converts only dense arrays, which would be mostly zeros here.
     """
-    fields = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values})"
-    as_json = F.expr(f"to_json(named_struct('vector', {fields}))")
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+
+    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            count, lists = batch.num_rows, batch["_indices"]
+            cells = lists.value_parent_indices().to_numpy() * size + lists.flatten().to_numpy()
+            sums = np.bincount(cells, batch["_values"].flatten().to_numpy(), count * size)
+            filled = np.flatnonzero(sums)
+            offsets = pa.array(np.searchsorted(filled, np.arange(count + 1) * size), pa.int32())
+            # The fields in which Spark stores a vector; type 0 is sparse.
+            vectors = pa.StructArray.from_arrays(
+                [
+                    np.zeros(count, np.int8),
+                    np.full(count, size, np.int32),
+                    pa.ListArray.from_arrays(offsets, (filled % size).astype(np.int32)),
+                    pa.ListArray.from_arrays(offsets, sums[filled].astype(np.float64)),
+                ],
+                ["type", "size", "indices", "values"],
+            )
+            yield batch.drop_columns(["_indices", "_values"]).append_column("features", vectors)
+
+    schema = StructType([*frame.schema.fields, StructField("features", VectorUDT())])
+    return frame.withColumns({"_indices": indices, "_values": values}).mapInArrow(vectorise, schema)

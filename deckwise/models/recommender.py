@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from deckwise.functions.cards import DECK_SIZE, POSSIBLE_CARDS, with_card_set, with_each_card
 from deckwise.functions.expressions import exprs
-from deckwise.models.features import sparse_vector
+from deckwise.models.features import with_features
 from deckwise.operators.ranking import MIN_GAMES, best_first, eligible
 from deckwise.operators.sides import sides
 from deckwise.scale.ordered import with_position
 from deckwise.scale.scratch import materialize
-from deckwise.scale.skew import spread_by
+from deckwise.scale.skew import as_lookup, spread_by
 from deckwise.scale.top import top_rows
 
 _NO_TASTE = -1
@@ -29,8 +29,8 @@ def recommend_decks(
     """For every player, the ``k`` best decks with at least ``min_games`` that they never played."""
     played = materialize(sides(games).groupBy("player", "deck").agg(F.expr("count(*) AS games")))
     players = materialize(_with_taste(played, tastes, seed))
-    played = played.join(players, "player")
-    charts = materialize(_charts(played, min_games, tastes))
+    played = played.join(as_lookup(players), "player")
+    charts = as_lookup(materialize(_charts(played, min_games, tastes)))
 
     # The first k free places each lie at most k behind the top or behind a place that is taken, so
     # a player needs k proposals per deck of their own rather than one per deck on the chart.
@@ -49,20 +49,22 @@ def recommend_decks(
 
 def _with_taste(played: DataFrame, tastes: int, seed: int) -> DataFrame:
     """Each player's cluster. Those without a well-formed deck form one of their own."""
-    shares = f"transform(cards.count, count -> count / (total / {DECK_SIZE}))"
-    card_counts = with_each_card(with_card_set(played)).groupBy("player", "card").count()
-    profiles = materialize(
-        spread_by(card_counts, "player")
+    card_counts = (
+        with_each_card(with_card_set(played))
+        .groupBy("player", "card")
+        .count()
         .groupBy("player")
-        .agg(*exprs("sort_array(collect_list(struct(card, count))) AS cards", "sum(count) AS total"))
-        .sortWithinPartitions("player")
-        .select("player", sparse_vector(POSSIBLE_CARDS, "cards.card", shares).alias("features"))
+        .agg(*exprs("collect_list(struct(card, count)) AS cards", "sum(count) AS total"))
     )
+    in_order = spread_by(card_counts, "player").sortWithinPartitions("player")
+    shares = F.expr(f"transform(cards.count, count -> count / (total / {DECK_SIZE}))")
+    profiles = with_features(in_order, POSSIBLE_CARDS, F.col("cards.card"), shares)
+    profiles = materialize(profiles.select("player", "features"))
     everyone = played.select("player").distinct()
     if profiles.isEmpty():
         return everyone.withColumn("taste", F.lit(_NO_TASTE))
-    model = KMeans(k=tastes, seed=seed, maxIter=10, predictionCol="taste").fit(profiles)
-    clustered = model.transform(profiles).drop("features")
+    k_means = KMeans(k=tastes, seed=seed, maxIter=10, solver="row", predictionCol="taste")
+    clustered = k_means.fit(profiles).transform(profiles).drop("features")
     return everyone.join(clustered, "player", "left").fillna(_NO_TASTE)
 
 

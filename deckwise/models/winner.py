@@ -3,20 +3,22 @@
 import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwise.functions.cards import POSSIBLE_CARDS, card_array, card_text, with_card_set
-from deckwise.functions.dates import with_instant
-from deckwise.models.features import sparse_vector
+from deckwise.functions.cards import DECK_SIZE, POSSIBLE_CARDS, card_array, card_text, with_card_set
+from deckwise.models.features import with_features
+from deckwise.operators.sides import dated_games, flatten_games
 from deckwise.scale.scratch import materialize
-from deckwise.scale.skew import spread_scan
 
 PENALTY = 10.0
 
-_STRENGTH_GAP = "player1.deck.strength - player2.deck.strength"
-_CLAN_GAP = "(double(player1.clan_trophies) - player2.clan_trophies) / 1000"
+# No prediction comes closer than this to certainty.
+_DOUBT = 1e-9
+_STRENGTH_GAP = "strength1 - strength2"
+_CLAN_GAP = "(double(clan1) - clan2) / 1000"
 
 
 def card_effects(games: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -26,12 +28,14 @@ def card_effects(games: DataFrame, penalty: float = PENALTY) -> DataFrame:
     intercept. ``games`` counts the games in which the two sides differ in the feature.
     """
     examples = materialize(_examples(games, [_STRENGTH_GAP]))
-    weights = _fit(examples, POSSIBLE_CARDS + 1, penalty, intercept=False).coefficients
+    weights = _fit(examples, 1, penalty, intercept=False).coefficients
     is_card = F.col("index") < POSSIBLE_CARDS
+    differs = F.when(is_card, F.expr("array_contains(one, index) <> array_contains(two, index)"))
     return (
-        examples.selectExpr("inline(terms)")
+        examples.withColumns({"one": card_array("set1"), "two": card_array("set2")})
+        .selectExpr("*", f"explode(array_union(one, two) || array({POSSIBLE_CARDS})) AS index")
         .groupBy("index")
-        .agg(F.expr("count_if(value <> 0) AS games"))
+        .agg(F.count_if(differs.otherwise(F.expr("gaps[0] <> 0"))).alias("games"))
         .select(
             F.when(is_card, card_text("index")).otherwise("strength").alias("feature"),
             "games",
@@ -49,13 +53,14 @@ def predict_winners(
     a corrupt value can't dominate the fit or force a certain prediction.
     """
     gaps = [_clipped(_STRENGTH_GAP, 8), _clipped(_CLAN_GAP, 5)]
-    dated, earlier = with_instant(games), F.col("instant") < cut
+    dated, earlier = dated_games(games), F.col("instant") < cut
     training = _examples(dated.where(earlier), gaps)
-    model = _fit(training, POSSIBLE_CARDS + len(gaps), penalty, intercept=True)
-    log_odds = f"""aggregate(terms, double({model.intercept}),
-        (sum, term) -> sum + {_array(model.coefficients)}[term.index] * term.value)"""
-    return _examples(dated.where(~earlier), gaps).selectExpr(
-        "seq", "side1_won", f"1 / (1 + exp(-{_clipped(log_odds, 20)})) AS probability"
+    model = _fit(training, len(gaps), penalty, intercept=True)
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(_with_vectors(_examples(dated.where(~earlier), gaps), len(gaps))).select(
+        "seq",
+        "side1_won",
+        F.least(F.greatest(chance, F.lit(_DOUBT)), F.lit(1 - _DOUBT)).alias("probability"),
     )
 
 
@@ -68,41 +73,41 @@ def _array(weights: Vector) -> str:
 
 
 def _examples(games: DataFrame, gaps: list[str]) -> DataFrame:
-    """Each game's outcome and ``terms``: its features as ``(index, value)``, by ascending index.
-
-    A card is 1 if only side 1 holds it, -1 if only side 2 does, and 0 if both do. The ``gaps`` take
-    the indices after the cards.
-    """
-    decided = spread_scan(games.where("crown1 <> crown2"))
+    """Each usable game's outcome, its two card sets and an array of ``gaps``."""
+    decided = flatten_games(games).where("crown1 <> crown2")
     for side in (1, 2):
-        decided = with_card_set(decided, f"player{side}.deck.cards", f"set{side}")
-        decided = decided.withColumn(f"cards{side}", card_array(f"set{side}"))
-    card_terms = """transform(sort_array(array_union(cards1, cards2)), card -> named_struct(
-        'index', card,
-        'value', double(array_contains(cards1, card)) - double(array_contains(cards2, card))))"""
-    gap_terms = ", ".join(
-        f"named_struct('index', {index}, 'value', {gap})"
-        for index, gap in enumerate(gaps, start=POSSIBLE_CARDS)
-    )
+        decided = with_card_set(decided, f"cards{side}", f"set{side}")
     return decided.selectExpr(
-        "seq", "crown1 > crown2 AS side1_won", f"concat({card_terms}, array({gap_terms})) AS terms"
+        "seq", "crown1 > crown2 AS side1_won", "set1", "set2", f"array({', '.join(gaps)}) AS gaps"
+    )
+
+
+def _with_vectors(examples: DataFrame, gap_count: int) -> DataFrame:
+    """A card is 1 if only side 1 holds it and -1 if only side 2 does; the gaps follow the cards."""
+    size = POSSIBLE_CARDS + gap_count
+    gap_indices = F.expr(f"sequence({POSSIBLE_CARDS}, {size - 1})")
+    return with_features(
+        examples,
+        size,
+        F.concat(card_array("set1"), card_array("set2"), gap_indices),
+        F.expr(f"array_repeat(1D, {DECK_SIZE}) || array_repeat(-1D, {DECK_SIZE}) || gaps"),
     )
 
 
 def _fit(
-    examples: DataFrame, size: int, penalty: float, intercept: bool
+    examples: DataFrame, gap_count: int, penalty: float, intercept: bool
 ) -> LogisticRegressionModel:
     # MLlib skips features that never vary and can't fit a single outcome or no rows at all. A win
     # and a loss between identical sides prevent all three, and tell nothing about any feature.
-    neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr("id = 0", "array()")
-    labelled = materialize(
-        examples.select("side1_won", "terms")
-        .union(neutral)
-        .select(
-            F.expr("double(side1_won) AS label"),
-            sparse_vector(size, "terms.index", "terms.value").alias("features"),
-        )
+    neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr(
+        "id AS seq",
+        "id = 0 AS side1_won",
+        "0L AS set1",
+        "0L AS set2",
+        f"array_repeat(0D, {gap_count}) AS gaps",
     )
+    vectors = _with_vectors(examples.unionByName(neutral), gap_count)
+    labelled = materialize(vectors.selectExpr("double(side1_won) AS label", "features"))
     # MLlib minimises the mean loss plus half of regParam times the squared weights.
     return LogisticRegression(
         regParam=2 * penalty / labelled.count(),

@@ -21,7 +21,7 @@ from deckwise.operators.cards import card_set_counts, card_set_tallies
 from deckwise.operators.ranking import BOARD_SIZE, CRITERIA, MIN_GAMES, best_first, eligible
 from deckwise.operators.stats import merge_tallies, merge_win_counts, sum_up
 from deckwise.scale.scratch import materialize
-from deckwise.scale.skew import spread_by
+from deckwise.scale.skew import as_lookup, join_skewed, spread_by
 from deckwise.scale.top import top_rows
 from deckwise.schemas import STATISTICS
 
@@ -47,9 +47,8 @@ def combination_leaderboards(
         per=["size"],
     )
     keys = ["size", "rank", "combination"]
-    ranked = with_combinations(spread_by(tallies, "card_set", "player"), ALL_SIZES).join(
-        materialize(boards.select(*keys)), "combination"
-    )
+    held = with_combinations(spread_by(tallies, "card_set", "player"), ALL_SIZES)
+    ranked = join_skewed(held, boards.select(*keys), "combination")
     return sum_up(merge_tallies(ranked, [*keys, "player"]), keys).select(
         "size", "rank", code_text("combination").alias("combination"), *STATISTICS
     )
@@ -117,8 +116,7 @@ def _frequent(games: DataFrame, min_support: float) -> DataFrame:
 
     small = count(with_combinations(card_sets, ALL_SIZES[:3]))
     candidates = with_combinations(card_sets, ALL_SIZES[3:])
+    triples = as_lookup(small.selectExpr("combination AS triple"))
     for triple in (last_cards("combination", 3), first_cards("combination", 3)):
-        candidates = candidates.join(
-            small.selectExpr("combination AS triple"), triple == F.col("triple"), "left_semi"
-        )
+        candidates = candidates.join(triples, triple == F.col("triple"), "semi")
     return small.union(count(candidates)).selectExpr("*", f"games / {sides} AS support")

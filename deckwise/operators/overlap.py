@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deckwise.functions.expressions import exprs
 from deckwise.operators.ranking import best_first
 from deckwise.scale.scratch import materialize
-from deckwise.scale.skew import join_skewed
+from deckwise.scale.skew import as_lookup, join_skewed
 from deckwise.scale.top import top_rows
 
 
@@ -30,14 +30,13 @@ def player_overlap(
     if busy.isEmpty():
         shared = _shared_outside_hubs(deck_players.withColumn("is_hub", F.lit(False)))
     else:
-        hubs = top_rows(
-            deck_players.join(busy, "player"), best_first("decks", "player"), hubs_per_deck, ["deck"]
-        )
+        busy_members = deck_players.join(as_lookup(busy), "player")
+        hubs = top_rows(busy_members, best_first("decks", "player"), hubs_per_deck, per=["deck"])
         shared = _shared_with_hubs(deck_players, materialize(hubs), sizes, k)
 
     similar = (
-        shared.join(sizes, "deck")
-        .join(sizes.toDF("other_deck", "other_players"), "other_deck")
+        shared.join(as_lookup(sizes), "deck")
+        .join(as_lookup(sizes).toDF("other_deck", "other_players"), "other_deck")
         .withColumn("similarity", F.expr("shared / (players + other_players - shared)"))
     )
     ranked = top_rows(similar, best_first("similarity", "other_deck"), k, per=["deck"])
@@ -74,14 +73,14 @@ def _shared_with_hubs(
     )
     candidates = (
         _shared_outside_hubs(members)
-        .unionByName(_smallest_through_hubs(hub_lists.join(sizes, "deck"), k))
+        .unionByName(_smallest_through_hubs(hub_lists.join(as_lookup(sizes), "deck"), k))
         .groupBy("deck", "other_deck")
         .agg(F.expr("sum(shared) AS shared"))
     )
     common_hubs = "coalesce(array_size(array_intersect(hubs, other_hubs)), 0)"
     return (
-        candidates.join(hub_lists, "deck", "left")
-        .join(hub_lists.toDF("other_deck", "other_hubs"), "other_deck", "left")
+        candidates.join(as_lookup(hub_lists), "deck", "left")
+        .join(as_lookup(hub_lists).toDF("other_deck", "other_hubs"), "other_deck", "left")
         .selectExpr("deck", "other_deck", f"shared + {common_hubs} AS shared")
     )
 

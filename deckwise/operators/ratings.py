@@ -8,12 +8,13 @@ shuffle, splitting the partitions of popular decks and busy players.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwise.functions.dates import distinct_days, is_among, with_period
+from deckwise.functions.dates import distinct_days, is_among
 from deckwise.functions.expressions import exprs, no_rows
 from deckwise.operators.matchups import matchups
-from deckwise.operators.sides import outcomes
+from deckwise.operators.sides import dated_games, outcomes
 from deckwise.operators.stats import merge_win_counts
 from deckwise.scale.scratch import materialize, scratch_path
+from deckwise.scale.skew import as_lookup
 
 # The weekly Elo rule: n games move a rating by WEEKLY_GAIN * surprise / (n + DAMPING_GAMES).
 START_RATING = 1500
@@ -40,13 +41,13 @@ def deck_ratings(games: DataFrame, iterations: int = 20) -> DataFrame:
         merge_win_counts(both_ends, ["deck"]).withColumn("id", F.monotonically_increasing_id())
     )
     links = materialize(
-        meetings.join(decks.selectExpr("deck AS deck_a", "id AS a"), "deck_a")
-        .join(decks.selectExpr("deck AS deck_b", "id AS b"), "deck_b")
+        meetings.join(as_lookup(decks).selectExpr("deck AS deck_a", "id AS a"), "deck_a")
+        .join(as_lookup(decks).selectExpr("deck AS deck_b", "id AS b"), "deck_b")
         .select("a", "b", "games")
     )
     ratings = decks.selectExpr("id", "victories", "1D AS rating")
     for _ in range(iterations):
-        ratings = materialize(_refit(links, ratings))
+        ratings = materialize(_refit(links, as_lookup(ratings)))
     return decks.join(ratings.drop("victories"), "id").select("deck", "games", "victories", "rating")
 
 
@@ -71,7 +72,7 @@ def player_ratings(games: DataFrame) -> DataFrame:
     """
     spark = games.sparkSession
     folder = scratch_path(spark, "ratings")
-    dated = with_period(games.where("player1.id <> player2.id"), "week").where("week IS NOT NULL")
+    dated = dated_games(games, "week").where("player1 <> player2")
     results = outcomes(dated).groupBy("week", "winner", "loser").count()
     results.hint("rebalance", "week").write.partitionBy("week").parquet(f"{folder}/results")
     results = spark.read.schema(results.schema).parquet(f"{folder}/results")
@@ -96,8 +97,8 @@ def _rate_week(results: DataFrame, ratings: DataFrame) -> DataFrame:
     known = ratings.selectExpr("player", "rating")
     lead = f"coalesce(winner_rating, {START_RATING}) - coalesce(loser_rating, {START_RATING})"
     surprises = (
-        results.join(known.toDF("winner", "winner_rating"), "winner", "left")
-        .join(known.toDF("loser", "loser_rating"), "loser", "left")
+        results.join(as_lookup(known).toDF("winner", "winner_rating"), "winner", "left")
+        .join(as_lookup(known).toDF("loser", "loser_rating"), "loser", "left")
         .selectExpr("*", f"count / (1 + pow(10, ({lead}) / {TENFOLD_ODDS_GAP})) AS gain")
         .selectExpr("count AS games", "stack(2, winner, gain, loser, -gain) AS (player, surprise)")
     )

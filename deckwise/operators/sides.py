@@ -1,78 +1,97 @@
 """Views of a game: flat, by winner and loser, and from each of its two sides.
 
-Side 1 wins only with more crowns, so a draw goes to side 2.
+Side 1 wins only with more crowns, so a draw goes to side 2. All views flatten the games first,
+which lets Spark leave out of the scan every nested field that a query doesn't use.
 """
 
 from pyspark.sql import DataFrame
 
-from deckwise.functions.dates import with_instant, with_period
+from deckwise.functions.dates import instant, period_start
+from deckwise.functions.expressions import with_computed
 
-_SIDE_COLUMNS = "player1, player2, crown1, crown2"
+_SIDE_FIELDS = {
+    "player": "player{}.id",
+    "cards": "player{}.deck.cards",
+    "strength": "player{}.deck.strength",
+    "clan": "player{}.clan_trophies",
+    "crown": "crown{}",
+}
+_FLAT_COLUMNS = {
+    f"{name}{side}": field.format(side) for side in (1, 2) for name, field in _SIDE_FIELDS.items()
+}
+_OTHER_COLUMNS = f"* EXCEPT ({', '.join(_FLAT_COLUMNS)})"
 
 
 def flatten_games(games: DataFrame, *trailing: str) -> DataFrame:
-    """Replace the nested sides by plain columns, followed by the ``trailing`` columns."""
-    flat = []
-    for side in (1, 2):
-        flat += [
-            f"player{side}.id AS player{side}",
-            f"player{side}.deck.cards AS cards{side}",
-            f"player{side}.deck.strength AS strength{side}",
-            f"player{side}.clan_trophies AS clan{side}",
-            f"crown{side}",
-        ]
-    return games.selectExpr(f"* EXCEPT ({', '.join([_SIDE_COLUMNS, *trailing])})", *flat, *trailing)
+    """Replace the nested sides by plain columns, followed by the ``trailing`` columns.
+
+    Games that are flat already are returned as they are.
+    """
+    if "cards1" in games.columns:
+        return games
+    moved = ", ".join(["player1", "player2", "crown1", "crown2", *trailing])
+    flat = [f"{field} AS {name}" for name, field in _FLAT_COLUMNS.items()]
+    return games.selectExpr(f"* EXCEPT ({moved})", *flat, *trailing)
+
+
+def dated_games(games: DataFrame, grain: str | None = None) -> DataFrame:
+    """Flat games with a readable date, with its ``instant`` and a column named as the ``grain``."""
+    dated = with_computed(flatten_games(games), "instant", instant("date"))
+    dated = dated.where("instant IS NOT NULL")
+    return dated if grain is None else dated.withColumn(grain, period_start("instant", grain))
 
 
-def _either(first_side: str, field: str) -> str:
-    return f"IF({first_side}, player1.{field}, player2.{field})"
+def _own(first_side: str, field: str) -> str:
+    return f"IF({first_side}, {field}1, {field}2)"
 
 
-def _gap(first_side: str) -> str:
-    own, other = _either(first_side, "deck.strength"), _either(f"NOT {first_side}", "deck.strength")
-    return f"{own} - {other}"
+def _other(first_side: str, field: str) -> str:
+    return f"IF({first_side}, {field}2, {field}1)"
 
 
 def outcomes(games: DataFrame) -> DataFrame:
     """Each game's winner and loser, their decks, and the winner's strength minus the loser's."""
-    first_won, first_lost = "(crown1 > crown2)", "(crown1 <= crown2)"
-    return games.selectExpr(
-        f"* EXCEPT ({_SIDE_COLUMNS})",
-        f"{_either(first_won, 'id')} AS winner",
-        f"{_either(first_lost, 'id')} AS loser",
-        f"{_either(first_won, 'deck.cards')} AS winner_deck",
-        f"{_either(first_lost, 'deck.cards')} AS loser_deck",
-        f"{_gap(first_won)} AS gap",
+    first_won = "crown1 > crown2"
+    return flatten_games(games).selectExpr(
+        _OTHER_COLUMNS,
+        f"{_own(first_won, 'player')} AS winner",
+        f"{_other(first_won, 'player')} AS loser",
+        f"{_own(first_won, 'cards')} AS winner_deck",
+        f"{_other(first_won, 'cards')} AS loser_deck",
+        f"{_own(first_won, 'strength')} - {_other(first_won, 'strength')} AS gap",
         "crown1 = crown2 AS is_draw",
-        "player1.deck.cards = player2.deck.cards AS is_mirror",
+        "cards1 = cards2 AS is_mirror",
     )
 
 
 def sides(games: DataFrame) -> DataFrame:
     """Two rows per game, also for mirror matches and self-matches; exactly one has ``won``.
 
-    ``gap`` is the side's own strength minus the opponent's. Each column is chosen separately, so
-    the fields that a query leaves unused are never read.
+    ``gap`` is the side's own strength minus the opponent's.
     """
-    first, second = "(side = 1)", "(side = 2)"
-    return games.selectExpr("*", "explode(array(1, 2)) AS side").selectExpr(
-        f"* EXCEPT ({_SIDE_COLUMNS})",
-        f"{_either(first, 'deck.cards')} AS deck",
-        f"{_either(first, 'id')} AS player",
-        f"{_either(first, 'clan_trophies')} AS clan",
-        f"{_either(first, 'deck.strength')} AS strength",
-        f"{_either(second, 'id')} AS opponent",
-        f"{first} = (crown1 > crown2) AS won",
-        "crown1 = crown2 AS drawn",
-        f"{_gap(first)} AS gap",
+    first = "side = 1"
+    return (
+        flatten_games(games)
+        .selectExpr("*", "explode(array(1, 2)) AS side")
+        .selectExpr(
+            _OTHER_COLUMNS,
+            f"{_own(first, 'cards')} AS deck",
+            f"{_own(first, 'player')} AS player",
+            f"{_own(first, 'clan')} AS clan",
+            f"{_own(first, 'strength')} AS strength",
+            f"{_other(first, 'player')} AS opponent",
+            f"({first}) = (crown1 > crown2) AS won",
+            "crown1 = crown2 AS drawn",
+            f"{_own(first, 'strength')} - {_other(first, 'strength')} AS gap",
+        )
     )
 
 
 def sides_by_period(games: DataFrame, grain: str) -> DataFrame:
     """The sides of games with a readable date, with their period in a column named as the grain."""
-    return sides(with_period(games, grain).where(f"{grain} IS NOT NULL"))
+    return sides(dated_games(games, grain))
 
 
 def timelines(games: DataFrame) -> DataFrame:
     """The sides that make up players' histories: dated, with ``instant``, and not self-matches."""
-    return sides(with_instant(games.where("player1.id <> player2.id")))
+    return sides(dated_games(games).where("player1 <> player2"))

@@ -69,8 +69,14 @@ def _status(clan_is_optional: bool) -> Column:
     )
 
 
+def _number(key: str, sql_type: str) -> str:
+    """A number of an accepted line. Casting its text is much faster than casting the variant."""
+    text = f"""trim(BOTH '"' FROM to_json(_report.{key}))"""
+    return f"IF(status = 'ok', CAST(nullif({text}, 'null') AS {sql_type}), NULL)"
+
+
 def _wrapped_integer(key: str) -> str:
-    return f"CAST(shiftright(shiftleft(try_cast(_report.{key} AS BIGINT), 32), 32) AS INT)"
+    return f"CAST(shiftright(shiftleft({_number(key, 'BIGINT')}, 32), 32) AS INT)"
 
 
 def _side(suffix: str, default_clan: int | None) -> str:
@@ -80,7 +86,7 @@ def _side(suffix: str, default_clan: int | None) -> str:
     return f"""struct(
         try_cast(_report.player{suffix} AS STRING) AS id,
         struct(try_cast(_report.cards{suffix} AS STRING) AS cards,
-               try_cast(_report.deck{suffix} AS DOUBLE) AS strength) AS deck,
+               {_number(f"deck{suffix}", "DOUBLE")} AS strength) AS deck,
         {clan} AS clan_trophies)"""
 
 

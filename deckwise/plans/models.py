@@ -5,8 +5,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckwise.functions.dates import with_instant
 from deckwise.models import archetypes, recommender, substitutes, winner
+from deckwise.operators.sides import dated_games
+from deckwise.scale.skew import spread_scan
 from deckwise.sources.dataset import card_catalog, stored_games
 
 TRAINING_CUT = datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC)
@@ -16,12 +17,12 @@ def predict_match_winner(
     spark: SparkSession, data_dir: str, cut: datetime.datetime = TRAINING_CUT
 ) -> DataFrame:
     """The chance that side 1 wins each game from ``cut`` on, learned from the games before."""
-    return winner.predict_winners(stored_games(spark, data_dir), cut)
+    return winner.predict_winners(spread_scan(stored_games(spark, data_dir)), cut)
 
 
 def card_win_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each card adds to the odds of winning, with other cards and strength held equal."""
-    return winner.card_effects(stored_games(spark, data_dir))
+    return winner.card_effects(spread_scan(stored_games(spark, data_dir)))
 
 
 def deck_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def recommend_decks(
     spark: SparkSession, data_dir: str, cut: datetime.datetime = TRAINING_CUT
 ) -> DataFrame:
     """Five untried decks for each player, learned from the games before ``cut``."""
-    training = with_instant(stored_games(spark, data_dir)).where(F.col("instant") < cut)
+    training = dated_games(stored_games(spark, data_dir)).where(F.col("instant") < cut)
     return recommender.recommend_decks(training)
 
 

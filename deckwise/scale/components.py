@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.scale.scratch import materialize
-from deckwise.scale.skew import join_skewed, max_group_rows
+from deckwise.scale.skew import as_lookup, join_skewed, max_group_rows
 
 
 def with_component(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
@@ -44,8 +44,8 @@ def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
 
 def _between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     return (
-        edges.join(groups.toDF("a", "label_a"), "a")
-        .join(groups.toDF("b", "label_b"), "b")
+        edges.join(as_lookup(groups).toDF("a", "label_a"), "a")
+        .join(as_lookup(groups).toDF("b", "label_b"), "b")
         .where("label_a <> label_b")
         .selectExpr("least(label_a, label_b) AS a", "greatest(label_a, label_b) AS b")
         .distinct()

@@ -32,22 +32,33 @@ def split_hot_keys(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     hot = materialize(counts.where(f"count > {max_group_rows(frame.sparkSession)}"))
     if hot.isEmpty():
         return frame, None
+    hot = as_lookup(hot)
     return (
         hashed.join(hot, "_key_hash", "left_anti").drop("_key_hash"),
         hashed.join(hot, "_key_hash", "left_semi").drop("_key_hash"),
     )
 
 
+def as_lookup(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for a join: broadcast if its files are small enough, else shuffled.
+
+    The choice rests on a measured size. Left to itself, Spark may broadcast the *other* side on an
+    estimate that ignores ``explode``. In a shuffle join, adaptive execution splits hot partitions.
+    """
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return stored.hint("broadcast" if size <= limit else "merge")
+
+
 def join_skewed(
     skewed: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows that may crowd on one key to a computed table with few rows per key.
 
-    Adaptive execution can't split a hot partition when the other side comes straight out of an
-    aggregation on the join key. Once that side is stored, Spark broadcasts it if its measured size
-    allows, and otherwise shuffles both sides and splits the hot partitions.
+    That table is stored first, both to measure it and because adaptive execution can't split a hot
+    partition when the other side comes straight out of an aggregation on the join key.
     """
-    return skewed.join(materialize(lookup), on, how)
+    return skewed.join(as_lookup(materialize(lookup)), on, how)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -59,9 +70,10 @@ def task_count(spark: SparkSession) -> int:
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Spread rows with distinct keys over all tasks ahead of a step that multiplies them.
 
-    Adaptive execution sizes tasks by their input, and would leave a large fan-out to a few.
+    Adaptive execution sizes tasks by their input, and would leave a large fan-out to a few. Going
+    by a hash of the keys stops Spark from dropping this shuffle after an aggregation on them.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
 
 
 def spread_scan(scan: DataFrame) -> DataFrame:

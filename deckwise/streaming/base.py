@@ -46,6 +46,10 @@ class StreamJob(ABC):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the work."""
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Shrink a batch before it is stored, by steps that need no state."""
+        return batch
+
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
         """Commit one batch of transformed rows to the job's tables under ``label``."""
@@ -76,5 +80,6 @@ class StreamJob(ABC):
         # read back through the job's own session, where adaptive execution is available.
         with scratch_scope(self.spark):
             path = scratch_path(self.spark, "batch")
+            batch = self.condense(batch)
             batch.write.parquet(path)
             self.apply(self.spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from deckwise import schemas
 from deckwise.functions.cards import card_array, card_text, with_card_set
-from deckwise.functions.dates import distinct_days, is_among, with_instant
+from deckwise.functions.dates import distinct_days, is_among
 from deckwise.functions.expressions import exprs
 from deckwise.operators.ranking import BOARD_SIZE, MIN_GAMES, eligible, top_decks
-from deckwise.operators.sides import sides, sides_by_period
+from deckwise.operators.sides import dated_games, sides, sides_by_period
 from deckwise.operators.stats import TALLY, win_counts
 from deckwise.sources.commits import KeyedTable
 from deckwise.streaming.base import StreamJob
@@ -112,7 +112,7 @@ class LiveCardUsage(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         uses = (
-            with_card_set(sides(with_instant(arrivals)))
+            with_card_set(sides(dated_games(arrivals)))
             .withColumn("window", F.window("instant", self.length, self.slide))
             .withColumn("window_start", F.col("window.start"))
             .withColumn("card", F.explode(card_array("card_set")))

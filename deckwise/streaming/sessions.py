@@ -48,10 +48,15 @@ class LiveSessions(StreamJob):
             "player", f"{self._slot('instant')} AS slot", "deck", "instant", "won"
         )
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("player", "slot", "deck").agg(
+            *exprs("min(instant) AS first", "max(instant) AS last", *WINS_AND_GAMES)
+        )
+
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.sessions.has(label):
             return
-        uses = batch.select("player", "slot", "deck").distinct()
+        uses = batch.select("player", "slot", "deck")
         self.deck_uses.add(uses.sortWithinPartitions("slot"), label)
         changed = materialize(self._changed_sessions(batch))
         self.sessions.upsert(
@@ -70,7 +75,7 @@ class LiveSessions(StreamJob):
     def _changed_sessions(self, batch: DataFrame) -> DataFrame:
         """The sessions that hold new games, each with the starts of those it ``replaced``."""
         fresh = batch.groupBy("player", "slot").agg(
-            *exprs("min(instant) AS started_at", "max(instant) AS ended_at", *WINS_AND_GAMES)
+            *exprs("min(first) AS started_at", "max(last) AS ended_at", *SUMMED_WINS_AND_GAMES)
         )
         known = self.sessions.read().join(batch.select("player").distinct(), "player", "left_semi")
         in_order = "PARTITION BY player ORDER BY started_at, ended_at"
