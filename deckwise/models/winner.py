@@ -1,24 +1,25 @@
-"""Logistic models of who wins, fitted on decided games between two well-formed decks."""
+"""Logistic models of who wins, fitted on decided games between two well-formed decks.
+
+Each card is a feature: 1 if only side 1 holds it, -1 if only side 2 does, else 0. Its index is its
+number, and any further *measures* of a game take the indices after the cards.
+"""
 
 import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.functions.cards import DECK_SIZE, POSSIBLE_CARDS, card_array, card_text, with_card_set
-from deckwise.models.features import with_features
+from deckwise.models.logistic import fit_logistic
 from deckwise.operators.sides import dated_games, flatten_games
 from deckwise.scale.scratch import materialize
 
 PENALTY = 10.0
 
-# No prediction comes closer than this to certainty.
-_DOUBT = 1e-9
 _STRENGTH_GAP = "strength1 - strength2"
 _CLAN_GAP = "(double(clan1) - clan2) / 1000"
+_FIRST_SIDE_ADVANTAGE = "1D"
 
 
 def card_effects(games: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -27,17 +28,16 @@ def card_effects(games: DataFrame, penalty: float = PENALTY) -> DataFrame:
     The weights minimise the summed log loss plus ``penalty`` times their squares, without an
     intercept. ``games`` counts the games in which the two sides differ in the feature.
     """
-    examples = materialize(_examples(games, [_STRENGTH_GAP]))
-    weights = _fit(examples, 1, penalty, intercept=False).coefficients
-    is_card = F.col("index") < POSSIBLE_CARDS
-    differs = F.when(is_card, F.expr("array_contains(one, index) <> array_contains(two, index)"))
+    examples = _with_features(materialize(_decided_games(games, [_STRENGTH_GAP])))
+    weights = fit_logistic(examples, POSSIBLE_CARDS + 1, penalty)
+    is_card = f"index < {POSSIBLE_CARDS}"
+    one_sided = "array_contains(cards1, index) <> array_contains(cards2, index)"
     return (
-        examples.withColumns({"one": card_array("set1"), "two": card_array("set2")})
-        .selectExpr("*", f"explode(array_union(one, two) || array({POSSIBLE_CARDS})) AS index")
+        examples.selectExpr("*", "explode(array_distinct(indices)) AS index")
         .groupBy("index")
-        .agg(F.count_if(differs.otherwise(F.expr("gaps[0] <> 0"))).alias("games"))
+        .agg(F.expr(f"count_if(IF({is_card}, {one_sided}, measures[0] <> 0)) AS games"))
         .select(
-            F.when(is_card, card_text("index")).otherwise("strength").alias("feature"),
+            F.when(F.expr(is_card), card_text("index")).otherwise("strength").alias("feature"),
             "games",
             F.expr(f"{_array(weights)}[index] AS weight"),
         )
@@ -52,15 +52,14 @@ def predict_winners(
     The model sees cards, strengths and clan trophies. The gaps in the last two are clipped, so that
     a corrupt value can't dominate the fit or force a certain prediction.
     """
-    gaps = [_clipped(_STRENGTH_GAP, 8), _clipped(_CLAN_GAP, 5)]
+    measures = [_clipped(_STRENGTH_GAP, 8), _clipped(_CLAN_GAP, 5), _FIRST_SIDE_ADVANTAGE]
     dated, earlier = dated_games(games), F.col("instant") < cut
-    training = _examples(dated.where(earlier), gaps)
-    model = _fit(training, len(gaps), penalty, intercept=True)
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(_with_vectors(_examples(dated.where(~earlier), gaps), len(gaps))).select(
-        "seq",
-        "side1_won",
-        F.least(F.greatest(chance, F.lit(_DOUBT)), F.lit(1 - _DOUBT)).alias("probability"),
+    training = _with_features(materialize(_decided_games(dated.where(earlier), measures)))
+    weights = fit_logistic(training, POSSIBLE_CARDS + len(measures), penalty)
+    terms = f"zip_with(indices, values, (index, value) -> {_array(weights)}[index] * value)"
+    log_odds = _clipped(f"aggregate({terms}, 0D, (total, term) -> total + term)", 20)
+    return _with_features(_decided_games(dated.where(~earlier), measures)).selectExpr(
+        "seq", "label AS side1_won", f"1 / (1 + exp(-{log_odds})) AS probability"
     )
 
 
@@ -68,51 +67,24 @@ def _clipped(value: str, limit: float) -> str:
     return f"greatest(-{limit}, least({limit}, nanvl({value}, 0)))"
 
 
-def _array(weights: Vector) -> str:
-    return f"array({', '.join(f'{weight}D' for weight in weights.toArray())})"
+def _array(weights: np.ndarray) -> str:
+    return f"array({', '.join(f'{weight}D' for weight in weights)})"
 
 
-def _examples(games: DataFrame, gaps: list[str]) -> DataFrame:
-    """Each usable game's outcome, its two card sets and an array of ``gaps``."""
+def _decided_games(games: DataFrame, measures: list[str]) -> DataFrame:
+    """The usable games in their most compact form, which is what each pass of a fit reads."""
     decided = flatten_games(games).where("crown1 <> crown2")
     for side in (1, 2):
         decided = with_card_set(decided, f"cards{side}", f"set{side}")
-    return decided.selectExpr(
-        "seq", "crown1 > crown2 AS side1_won", "set1", "set2", f"array({', '.join(gaps)}) AS gaps"
-    )
-
-
-def _with_vectors(examples: DataFrame, gap_count: int) -> DataFrame:
-    """A card is 1 if only side 1 holds it and -1 if only side 2 does; the gaps follow the cards."""
-    size = POSSIBLE_CARDS + gap_count
-    gap_indices = F.expr(f"sequence({POSSIBLE_CARDS}, {size - 1})")
-    return with_features(
-        examples,
-        size,
-        F.concat(card_array("set1"), card_array("set2"), gap_indices),
-        F.expr(f"array_repeat(1D, {DECK_SIZE}) || array_repeat(-1D, {DECK_SIZE}) || gaps"),
-    )
+    measured = f"array({', '.join(measures)}) AS measures"
+    return decided.selectExpr("seq", "crown1 > crown2 AS label", "set1", "set2", measured)
 
 
-def _fit(
-    examples: DataFrame, gap_count: int, penalty: float, intercept: bool
-) -> LogisticRegressionModel:
-    # MLlib skips features that never vary and can't fit a single outcome or no rows at all. A win
-    # and a loss between identical sides prevent all three, and tell nothing about any feature.
-    neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-        "id AS seq",
-        "id = 0 AS side1_won",
-        "0L AS set1",
-        "0L AS set2",
-        f"array_repeat(0D, {gap_count}) AS gaps",
+def _with_features(decided: DataFrame) -> DataFrame:
+    after_cards = f"sequence({POSSIBLE_CARDS}, {POSSIBLE_CARDS - 1} + size(measures))"
+    cards = {"cards1": card_array("set1"), "cards2": card_array("set2")}
+    return decided.withColumns(cards).selectExpr(
+        "*",
+        f"concat(cards1, cards2, {after_cards}) AS indices",
+        f"concat(array_repeat(1D, {DECK_SIZE}), array_repeat(-1D, {DECK_SIZE}), measures) AS values",
     )
-    vectors = _with_vectors(examples.unionByName(neutral), gap_count)
-    labelled = materialize(vectors.selectExpr("double(side1_won) AS label", "features"))
-    # MLlib minimises the mean loss plus half of regParam times the squared weights.
-    return LogisticRegression(
-        regParam=2 * penalty / labelled.count(),
-        fitIntercept=intercept,
-        standardization=False,
-        maxIter=200,
-        tol=1e-8,
-    ).fit(labelled)

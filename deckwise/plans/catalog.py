@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +23,15 @@ _MODULES = (logs, games, decks, leaderboards, updates, cards, matchups, players,
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the report modules."""
+    """Every report by its name."""
+    return public_functions(*_MODULES)
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules themselves define."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

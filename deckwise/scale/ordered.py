@@ -94,9 +94,11 @@ def in_key_order(
     result = calculate(ordinary, KeyOrder(keys, order))
     if hot is None:
         return result
+    # Several blocks per task even out the shuffles by block that follow.
+    block_count = 4 * task_count(rows.sparkSession)
     # Range bounds differ from run to run, so the blocks are stored before anything relies on them.
     blocks = materialize(
-        hot.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+        hot.repartitionByRange(block_count, *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _row")
     )

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckwise.functions.expressions import no_rows
@@ -153,8 +153,14 @@ class KeyedTable(CommitTable):
             rows = rows.unionByName(removed, allowMissingColumns=True)
         return self.add(rows, label)
 
-    def read(self) -> DataFrame:
+    def read(self, among: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet ``among``, which is then applied at the scan.
+
+        That takes a condition which, once it holds for a key, holds for all its later rows.
+        """
         versions = self._scan([commit.path for commit in self.live_commits()], "removed BOOLEAN")
+        if among is not None:
+            versions = versions.where(among | F.col("removed"))
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
         return (
             versions.withColumn("age", F.row_number().over(newest_first))

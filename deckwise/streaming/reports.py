@@ -13,6 +13,7 @@ from deckwise.operators.validation import STATUSES, accepted_games, classify, re
 from deckwise.sources.commits import CommitTable, KeyedTable
 from deckwise.sources.game_table import GameTable
 from deckwise.streaming.base import StreamJob
+from deckwise.streaming.spans import busy_spans, micros, overlaps, round_down
 
 
 class MatchCleaner(StreamJob):
@@ -53,7 +54,7 @@ class RejectMonitor(StreamJob):
         return (
             classify(arrivals)
             .withColumn("arrival", F.unix_seconds(utc_instant("received_at")))
-            .groupBy(F.expr("timestamp_seconds(arrival - pmod(arrival, 3600)) AS hour"))
+            .groupBy(F.expr(f"timestamp_seconds({round_down('arrival', 3600)}) AS hour"))
             .agg(
                 F.expr("count(*) AS all_lines"),
                 *exprs(*(f"count_if(status = '{status}') AS `{status}`" for status in STATUSES)),
@@ -85,7 +86,7 @@ class ReportPairing(StreamJob):
         within: datetime.timedelta = datetime.timedelta(minutes=60),
     ):
         super().__init__(spark, folder)
-        self.micros_apart = within // datetime.timedelta(microseconds=1)
+        self.within = micros(within)
         self.reports = CommitTable(
             spark,
             f"{folder}/reports",
@@ -110,12 +111,10 @@ class ReportPairing(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        first, last = batch.selectExpr("min(arrival)", "max(arrival)").first()
-        if first is None:
-            return
-        around = F.col("arrival").between(first - self.micros_apart, last + self.micros_apart)
+        spans = busy_spans(batch, "arrival", "arrival", margin=self.within)
+        earlier = self.reports.read().where(overlaps("arrival", "arrival", spans))
         # Pairs are committed first, so the stored reports never include the batch being paired.
-        self.pairs.add(self._pair(batch, self.reports.read().where(around)), label)
+        self.pairs.add(self._pair(batch, earlier), label)
         self.reports.add(batch, label)
 
     def result(self) -> DataFrame:
@@ -127,22 +126,18 @@ class ReportPairing(StreamJob):
         Time slots are part of the join key, so resent copies that lie far apart never meet. A slot
         is wide enough that a report's partners fall in at most two.
         """
-        apart = self.micros_apart
-
-        def slot(time: str) -> str:
-            return f"{time} - pmod({time}, {2 * apart + 1})"
-
-        slots = f"array({slot(f'arrival - {apart}')}, {slot(f'arrival + {apart}')})"
-        new = batch.selectExpr("*", f"explode(array_distinct({slots})) AS slot")
+        width = 2 * self.within + 1
+        slots = ", ".join(round_down(f"arrival {sign} {self.within}", width) for sign in "-+")
+        new = batch.selectExpr("*", f"explode(array_distinct(array({slots}))) AS slot")
         known = (
             batch.selectExpr("*", "true AS in_batch")
             .unionByName(earlier.selectExpr("*", "false AS in_batch"))
-            .selectExpr("*", f"{slot('arrival')} AS slot")
+            .selectExpr("*", f"{round_down('arrival', width)} AS slot")
         )
         matching = F.expr(
             f"""new.date = known.date AND new.slot = known.slot
                 AND new.player = known.opponent AND new.opponent = known.player
-                AND abs(new.arrival - known.arrival) <= {apart}
+                AND abs(new.arrival - known.arrival) <= {self.within}
                 AND (NOT known.in_batch OR known.seq < new.seq)"""
         )
         return (

@@ -17,11 +17,7 @@ from deckwise.operators.stats import SUMMED_WINS_AND_GAMES, WINS_AND_GAMES
 from deckwise.scale.scratch import materialize
 from deckwise.sources.commits import CommitTable, KeyedTable
 from deckwise.streaming.base import StreamJob
-
-_SESSIONS = (
-    "player STRING, started_at TIMESTAMP, ended_at TIMESTAMP, games BIGINT, victories BIGINT, "
-    "decks BIGINT"
-)
+from deckwise.streaming.spans import busy_spans, micros, overlaps, round_down
 
 
 class LiveSessions(StreamJob):
@@ -37,20 +33,24 @@ class LiveSessions(StreamJob):
         longest_pause: datetime.timedelta = datetime.timedelta(minutes=30),
     ):
         super().__init__(spark, folder)
-        self.pause_micros = longest_pause // datetime.timedelta(microseconds=1)
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", _SESSIONS, ["player", "started_at"])
+        self.pause = micros(longest_pause)
+        self.sessions = KeyedTable(
+            spark,
+            f"{folder}/sessions",
+            "player STRING, first BIGINT, last BIGINT, games BIGINT, victories BIGINT, decks BIGINT",
+            ["player", "first"],
+        )
         self.deck_uses = CommitTable(
             spark, f"{folder}/deck_uses", "player STRING, slot BIGINT, deck STRING"
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return timelines(arrivals).selectExpr(
-            "player", f"{self._slot('instant')} AS slot", "deck", "instant", "won"
-        )
+        return timelines(arrivals).selectExpr("player", "deck", "won", "unix_micros(instant) AS at")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("player", "slot", "deck").agg(
-            *exprs("min(instant) AS first", "max(instant) AS last", *WINS_AND_GAMES)
+        slot = F.expr(f"{round_down('at', self.pause)} AS slot")
+        return batch.groupBy("player", slot, "deck").agg(
+            *exprs("min(at) AS first", "max(at) AS last", *WINS_AND_GAMES)
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -60,57 +60,55 @@ class LiveSessions(StreamJob):
         self.deck_uses.add(uses.sortWithinPartitions("slot"), label)
         changed = materialize(self._changed_sessions(batch))
         self.sessions.upsert(
-            self._with_decks(changed.drop("replaced")),
+            self._with_decks(changed.drop("replaced")).sortWithinPartitions("first"),
             label,
-            removed_keys=changed.selectExpr("player", "explode(replaced) AS started_at"),
+            removed_keys=changed.selectExpr("player", "explode(replaced) AS first"),
         )
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
-
-    def _slot(self, time: str) -> str:
-        micros = f"unix_micros({time})"
-        return f"({micros} - pmod({micros}, {self.pause_micros})) div {self.pause_micros}"
+        return self.sessions.read().selectExpr(
+            "player",
+            "timestamp_micros(first) AS started_at",
+            "timestamp_micros(last) AS ended_at",
+            "games",
+            "victories",
+            "decks",
+        )
 
     def _changed_sessions(self, batch: DataFrame) -> DataFrame:
         """The sessions that hold new games, each with the starts of those it ``replaced``."""
         fresh = batch.groupBy("player", "slot").agg(
-            *exprs("min(first) AS started_at", "max(last) AS ended_at", *SUMMED_WINS_AND_GAMES)
+            *exprs("min(first) AS first", "max(last) AS last", *SUMMED_WINS_AND_GAMES)
         )
-        known = self.sessions.read().join(batch.select("player").distinct(), "player", "left_semi")
-        in_order = "PARTITION BY player ORDER BY started_at, ended_at"
+        spans = busy_spans(batch, "first", "last", margin=self.pause)
+        nearby = self.sessions.read(among=overlaps("first", "last", spans))
+        in_order = "PARTITION BY player ORDER BY first, last"
+        busy_until = f"max(last) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         return (
-            fresh.unionByName(known, allowMissingColumns=True)
-            .selectExpr(
-                "*",
-                f"""unix_micros(started_at) - max(unix_micros(ended_at)) OVER (
-                        {in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pause""",
-            )
-            .selectExpr(
-                "*",
-                f"max(IF(pause <= {self.pause_micros}, NULL, started_at)) OVER ({in_order}) AS start",
-            )
+            fresh.unionByName(nearby, allowMissingColumns=True)
+            .selectExpr("*", f"IF(first - {busy_until} <= {self.pause}, NULL, first) AS opening")
+            .selectExpr("*", f"max(opening) OVER ({in_order}) AS start")
             .groupBy("player", "start")
             .agg(
                 *exprs(
                     *SUMMED_WINS_AND_GAMES,
-                    "max(ended_at) AS ended_at",
+                    "max(last) AS last",
                     "count(slot) AS fresh_slots",
-                    """collect_list(started_at) FILTER (WHERE slot IS NULL AND started_at <> start)
-                       AS replaced""",
+                    "collect_list(first) FILTER (WHERE slot IS NULL AND first > start) AS replaced",
                 )
             )
             .where("fresh_slots > 0")
-            .selectExpr("* EXCEPT (start, fresh_slots)", "start AS started_at")
+            .selectExpr("* EXCEPT (start, fresh_slots)", "start AS first")
         )
 
     def _with_decks(self, sessions: DataFrame) -> DataFrame:
         """Count the distinct decks of each session from the slots it covers."""
-        first, last = self._slot("started_at"), self._slot("ended_at")
-        span = sessions.selectExpr(f"min({first})", f"max({last})").first()
-        decks = (
-            sessions.selectExpr("*", f"explode(sequence({first}, {last})) AS slot")
-            .join(self.deck_uses.read().where(F.col("slot").between(*span)), ["player", "slot"])
+        spans = busy_spans(sessions, "first", "last", margin=self.pause)
+        uses = self.deck_uses.read().where(overlaps("slot", "slot", spans))
+        slots = f"sequence({round_down('first', self.pause)}, last, {self.pause})"
+        return (
+            sessions.selectExpr("*", f"explode({slots}) AS slot")
+            .join(uses, ["player", "slot"])
             .groupBy(*sessions.columns)
+            .agg(F.expr("count(DISTINCT deck) AS decks"))
         )
-        return decks.agg(F.expr("count(DISTINCT deck) AS decks"))
