@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 _MAX_PASSES = 100
 
 
-def fit_logistic(examples: DataFrame, size: int, penalty: float, within: float = 1e-3) -> np.ndarray:
+def fit_logistic(
+    examples: DataFrame, size: int, penalty: float, within: float = 1e-3
+) -> np.ndarray:
     """The weights that minimise the summed log loss plus ``penalty`` times their squares.
 
     An example has a boolean ``label`` and arrays of feature ``indices`` and ``values``; values at

@@ -23,13 +23,10 @@ def card_substitutes(games: DataFrame, catalog: DataFrame, k: int = 5) -> DataFr
     ``score`` is ``similarity * (1 - together)``.
     """
     pairs = materialize(_ordered_pairs(card_set_counts(games).withColumn("games", F.lit(1))))
-    vectors = (
-        pairs.where("card <> companion AND information > 0")
-        .selectExpr(
-            "card",
-            "companion",
-            "information / sqrt(sum(pow(information, 2)) OVER (PARTITION BY card)) AS weight",
-        )
+    vectors = pairs.where("card <> companion AND information > 0").selectExpr(
+        "card",
+        "companion",
+        "information / sqrt(sum(pow(information, 2)) OVER (PARTITION BY card)) AS weight",
     )
     overlaps = pairs.selectExpr("card", "companion AS substitute", "together")
     scored = (
@@ -58,9 +55,10 @@ def card_substitutes(games: DataFrame, catalog: DataFrame, k: int = 5) -> DataFr
 
 def _ordered_pairs(card_sets: DataFrame) -> DataFrame:
     """Every two cards held together, in both orders, with their mutual ``information``."""
+    both_orders = "stack(2, card_a, card_b, card_b, card_a) AS (card, companion)"
     return (
         card_pair_counts(card_sets)
-        .selectExpr("games AS sets", "stack(2, card_a, card_b, card_b, card_a) AS (card, companion)")
+        .selectExpr("games AS sets", both_orders)
         .distinct()
         .selectExpr(
             "*",

@@ -83,8 +83,7 @@ def _decided_games(games: DataFrame, measures: list[str]) -> DataFrame:
 def _with_features(decided: DataFrame) -> DataFrame:
     after_cards = f"sequence({POSSIBLE_CARDS}, {POSSIBLE_CARDS - 1} + size(measures))"
     cards = {"cards1": card_array("set1"), "cards2": card_array("set2")}
+    signs = f"array_repeat(1D, {DECK_SIZE}) || array_repeat(-1D, {DECK_SIZE})"
     return decided.withColumns(cards).selectExpr(
-        "*",
-        f"concat(cards1, cards2, {after_cards}) AS indices",
-        f"concat(array_repeat(1D, {DECK_SIZE}), array_repeat(-1D, {DECK_SIZE}), measures) AS values",
+        "*", f"cards1 || cards2 || {after_cards} AS indices", f"{signs} || measures AS values"
     )

@@ -1,41 +1,46 @@
 """The decks whose players overlap most, exactly, without pairing all decks of a busy player.
 
-A deck's *hubs* are its few players who use the most decks, such as bots. Decks are paired one by one
-only through their other players. Among decks that share nothing with a given deck but the same
-hubs, the one with the fewest players is the most similar. So for each group of hubs only the
-smallest decks that contain the group can reach a top K, and only those are paired.
+A player with few decks pairs them directly. For busy players, such as bots, one observation keeps
+the work linear: of the decks that share the very same players with a given deck, the one with the
+fewest players is the most similar, so only the K smallest can reach its top K. It is used twice.
+
+A deck's *crew* is its set of busy players. Decks with the same crew are handled once, and only the
+smallest of them are offered to others. A crew's *hubs* are its few busiest players. Crews are never
+paired through a hub of both; each subset of hubs just offers the smallest decks that contain it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwise.functions.expressions import exprs
 from deckwise.operators.ranking import best_first
 from deckwise.scale.scratch import materialize
 from deckwise.scale.skew import as_lookup, join_skewed
 from deckwise.scale.top import top_rows
 
+_CREW_FINGERPRINT = "struct(bit_xor(xxhash64(1, player)), bit_xor(xxhash64(2, player)), count(*))"
+
 
 def player_overlap(
-    deck_players: DataFrame, k: int = 5, busy_above: int = 32, hubs_per_deck: int = 8
+    deck_players: DataFrame, k: int = 5, busy_above: int = 32, hubs_per_crew: int = 8
 ) -> DataFrame:
     """For each deck, the ``k`` other decks with the highest Jaccard ``similarity`` of players.
 
-    Takes distinct ``(deck, player)`` rows. A player with more than ``busy_above`` decks can be a
-    hub. That limit and ``hubs_per_deck`` only divide the work; the result doesn't depend on them.
+    Takes distinct ``(deck, player)`` rows. A player with more than ``busy_above`` decks is busy.
+    That limit and ``hubs_per_crew`` only divide the work; the result doesn't depend on them.
     """
     sizes = materialize(deck_players.groupBy("deck").agg(F.expr("count(*) AS players")))
     reach = deck_players.groupBy("player").agg(F.expr("count(*) AS decks"))
     busy = materialize(reach.where(F.col("decks") > busy_above))
-    if busy.isEmpty():
-        shared = _shared_outside_hubs(deck_players.withColumn("is_hub", F.lit(False)))
-    else:
-        busy_members = deck_players.join(as_lookup(busy), "player")
-        hubs = top_rows(busy_members, best_first("decks", "player"), hubs_per_deck, per=["deck"])
-        shared = _shared_with_hubs(deck_players, materialize(hubs), sizes, k)
+    casual = deck_players.join(as_lookup(busy), "player", "anti")
+    pairs = _count_common(casual, casual, "deck")
+    if not busy.isEmpty():
+        busy_players = deck_players.join(as_lookup(busy), "player")
+        decks, links = _form_crews(busy_players, sizes, hubs_per_crew)
+        pairs = _add_busy_players(pairs.unionByName(_offers(decks, links, k)), decks, links)
 
     similar = (
-        shared.join(as_lookup(sizes), "deck")
+        pairs.where("deck <> other_deck")
+        .join(as_lookup(sizes), "deck")
         .join(as_lookup(sizes).toDF("other_deck", "other_players"), "other_deck")
         .withColumn("similarity", F.expr("shared / (players + other_players - shared)"))
     )
@@ -43,57 +48,64 @@ def player_overlap(
     return ranked.select("deck", "rank", "other_deck", "shared", "similarity")
 
 
-def _shared_outside_hubs(members: DataFrame) -> DataFrame:
-    """Count the common players of two decks, except those who are a hub of both."""
-    ordinary, hubs = members.where("NOT is_hub"), members.where("is_hub")
-
-    def pair(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right.selectExpr("player", "deck AS other_deck"), "player")
-
+def _count_common(members: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return (
-        pair(ordinary, members)
-        .union(pair(hubs, ordinary))
-        .where("deck <> other_deck")
-        .groupBy("deck", "other_deck")
+        members.join(others.selectExpr("player", f"{key} AS other_{key}"), "player")
+        .groupBy(key, f"other_{key}")
         .agg(F.expr("count(*) AS shared"))
     )
 
 
-def _shared_with_hubs(
-    deck_players: DataFrame, hubs: DataFrame, sizes: DataFrame, k: int
-) -> DataFrame:
-    """Count all common players of every two decks that might be in a top ``k``."""
-    members = materialize(
-        deck_players.join(hubs, ["deck", "player"], "left").selectExpr(
-            "deck", "player", "rank IS NOT NULL AS is_hub"
-        )
-    )
-    hub_lists = materialize(
-        hubs.groupBy("deck").agg(F.expr("sort_array(collect_list(player)) AS hubs"))
+def _form_crews(
+    busy_players: DataFrame, sizes: DataFrame, hubs_per_crew: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each deck's crew, hubs and size; and how many players two crews share besides joint hubs."""
+    crews = materialize(busy_players.groupBy("deck").agg(F.expr(f"{_CREW_FINGERPRINT} AS crew")))
+    members = materialize(busy_players.join(as_lookup(crews), "deck").drop("deck").distinct())
+    hubs = materialize(top_rows(members, best_first("decks", "player"), hubs_per_crew, ["crew"]))
+    others = members.join(hubs, ["crew", "player"], "anti")
+    links = (
+        _count_common(others, members, "crew")
+        .union(_count_common(hubs, others, "crew"))
+        .groupBy("crew", "other_crew")
+        .agg(F.expr("sum(shared) AS linked"))
     )
-    candidates = (
-        _shared_outside_hubs(members)
-        .unionByName(_smallest_through_hubs(hub_lists.join(as_lookup(sizes), "deck"), k))
-        .groupBy("deck", "other_deck")
-        .agg(F.expr("sum(shared) AS shared"))
+    hub_lists = hubs.groupBy("crew").agg(F.expr("sort_array(collect_list(player)) AS hubs"))
+    decks = join_skewed(crews.join(sizes, "deck"), hub_lists, "crew")
+    return materialize(decks), materialize(links)
+
+
+def _offers(decks: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """The pairs that can reach a top ``k`` through busy players alone."""
+
+    def smallest(rows: DataFrame, per: str) -> DataFrame:
+        # One more than k, because a deck can be among the smallest of its own group.
+        return top_rows(rows, best_first("-players"), k + 1, [per])
+
+    leaders = materialize(smallest(decks, "crew"))
+    groups = leaders.selectExpr(
+        "*", "explode(sequence(1, shiftleft(1, size(hubs)) - 1)) AS choice"
+    ).withColumn("hubs", F.expr("filter(hubs, (hub, at) -> bit_get(choice, at) = 1)"))
+    through_hubs = join_skewed(
+        groups, smallest(groups, "hubs").selectExpr("hubs", "deck AS other_deck"), "hubs"
     )
-    common_hubs = "coalesce(array_size(array_intersect(hubs, other_hubs)), 0)"
-    return (
-        candidates.join(as_lookup(hub_lists), "deck", "left")
-        .join(as_lookup(hub_lists).toDF("other_deck", "other_hubs"), "other_deck", "left")
-        .selectExpr("deck", "other_deck", f"shared + {common_hubs} AS shared")
+    through_links = links.join(
+        as_lookup(leaders).selectExpr("crew AS other_crew", "deck AS other_deck"), "other_crew"
     )
+    offer = ["crew", "other_deck"]
+    offered = through_hubs.select(offer).union(through_links.select(offer)).distinct()
+    return join_skewed(decks, offered, "crew").selectExpr("deck", "other_deck", "0L AS shared")
 
 
-def _smallest_through_hubs(decks: DataFrame, k: int) -> DataFrame:
-    """Pair each deck with the smallest other decks of every subset of its hubs."""
-    groups = decks.selectExpr(
-        "*", "explode(sequence(1, shiftleft(1, size(hubs)) - 1)) AS choice"
-    ).selectExpr("deck", "players", "filter(hubs, (hub, i) -> bit_get(choice, i) = 1) AS hub_group")
-    # One more than k, because a deck can be among the smallest of its own group.
-    smallest = top_rows(groups, best_first("-players"), k + 1, per=["hub_group"])
+def _add_busy_players(pairs: DataFrame, decks: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge repeated pairs, and add their common busy players to the others."""
+    crews = as_lookup(decks.select("deck", "crew", "hubs"))
+    joint_hubs = "coalesce(array_size(array_intersect(hubs, other_hubs)), 0)"
     return (
-        join_skewed(groups, smallest.selectExpr("hub_group", "deck AS other_deck"), "hub_group")
-        .where("deck <> other_deck")
-        .select(*exprs("deck", "other_deck", "0L AS shared"))
+        pairs.groupBy("deck", "other_deck")
+        .agg(F.expr("sum(shared) AS shared"))
+        .join(crews.toDF("other_deck", "other_crew", "other_hubs"), "other_deck", "left")
+        .join(crews, "deck", "left")
+        .join(as_lookup(links), ["crew", "other_crew"], "left")
+        .selectExpr("deck", "other_deck", f"shared + coalesce(linked, 0) + {joint_hubs} AS shared")
     )

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.functions.expressions import exprs
-from deckwise.operators.sides import sides, timelines
-from deckwise.operators.stats import SUMMED_WINS_AND_GAMES, WINS_AND_GAMES
+from deckwise.operators.ranking import MIN_GAMES, eligible
+from deckwise.operators.sides import outcomes, sides, timelines
+from deckwise.operators.stats import SUMMED_WINS_AND_GAMES, WINS_AND_GAMES, win_counts
 from deckwise.scale.components import with_component
 from deckwise.scale.ordered import KeyOrder, in_key_order
 from deckwise.scale.scratch import materialize
-from deckwise.scale.skew import join_skewed
+from deckwise.scale.skew import as_lookup, join_skewed
 
 
 def player_stats(games: DataFrame) -> DataFrame:
@@ -112,3 +113,44 @@ def player_pools(games: DataFrame) -> DataFrame:
         *exprs("min(player) AS pool", "count(*) AS pool_players", "sum(games) AS pool_games")
     )
     return join_skewed(members.drop("games"), totals, "component").drop("component")
+
+
+def deck_edges(games: DataFrame, min_games: int = MIN_GAMES, prior_games: int = 10) -> DataFrame:
+    """Each deck's win ratio beside the ratio that its players reach with their *other* decks.
+
+    The ``edge`` between the two is what the deck adds to its players' skill. A player's other games
+    are padded with ``prior_games`` even ones, so someone with a single deck counts as average.
+    """
+    by_deck = materialize(win_counts(sides(games), ["player", "deck"]))
+    careers = by_deck.groupBy("player").agg(
+        *exprs("sum(victories) AS all_victories", "sum(games) AS all_games")
+    )
+    skill = f"(all_victories - victories + {prior_games} / 2) / (all_games - games + {prior_games})"
+    decks = (
+        join_skewed(by_deck, careers, "player")
+        .groupBy("deck")
+        .agg(*exprs(*SUMMED_WINS_AND_GAMES, f"sum(games * {skill}) AS expected_victories"))
+    )
+    return eligible(decks, min_games).selectExpr(
+        "deck",
+        "games",
+        "victories / games AS ratio",
+        "expected_victories / games AS expected_ratio",
+        "(victories - expected_victories) / games AS edge",
+    )
+
+
+def farmed_wins(games: DataFrame, min_wins: int = 10, min_share: float = 0.25) -> DataFrame:
+    """Players who take at least ``min_wins`` and ``min_share`` of their wins from one opponent."""
+    beaten = materialize(
+        outcomes(games).groupBy("winner", "loser").agg(F.expr("count(*) AS victories"))
+    )
+    totals = materialize(beaten.groupBy("winner").agg(F.expr("sum(victories) AS total")))
+    return (
+        beaten.where(F.col("victories") >= min_wins)
+        .join(as_lookup(totals), "winner")
+        .selectExpr(
+            "winner AS player", "loser AS opponent", "victories", "victories / total AS share"
+        )
+        .where(F.col("share") >= min_share)
+    )

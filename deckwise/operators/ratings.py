@@ -48,7 +48,8 @@ def deck_ratings(games: DataFrame, iterations: int = 20) -> DataFrame:
     ratings = decks.selectExpr("id", "victories", "1D AS rating")
     for _ in range(iterations):
         ratings = materialize(_refit(links, as_lookup(ratings)))
-    return decks.join(ratings.drop("victories"), "id").select("deck", "games", "victories", "rating")
+    rated = decks.join(ratings.drop("victories"), "id")
+    return rated.select("deck", "games", "victories", "rating")
 
 
 def _refit(links: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ and summing them up moves one row per task and group.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deckwise.functions.dates import with_period
 from deckwise.functions.expressions import exprs
@@ -127,8 +126,5 @@ def deck_player_sets(games: DataFrame) -> DataFrame:
     Repeats are removed across all tasks first, so the last step handles only what its output row
     holds. For decks whose players don't fit one row, use :func:`deck_players`.
     """
-    return (
-        deck_players(games)
-        .groupBy("deck")
-        .agg(F.expr("sort_array(collect_list(player)) AS player_ids"), F.expr("count(*) AS players"))
-    )
+    player_set = exprs("sort_array(collect_list(player)) AS player_ids", "count(*) AS players")
+    return deck_players(games).groupBy("deck").agg(*player_set)

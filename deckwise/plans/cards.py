@@ -108,7 +108,8 @@ WITH weeks AS (SELECT week, count(*) AS sides FROM {sql.CARD_SIDES} GROUP BY wee
 shares AS (
     SELECT week, card, count(*) AS games, {sql.VICTORIES}, count(*) / sides AS share
     FROM {sql.CARD_USES} JOIN weeks USING (week) GROUP BY week, card, sides)
-SELECT this.*, CASE WHEN weeks.week IS NOT NULL THEN coalesce(earlier.share, 0) END AS previous_share
+SELECT this.*,
+       CASE WHEN weeks.week IS NOT NULL THEN coalesce(earlier.share, 0) END AS previous_share
 FROM shares this LEFT JOIN weeks ON weeks.week = this.week - 7
 LEFT JOIN shares earlier ON earlier.week = this.week - 7 AND earlier.card = this.card"""
 

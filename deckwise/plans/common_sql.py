@@ -73,7 +73,8 @@ def board_of(stats: str, score: str, per: str = "", k: int = 100, min_games: int
     lead, rest = (f"{per},", f"* EXCLUDE ({per})") if per else ("", "*")
     partition = f"PARTITION BY {per}" if per else ""
     return f"""(
-SELECT {lead} (row_number() OVER ({partition} ORDER BY {score} DESC, deck DESC))::INT AS rank, {rest}
+SELECT {lead} (row_number() OVER ({partition} ORDER BY {score} DESC, deck DESC))::INT AS rank,
+       {rest}
 FROM {stats} WHERE games >= {min_games} QUALIFY rank <= {k})"""
 
 
@@ -87,8 +88,8 @@ def double_text(number: str) -> str:
                      ELSE regexp_replace({shortest}, 'e\+?(-?)0*', 'E\1') END"""
 
 
-STATS_JSON = f"""'{{"deck":' || to_json(deck) || ',"victories":' || victories || ',"games":' || games
-|| ',"players":' || players || ',"clanMax":' || clan_max
+STATS_JSON = f"""'{{"deck":' || to_json(deck) || ',"victories":' || victories
+|| ',"games":' || games || ',"players":' || players || ',"clanMax":' || clan_max
 || ',"strength":' || {double_text("strength")} || '}}'"""
 
 

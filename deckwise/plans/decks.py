@@ -147,7 +147,6 @@ pairs AS (
            count(*) / (a.n + b.n - count(*)) AS similarity
     FROM members a JOIN members b ON a.player = b.player AND a.deck <> b.deck
     GROUP BY a.deck, b.deck, a.n, b.n)
-SELECT deck,
-       (row_number() OVER (PARTITION BY deck ORDER BY similarity DESC, other_deck DESC))::INT AS rank,
-       other_deck, shared, similarity
-FROM pairs QUALIFY rank <= 5"""
+SELECT deck, (row_number() OVER best)::INT AS rank, other_deck, shared, similarity FROM pairs
+WINDOW best AS (PARTITION BY deck ORDER BY similarity DESC, other_deck DESC)
+QUALIFY rank <= 5"""

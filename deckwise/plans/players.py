@@ -62,3 +62,30 @@ def player_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player ratings week by week, to tell a good deck from a good player."""
     return ratings.player_ratings(stored_games(spark, data_dir))
+
+
+def deck_edge_over_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better each eligible deck does than its own players do with other decks."""
+    return players.deck_edges(stored_games(spark, data_dir))
+
+
+DECK_EDGE_OVER_SKILL_SQL = f"""
+SELECT deck, count(*) AS games, avg(won::INT) AS ratio, avg(skill) AS expected_ratio,
+       avg(won::INT - skill) AS edge
+FROM (SELECT deck, won,
+             (sum(won::INT) OVER career - sum(won::INT) OVER same_deck + 5)
+             / (count(*) OVER career - count(*) OVER same_deck + 10) AS skill
+      FROM {sql.SIDES}
+      WINDOW career AS (PARTITION BY player), same_deck AS (PARTITION BY player, deck))
+GROUP BY deck HAVING games >= 10"""
+
+
+def farmed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who owe a quarter or more of their wins to one opponent, and so inflate a deck."""
+    return players.farmed_wins(stored_games(spark, data_dir))
+
+
+FARMED_WINS_SQL = f"""
+SELECT player, opponent, count(*) AS victories,
+       count(*) / sum(count(*)) OVER (PARTITION BY player) AS share
+FROM {sql.SIDES} WHERE won GROUP BY player, opponent QUALIFY victories >= 10 AND share >= 0.25"""

@@ -32,15 +32,24 @@ class Commit:
 
 
 class CommitTable:
-    """A table that consists of all rows added since it was last replaced."""
+    """A table that consists of all rows added since it was last replaced.
+
+    A filter on ``partition_by`` skips folders, and one on ``sort_by`` skips parts of files.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = qualified(spark, path)
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
 
     def commits(self) -> list[Commit]:
         """All finished commits, oldest first."""
@@ -82,8 +91,8 @@ class CommitTable:
         """Rewrite the table as a single commit."""
         self.replace(self.read())
 
-    def _scan(self, folders: Sequence[str], *more_columns: str) -> DataFrame:
-        schema = ", ".join([self.schema, *more_columns, "commit STRING"])
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, commit STRING"
         if not folders:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -102,6 +111,8 @@ class CommitTable:
         folder = f"{self.path}/commit={number:010d}-{kind}-{attempt}-{label}"
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(folder)
         return Commit(folder, number, whole, label)
@@ -138,9 +149,10 @@ class KeyedTable(CommitTable):
         path: str,
         schema: str,
         keys: Sequence[str],
+        sort_by: Sequence[str] = (),
         compact_after: int = 32,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, f"{schema}, removed BOOLEAN", sort_by=sort_by)
         self.keys = list(keys)
         self.compact_after = compact_after
 
@@ -148,22 +160,26 @@ class KeyedTable(CommitTable):
         """Update or insert rows and remove other keys, in one step."""
         if len(self.live_commits()) >= self.compact_after:
             self.compact()
+        rows = rows.withColumn("removed", F.lit(False))
         if removed_keys is not None:
             removed = removed_keys.withColumn("removed", F.lit(True))
             rows = rows.unionByName(removed, allowMissingColumns=True)
         return self.add(rows, label)
 
+    def compact(self) -> None:
+        self.replace(self.read().withColumn("removed", F.lit(False)))
+
     def read(self, among: Column | None = None) -> DataFrame:
         """The current rows, or those that meet ``among``, which is then applied at the scan.
 
         That takes a condition which, once it holds for a key, holds for all its later rows.
         """
-        versions = self._scan([commit.path for commit in self.live_commits()], "removed BOOLEAN")
+        versions = self._scan([commit.path for commit in self.live_commits()])
         if among is not None:
             versions = versions.where(among | F.col("removed"))
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
         return (
             versions.withColumn("age", F.row_number().over(newest_first))
-            .where("age = 1 AND removed IS NULL")
+            .where("age = 1 AND removed IS NOT TRUE")
             .drop("age", "removed", "commit")
         )

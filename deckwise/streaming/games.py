@@ -76,25 +76,23 @@ class LiveWeeklyBoards(StreamJob):
     ):
         super().__init__(spark, folder)
         self.k, self.min_games = k, min_games
-        counts = "deck STRING, victories BIGINT, games BIGINT"
+        counts = "week DATE, deck STRING, victories BIGINT, games BIGINT"
         self.contenders = KeyedTable(
-            spark, f"{folder}/contenders", f"week DATE, {counts}", ["week", "deck"]
-        )
-        self.boards = KeyedTable(
-            spark, f"{folder}/boards", f"week DATE, rank INT, {counts}", ["week", "rank"]
+            spark, f"{folder}/contenders", counts, ["week", "deck"], sort_by=["week"]
         )
+        self.boards = KeyedTable(spark, f"{folder}/boards", f"{counts}, rank INT", ["week", "rank"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         counts = win_counts(sides_by_period(arrivals, "week"), ["week", "deck"])
         return eligible(counts, self.min_games)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.contenders.upsert(batch.sortWithinPartitions("week"), label)
+        self.contenders.upsert(batch, label)
         touched = self.contenders.read().where(is_among("week", distinct_days(batch, "week")))
         self.boards.upsert(top_decks(touched, "ratio", self.k, self.min_games, ["week"]), label)
 
     def result(self) -> DataFrame:
-        return self.boards.read()
+        return self.boards.read().select("week", "rank", "deck", "victories", "games")
 
 
 class LiveCardUsage(StreamJob):

@@ -15,6 +15,12 @@ from deckwise.sources.game_table import GameTable
 from deckwise.streaming.base import StreamJob
 from deckwise.streaming.spans import busy_spans, micros, overlaps, round_down
 
+_REPORTS = (
+    "seq BIGINT, date STRING, player STRING, opponent STRING, crown1 INT, crown2 INT, "
+    "arrival BIGINT"
+)
+_PAIRS = "first_seq BIGINT, second_seq BIGINT, date STRING, agrees BOOLEAN"
+
 
 class MatchCleaner(StreamJob):
     """Validates and deduplicates reports that arrive in ``seq`` order.
@@ -87,25 +93,20 @@ class ReportPairing(StreamJob):
     ):
         super().__init__(spark, folder)
         self.within = micros(within)
-        self.reports = CommitTable(
-            spark,
-            f"{folder}/reports",
-            "seq BIGINT, date STRING, player STRING, opponent STRING, crown1 INT, crown2 INT, "
-            "arrival BIGINT",
-        )
-        self.pairs = CommitTable(
-            spark,
-            f"{folder}/pairs",
-            "first_seq BIGINT, second_seq BIGINT, date STRING, agrees BOOLEAN",
-        )
+        self.reports = CommitTable(spark, f"{folder}/reports", _REPORTS, sort_by=["arrival"])
+        self.pairs = CommitTable(spark, f"{folder}/pairs", _PAIRS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
             accepted_games(classify(arrivals.where("received_at IS NOT NULL")), "received_at")
             .where("player1.id <> player2.id")
             .select(
-                *exprs("seq", "date", "player1.id AS player", "player2.id AS opponent"),
-                *exprs("crown1", "crown2"),
+                "seq",
+                "date",
+                F.col("player1.id").alias("player"),
+                F.col("player2.id").alias("opponent"),
+                "crown1",
+                "crown2",
                 F.unix_micros(utc_instant("received_at")).alias("arrival"),
             )
         )

@@ -19,6 +19,9 @@ from deckwise.sources.commits import CommitTable, KeyedTable
 from deckwise.streaming.base import StreamJob
 from deckwise.streaming.spans import busy_spans, micros, overlaps, round_down
 
+_SESSIONS = "player STRING, first BIGINT, last BIGINT, games BIGINT, victories BIGINT, decks BIGINT"
+_DECK_USES = "player STRING, slot BIGINT, deck STRING"
+
 
 class LiveSessions(StreamJob):
     """A player's games form one session until a pause of more than ``longest_pause``.
@@ -35,14 +38,9 @@ class LiveSessions(StreamJob):
         super().__init__(spark, folder)
         self.pause = micros(longest_pause)
         self.sessions = KeyedTable(
-            spark,
-            f"{folder}/sessions",
-            "player STRING, first BIGINT, last BIGINT, games BIGINT, victories BIGINT, decks BIGINT",
-            ["player", "first"],
-        )
-        self.deck_uses = CommitTable(
-            spark, f"{folder}/deck_uses", "player STRING, slot BIGINT, deck STRING"
+            spark, f"{folder}/sessions", _SESSIONS, ["player", "first"], sort_by=["first"]
         )
+        self.deck_uses = CommitTable(spark, f"{folder}/deck_uses", _DECK_USES, sort_by=["slot"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return timelines(arrivals).selectExpr("player", "deck", "won", "unix_micros(instant) AS at")
@@ -56,11 +54,10 @@ class LiveSessions(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.sessions.has(label):
             return
-        uses = batch.select("player", "slot", "deck")
-        self.deck_uses.add(uses.sortWithinPartitions("slot"), label)
+        self.deck_uses.add(batch.select("player", "slot", "deck"), label)
         changed = materialize(self._changed_sessions(batch))
         self.sessions.upsert(
-            self._with_decks(changed.drop("replaced")).sortWithinPartitions("first"),
+            self._with_decks(changed.drop("replaced")),
             label,
             removed_keys=changed.selectExpr("player", "explode(replaced) AS first"),
         )

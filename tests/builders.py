@@ -16,7 +16,7 @@ from deckwise import schemas
 NOON = "2025-01-01T12:00:00Z"
 ODD_PLAYERS = ["", "a", "A", "a ", "é", "e\u0301", "森🃏", "～", 'q, "x" \\', "z" * 300]
 ODD_DECKS = ["", "0102", " 0102030405060708", "0101020304050607", "01020304050607xX", "01" * 40]
-ODD_DATES = ["", "unknown", "2024-02-30T10:00:00Z", "1970-01-01T00:00:00Z", "1969-12-31T23:59:59.5Z"]
+ODD_DATES = ["", "soon", "2024-02-30T10:00:00Z", "1970-01-01T00:00:00Z", "1969-12-31T23:59:59.5Z"]
 
 
 class Game(NamedTuple):
@@ -134,8 +134,9 @@ def write_odd_dataset(spark: SparkSession, folder: str) -> None:
         strength = chance.choice([0.0, -0.25, 5e-4, 1 / 3, 12345678.0, 2e23])
         players = ["bot", *chance.sample(ODD_PLAYERS, chance.randrange(4))]
         records.append((deck, chance.randint(0, played), played, len(players), strength, players))
+    kinds = ["spell", "Spell", "troop", None]
     catalog = [
-        (f"{card:02d}", f"Card {card}", chance.choice(["spell", "Spell", "troop", None]), None, cost)
+        (f"{card:02d}", f"Card {card}", chance.choice(kinds), None, cost)
         for card, cost in [*zip(range(9), range(1, 10), strict=True), (9, None), (97, 2)]
     ] + [("1", "Not a two-digit card", "spell", None, 1)]
     tables = {

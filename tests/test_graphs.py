@@ -31,10 +31,9 @@ def test_deck_families(spark, folder):
     sizes = Counter(family[cards] for cards in card_sets)
     games = Counter(family[cards] for cards, _ in sides)
     wins = Counter(family[cards] for cards, won in sides if won)
-    assert_rows(
-        deck_families(spark, folder),
-        [(cards, name := family[cards], sizes[name], games[name], wins[name]) for cards in card_sets],
-    )
+    totals = {name: (name, sizes[name], games[name], wins[name]) for name in sizes}
+    expected = [(cards, *totals[family[cards]]) for cards in card_sets]
+    assert_rows(deck_families(spark, folder), expected)
 
 
 def test_player_pools(spark, folder):
@@ -64,8 +63,8 @@ def memberships(spark, players_of: dict[str, set[str]]):
     return frame(spark, pairs, "deck STRING, player STRING")
 
 
-@pytest.mark.parametrize(("busy_above", "hubs_per_deck"), [(1000, 8), (32, 8), (3, 2), (0, 1)])
-def test_overlap_is_exact_with_any_division_of_work(spark, busy_above, hubs_per_deck):
+@pytest.mark.parametrize(("busy_above", "hubs_per_crew"), [(1000, 8), (32, 8), (3, 2), (0, 1)])
+def test_overlap_is_exact_with_any_division_of_work(spark, busy_above, hubs_per_crew):
     chance = random.Random(0)
     players_of = {
         f"deck {number}": {f"p{chance.randrange(150)}" for _ in range(chance.randrange(5))}
@@ -73,14 +72,16 @@ def test_overlap_is_exact_with_any_division_of_work(spark, busy_above, hubs_per_
         for number in range(200)
     }
     assert_rows(
-        player_overlap(memberships(spark, players_of), 5, busy_above, hubs_per_deck),
+        player_overlap(memberships(spark, players_of), 5, busy_above, hubs_per_crew),
         brute_force.overlaps(players_of, k=5),
     )
 
 
-def test_overlap_does_not_pair_all_decks_of_a_bot(spark):
+@pytest.mark.parametrize("bots", [1, 12])
+def test_overlap_does_not_pair_all_decks_of_bots(spark, bots):
     decks = spark.range(100_000).selectExpr(
-        "format_string('%06d', id) AS deck", "explode(array('bot', string(id))) AS player"
+        "format_string('%06d', id) AS deck",
+        f"explode(CAST(sequence(-{bots}L, -1) || array(id) AS ARRAY<STRING>)) AS player",
     )
     partners = dict(rows(player_overlap(decks).groupBy("other_deck").count()))
     assert partners == {f"0{deck}": 99_999 for deck in range(99_995, 100_000)} | {"099994": 5}

@@ -38,7 +38,8 @@ def stop(*_):
 
 def test_cleaning_writes_games_text_and_rejects(spark, tmp_path, log_dir):
     output = str(tmp_path / "clean")
-    assert clean_log(spark, log_dir, output) == {"Player-error": 1, "date-error": 1, "non-object": 1}
+    rejects = clean_log(spark, log_dir, output)
+    assert rejects == {"Player-error": 1, "date-error": 1, "non-object": 1}
     assert_rows(flatten_games(read_games(spark, f"{output}/games")), KEPT)
     rejected = spark.read.parquet(f"{output}/rejected").where("reason = 'non-object'")
     assert rows(rejected) == [(302, "day-2.jsonl", 202, "non-object", "[1]")]
@@ -72,11 +73,11 @@ def test_a_stopped_run_resumes_until_the_log_changes(spark, tmp_path, log_dir, m
 
 
 def test_an_unknown_criterion_is_refused_before_any_write(spark, tmp_path, log_dir, data_dir):
-    work_dir = tmp_path / "work"
+    work_dir, decks = tmp_path / "work", f"{data_dir}/past_decks.parquet"
     with pytest.raises(ValueError, match="unknown criterion"):
         end_to_end.rank_log(spark, log_dir, str(work_dir), "refused", "Ratio")
     with pytest.raises(ValueError, match="unknown criterion"):
-        publish_board(spark, f"{data_dir}/past_decks.parquet", "refused", "", location=str(work_dir))
+        publish_board(spark, decks, "refused", "", location=str(work_dir))
     assert not work_dir.exists() and not spark.catalog.tableExists("refused")
 
 
@@ -89,7 +90,8 @@ def test_merging_twice_adds_nothing_and_only_touched_weeks_are_refreshed(spark,
     first_week, second_week = weekly.partition_folders()
 
     late = Game(7, "2025-01-09T00:00:00Z", player1="c")
-    arrived = games_frame(spark, [stored[0].swapped(5), stored[3].swapped(6), late, late.swapped(8)])
+    repeats = [stored[0].swapped(5), stored[3].swapped(6), late.swapped(8)]
+    arrived = games_frame(spark, [late, *repeats])
     for _ in range(2):
         incremental.merge_games(arrived, games)
         assert_rows(flatten_games(games.read().drop("source", "week")), [*stored, late])

@@ -32,7 +32,8 @@ def stats(spark):
 
 @pytest.mark.parametrize(("criterion", "decks"), TOP_THREE.items())
 def test_ties_go_to_the_greater_deck(stats, criterion, decks):
-    assert_rows(ranking.top_decks(stats, criterion, k=3).select("rank", "deck"), enumerate(decks, 1))
+    board = ranking.top_decks(stats, criterion, k=3)
+    assert_rows(board.select("rank", "deck"), enumerate(decks, 1))
 
 
 def test_all_criteria_at_once(stats):

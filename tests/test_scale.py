@@ -16,7 +16,7 @@ from deckwise.scale.skew import GROUP_ROWS_SETTING, split_hot_keys
 from deckwise.scale.top import top_rows
 from tests import brute_force
 from tests.builders import frame
-from tests.comparing import assert_rows, rows
+from tests.comparing import assert_rows
 
 SIZES = {"hot": 300, "warm": 11, "full": 10, "": 1}
 
@@ -72,7 +72,8 @@ def test_components_of_a_long_path_a_star_and_loose_nodes(spark, configure):
     nodes = frame(spark, zip(range(1000)), "id BIGINT")
     labelled = with_component(nodes, "id", frame(spark, edges, "a BIGINT, b BIGINT"))
     smallest = brute_force.components(edges + [(node, node) for node in range(1000)])
-    assert_rows(labelled.selectExpr("id", "min(id) OVER (PARTITION BY component)"), smallest.items())
+    named = labelled.selectExpr("id", "min(id) OVER (PARTITION BY component)")
+    assert_rows(named, smallest.items())
 
 
 def test_a_scope_frees_only_its_own_scratch_space(spark):
