@@ -5,8 +5,6 @@ two-digit cards in ascending order, so cards 03 and 91 are 10391. Codes are chea
 group by, and those of one size sort like their text.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,33 +81,20 @@ def with_each_card(frame: DataFrame, code: str = "card_set") -> DataFrame:
     )
 
 
-def with_combinations(
-    frame: DataFrame, sizes: Collection[int], code: str = "card_set"
-) -> DataFrame:
-    """One row per subset of a full card set with one of the given sizes, as ``combination``.
+def with_combinations(frame: DataFrame, sizes: range, code: str = "card_set") -> DataFrame:
+    """One row per subset of a full card set with a size in the given range, as ``combination``.
 
-    The 16 subsets of each half of the set are worked out once, and then only put together.
+    Subsets grow by two cards at a time, taking neither, either or both.
     """
-    halves = range(2 ** (DECK_SIZE // 2))
-    scales = ", ".join(str(POSSIBLE_CARDS ** choice.bit_count()) for choice in halves)
-
-    def subsets(positions: range) -> str:
-        numbers = []
-        for choice in halves:
-            chosen = [at for bit, at in enumerate(reversed(positions)) if choice >> bit & 1]
-            terms = [f"_card{at} * {POSSIBLE_CARDS**power}" for power, at in enumerate(chosen)]
-            numbers.append(" + ".join(terms) or "0")
-        return f"array({', '.join(numbers)})"
-
-    cards = [f"{code} div {place} % 100 AS _card{at}" for at, place in enumerate(_PLACES)]
-    return (
-        frame.selectExpr("*", *cards)
-        .selectExpr("*", f"{subsets(range(4))} AS _heads", f"{subsets(range(4, 8))} AS _tails")
-        .selectExpr("*", "posexplode(_heads) AS (_head_choice, _head)")
-        .selectExpr("*", f"array({scales})[_head_choice] + _head AS _head_code")
-        .selectExpr("*", "posexplode(_tails) AS (_tail_choice, _tail)")
-        .where(f"bit_count(_head_choice << 4 | _tail_choice) IN ({', '.join(map(str, sizes))})")
-        .selectExpr(
-            *frame.columns, f"_head_code * array({scales})[_tail_choice] + _tail AS combination"
+    grown = frame.selectExpr("*", "1L AS combination")
+    for place in _PLACES[1::2]:
+        two = f"{code} div {place} % 10000"
+        grown = grown.selectExpr(
+            "* EXCEPT (combination)",
+            f"""explode(array(combination,
+                              combination * 100 + {two} div 100,
+                              combination * 100 + {two} % 100,
+                              combination * 10000 + {two})) AS combination""",
         )
-    )
+    lowest, too_high = POSSIBLE_CARDS**sizes.start, POSSIBLE_CARDS**sizes.stop
+    return grown.where(f"combination >= {lowest} AND combination < {too_high}")

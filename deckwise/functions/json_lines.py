@@ -1,74 +1,115 @@
-"""Strict parsing of lines that must each be one whole JSON value.
+"""Strict reading of lines that must each be one whole JSON value.
 
-Spark's parser stops after the first value and ignores what follows. To notice such text, a line is
-parsed as the first item of a two-item array whose second item carries the line's own hash: only a
-line that is exactly one value leaves that item in second place.
+Values come out as *tokens*: a string as one marker character and its unescaped content, anything
+else as its JSON text. ``from_json`` alone can't tell ``"1"`` from ``1``, so the marker ``s`` is put
+into every string before parsing.
+
+``from_json`` also ignores what follows the first value. To notice such text, a line is parsed as
+the first item of an array whose second item carries the line's own hash: only a line that is
+exactly one value leaves that item in second place.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.functions.expressions import with_computed
 
-_END_KEY = "end_of_line"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_ANY_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_INTEGER = "-?(?:0|[1-9][0-9]{0,17}+)"
+_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?+"
+_PLAIN_TOKENS = {
+    "string": f'("{_PLAIN_TEXT})"',
+    "integer": f"({_INTEGER})",
+    "number": f"({_NUMBER})",
+}
+
+
+def with_json_tokens(frame: DataFrame, line: str, expected: Mapping[str, str]) -> DataFrame:
+    """Add the ``tokens`` of the expected top-level keys, in order; null if the line is no object.
+
+    Keys are case-sensitive, and a key given twice has its last value. Most lines are flat objects
+    without escapes in which each key is the ``string``, ``integer`` or ``number`` it should be. One
+    pattern reads those, several times faster than the parser, and marks them ``as_expected``.
+    """
+    groups = "\n".join(f"${number}" for number in range(1, len(expected) + 2))
+    captured = F.split(F.regexp_replace(line, _plain_object(expected), groups), "\n")
+    fields = ", ".join(f"s{key} STRING" for key in expected)
+    items = F.expr(f"IF(as_expected, NULL, {_parse_items(line, f'STRUCT<{fields}, end STRING>')})")
+    parsed = ", ".join(f"get(_items, 0).s{key}" for key in expected)
+    matched = with_computed(frame, "_captured", captured).withColumn(
+        "as_expected", F.expr("NOT array_contains(_captured, '')")
+    )
+    tokens = F.expr(f"IF(as_expected, _captured, IF({_is_whole(line)}, array({parsed}), NULL))")
+    return with_computed(with_computed(matched, "_items", items), "tokens", tokens).drop(
+        "_captured", "_items"
+    )
 
 
-def _parse_items(line: str, item_type: str) -> str:
-    items = f"""concat('[', {line}, ',{{"{_END_KEY}":"', xxhash64({line}), '"}}]')"""
-    return f"from_json({items}, 'ARRAY<{item_type}>', {_STRICT})"
+def with_each_json_key(frame: DataFrame, line: str) -> DataFrame:
+    """One row per top-level ``key`` of each line that is a JSON object, with its last ``token``."""
+    items = F.expr(_parse_items(line, "MAP<STRING, STRING>"))
+    comes_again = "array_contains(slice(_keys, _position + 2, size(_keys)), _key)"
+    return (
+        with_computed(frame, "_items", items)
+        .where(_is_whole(line))
+        .selectExpr("*", "map_keys(get(_items, 0)) AS _keys")
+        .selectExpr("*", "size(array_distinct(_keys)) < size(_keys) AS _has_repeats")
+        .selectExpr("*", "posexplode(get(_items, 0)) AS (_position, _key, token)")
+        .where(f"NOT (_has_repeats AND {comes_again})")
+        .selectExpr(*frame.columns, "substr(_key, 2) AS key", "token")
+    )
 
 
-def _with_object(frame: DataFrame, line: str, name: str, object_type: str) -> DataFrame:
-    whole = f"size(_items) = 2 AND get(_items, 1)['{_END_KEY}'] = CAST(xxhash64({line}) AS STRING)"
-    return with_computed(frame, "_items", F.expr(_parse_items(line, object_type))).selectExpr(
-        "* EXCEPT (_items)", f"IF({whole}, get(_items, 0), NULL) AS {name}"
-    )
+def is_json_value(line: str) -> Column:
+    """Whether a line is one whole JSON value other than ``null``."""
+    second_item = f"get({_parse_items(line, 'STRING')}, 1)"
+    return F.expr(rf"{second_item} <=> {_end_item(line)} AND {line} NOT RLIKE r'\A\s*null'")
 
 
-def with_json_fields(frame: DataFrame, line: str, name: str, keys: list[str]) -> DataFrame:
-    """Add a struct of the given top-level keys as variants; null if the line is no JSON object.
+def token_type(token: str) -> str:
+    """SQL for the JSON type of a parsed token. An ``integer`` is digits that fit 64 bits."""
+    return f"""CASE WHEN startswith({token}, 's') THEN 'string'
+                    WHEN {token} IS NULL OR {token} IN ('', 'null') THEN 'null'
+                    WHEN {token} RLIKE '^-?[0-9]+$'
+                         AND try_cast({token} AS BIGINT) IS NOT NULL THEN 'integer'
+                    WHEN {token} IN ('true', 'false') THEN 'boolean'
+                    WHEN startswith({token}, '{{') THEN 'object'
+                    WHEN startswith({token}, '[') THEN 'array'
+                    ELSE 'float' END"""
 
-    Keys are case-sensitive, and a key given twice has its last value.
-    """
-    fields = ", ".join(f"{key}: VARIANT" for key in keys)
-    return _with_object(frame, line, name, f"STRUCT<{fields}, {_END_KEY}: STRING>")
 
+def token_string(token: str) -> str:
+    """SQL for the content of a string token."""
+    return f"substr({token}, 2)"
 
-def is_json_value(line: str) -> Column:
-    """Whether a line is one whole JSON value other than ``null``."""
-    return F.expr(
-        f"""exists(array({_parse_items(line, "STRING")}), items ->
-                size(items) = 2 AND get(items, 0) IS NOT NULL
-                AND contains(get(items, 1), CAST(xxhash64({line}) AS STRING))) IS TRUE"""
-    )
 
+def token_double(token: str) -> str:
+    """SQL for the value of a number token. The parser puts one that overflows in quotes."""
+    return f"""try_cast(replace({token}, '"') AS DOUBLE)"""
 
-def with_json_types(frame: DataFrame, line: str) -> DataFrame:
-    """One row per top-level key of every line that is a JSON object: ``field`` and ``json_type``.
 
-    Values are read as text. So that ``"1"`` can be told from ``1``, every JSON string first gets
-    the letter ``s`` in front, which is taken off the keys again.
-    """
-    json_string = r'"((?:[^"\\]++|\\.)*+"?)'
-    marked = frame.withColumn("_marked", F.regexp_replace(line, json_string, '"s$1'))
-    return (
-        _with_object(marked, "_marked", "_object", "MAP<STRING, STRING>")
-        .selectExpr("*", "map_keys(_object) AS _keys")
-        .selectExpr("*", "size(array_distinct(_keys)) < size(_keys) AS _has_repeats")
-        .selectExpr("*", "posexplode(_object) AS (_position, _key, _value)")
-        .where(
-            "NOT (_has_repeats AND array_contains(slice(_keys, _position + 2, size(_keys)), _key))"
-        )
-        .selectExpr(
-            *frame.columns,
-            "substr(_key, 2) AS field",
-            """CASE WHEN _value IS NULL THEN 'null'
-                    WHEN startswith(_value, 's') THEN 'string'
-                    WHEN startswith(_value, '{') THEN 'object'
-                    WHEN startswith(_value, '[') THEN 'array'
-                    WHEN _value IN ('true', 'false') THEN 'boolean'
-                    WHEN _value RLIKE '^-?[0-9]+$' THEN 'integer'
-                    ELSE 'float' END AS json_type""",
-        )
-    )
+def _plain_object(expected: Mapping[str, str]) -> str:
+    """Match any line, capturing each key's token and, if the line is plain, its closing brace."""
+    wanted = "|".join(f'{key}": ?+{_PLAIN_TOKENS[kind]}' for key, kind in expected.items())
+    other_key = f'(?!(?:{"|".join(expected)})"){_PLAIN_TEXT}'
+    other = f'{other_key}": ?+(?:"{_PLAIN_TEXT}"|{_NUMBER}|true|false|null)'
+    member = rf'"(?>{wanted}|{other})(?:, ?+(?=")|(?=\}}))'
+    return rf"(?s)\A(?: ?+\{{(?:{member})*+(\}}(?= ?\z)))?.*"
+
+
+def _end_item(line: str) -> str:
+    return f"""concat('{{"end":', xxhash64({line}), '}}')"""
+
+
+def _parse_items(line: str, item_type: str) -> str:
+    marked = f"""regexp_replace({line}, r'{_ANY_STRING}', '"s$1')"""
+    items = f"concat('[', {marked}, ',', {_end_item(line)}, ']')"
+    return f"from_json({items}, 'ARRAY<{item_type}>', {_STRICT})"
+
+
+def _is_whole(line: str) -> str:
+    return f"(get(_items, 1).end = string(xxhash64({line})) AND get(_items, 0) IS NOT NULL)"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deckwise.operators.sides import sides
-from deckwise.operators.stats import sum_up, tally
-from deckwise.scale.scratch import materialize, scratch_scope
+from deckwise.operators.stats import TALLY_TOTALS, tally
+from deckwise.scale.scratch import scratch_scope
 from deckwise.sources.deck_records import to_records
 from deckwise.sources.filesystem import require_absent
 from deckwise.sources.games import read_games
@@ -12,8 +12,7 @@ from deckwise.sources.games import read_games
 
 def deck_records(games: DataFrame) -> DataFrame:
     """Each deck's statistics and player set, ordered by deck, from one scan of the games."""
-    tallies = materialize(tally(sides(games), ["deck"]))
-    return to_records(sum_up(tallies, ["deck"]), tallies)
+    return to_records(tally(sides(games), ["deck"]), TALLY_TOTALS)
 
 
 def analyze(spark: SparkSession, source: str, output: str) -> None:

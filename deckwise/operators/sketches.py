@@ -39,7 +39,7 @@ def estimate_deck_players(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def estimate_combination_players(games: DataFrame, sizes: tuple[int, ...] = (2, 3, 4)) -> DataFrame:
+def estimate_combination_players(games: DataFrame, sizes: range = range(2, 5)) -> DataFrame:
     """Games and estimated players of every card combination of the given sizes."""
     decks = with_card_set(sides(games).groupBy("deck").agg(*exprs(*_SKETCH_PLAYERS)))
     return (

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from deckwise.functions.dates import with_period
 from deckwise.functions.expressions import exprs
 from deckwise.operators.sides import sides, sides_by_period
+from deckwise.schemas import STATISTICS
 
 WINS_AND_GAMES = ("count_if(won) AS victories", "count(won) AS games")
 SUMMED_WINS_AND_GAMES = ("sum(victories) AS victories", "sum(games) AS games")
@@ -30,6 +31,12 @@ TALLY = (
     "max(IF(won AND clan > 0, clan, 0)) AS clan_max",
     "sum(IF(won, gap, 0)) AS winning_gap",
 )
+TALLY_TOTALS = {
+    "victories": "sum(victories)",
+    "games": "sum(games)",
+    "clan_max": "max(clan_max)",
+    "strength": "sum(winning_gap) / sum(games)",
+}
 
 
 def tally(game_sides: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,14 +55,8 @@ def merge_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def sum_up(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The five statistics of each group, from one tally per group and player."""
-    return tallies.groupBy(*keys).agg(
-        *exprs(
-            *SUMMED_WINS_AND_GAMES,
-            "count(*) AS players",
-            "max(clan_max) AS clan_max",
-            "sum(winning_gap) / sum(games) AS strength",
-        )
-    )
+    totals = TALLY_TOTALS | {"players": "count(*)"}
+    return tallies.groupBy(*keys).agg(*exprs(*(f"{totals[name]} AS {name}" for name in STATISTICS)))
 
 
 def statistics(game_sides: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,15 +4,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.functions.expressions import with_computed
-from deckwise.functions.json_lines import is_json_value, with_json_fields
+from deckwise.functions.json_lines import (
+    is_json_value,
+    token_double,
+    token_string,
+    token_type,
+    with_json_tokens,
+)
 from deckwise.schemas import GAME_COLUMNS
 
-# The keys of a report. "deck" is the deck's strength; "cards" is the deck itself.
-STRING_KEYS = ["date", "player", "player2", "cards", "cards2"]
-STRENGTH_KEYS = ["deck", "deck2"]
-CLAN_KEYS = ["clanTr", "clanTr2"]
-CROWN_KEYS = ["crown", "crown2"]
-REPORT_KEYS = STRING_KEYS + STRENGTH_KEYS + CLAN_KEYS + CROWN_KEYS
+# The keys of a report and their types. "deck" is the deck's strength; "cards" is the deck itself.
+REPORT_KEYS = {
+    "date": "string",
+    "player": "string",
+    "player2": "string",
+    "cards": "string",
+    "cards2": "string",
+    "deck": "number",
+    "deck2": "number",
+    "clanTr": "integer",
+    "clanTr2": "integer",
+    "crown": "integer",
+    "crown2": "integer",
+}
 
 # The status of a line: accepted, or the reason for refusing it.
 STATUSES = (
@@ -34,59 +48,59 @@ def classify(log: DataFrame, default_clan: int | None = None) -> DataFrame:
     of refusing the line, and ``defaulted`` says where that happened. ``line`` is kept only where it
     is refused; all other columns pass through.
     """
-    # "VOID" is Spark's name for the type of a JSON null; a missing key counts the same.
-    types = ", ".join(
-        f"coalesce(schema_of_variant(_report.{key}), 'VOID') AS {key}" for key in REPORT_KEYS
-    )
-    parsed = with_json_fields(log, "line", "_report", REPORT_KEYS)
-    typed = parsed.selectExpr("*", f"struct({types}) AS _types")
-    return with_computed(typed, "status", _status(default_clan is not None)).selectExpr(
-        "* EXCEPT (line, _report, _types)",
-        "IF(status = 'ok', NULL, line) AS line",
-        "try_cast(_report.date AS STRING) AS date",
-        f"{_side('', default_clan)} AS player1",
-        f"{_side('2', default_clan)} AS player2",
-        f"{_wrapped_integer('crown')} AS crown1",
-        f"{_wrapped_integer('crown2')} AS crown2",
-        "'VOID' IN (_types.clanTr, _types.clanTr2) AS defaulted",
+    parsed = with_json_tokens(log, "line", REPORT_KEYS)
+    return (
+        with_computed(parsed, "status", _status(clan_is_optional=default_clan is not None))
+        .withColumn("tokens", F.expr("IF(status = 'ok', tokens, NULL)"))
+        .selectExpr(
+            "* EXCEPT (line, tokens, as_expected)",
+            "IF(status = 'ok', NULL, line) AS line",
+            f"{token_string(_token('date'))} AS date",
+            f"{_side('', default_clan)} AS player1",
+            f"{_side('2', default_clan)} AS player2",
+            f"{_wrapped_integer('crown')} AS crown1",
+            f"{_wrapped_integer('crown2')} AS crown2",
+            f"{_token('clanTr')} IS NULL OR {_token('clanTr2')} IS NULL AS defaulted",
+        )
     )
 
 
+def _token(key: str) -> str:
+    return f"get(tokens, {list(REPORT_KEYS).index(key)})"
+
+
 def _status(clan_is_optional: bool) -> Column:
-    def some(keys: list[str], test: str) -> Column:
-        return F.expr(" OR ".join(f"_types.{key} {test}" for key in keys))
+    def any_not(keys: list[str], *types: str) -> Column:
+        tokens, allowed = ", ".join(map(_token, keys)), ", ".join(map(repr, types))
+        return F.expr(f"exists(array({tokens}), token -> {token_type('token')} NOT IN ({allowed}))")
 
-    clan_types = "('BIGINT', 'VOID')" if clan_is_optional else "('BIGINT')"
+    strings = [key for key, kind in REPORT_KEYS.items() if kind == "string"]
+    clan_types = ["integer", "null"] if clan_is_optional else ["integer"]
     not_an_object = F.when(is_json_value("line"), "non-object").otherwise("date-error")
     return (
-        F.when(F.isnull("_report"), not_an_object)
-        .when(some(STRING_KEYS, "NOT IN ('STRING', 'VOID')"), "date-error")
-        .when(some(STRENGTH_KEYS, "NOT LIKE ALL ('BIGINT', 'DOUBLE', 'DECIMAL%')"), "double-error")
-        .when(some(CLAN_KEYS, f"NOT IN {clan_types}"), "Player-error")
-        .when(some(CROWN_KEYS, "<> 'BIGINT'"), "crown-error")
-        .when(some(STRING_KEYS, "= 'VOID'"), "missing-string")
+        F.when(F.col("as_expected"), "ok")
+        .when(F.isnull("tokens"), not_an_object)
+        .when(any_not(strings, "string", "null"), "date-error")
+        .when(any_not(["deck", "deck2"], "integer", "float"), "double-error")
+        .when(any_not(["clanTr", "clanTr2"], *clan_types), "Player-error")
+        .when(any_not(["crown", "crown2"], "integer"), "crown-error")
+        .when(any_not(strings, "string"), "missing-string")
         .otherwise("ok")
     )
 
 
-def _number(key: str, sql_type: str) -> str:
-    """A number of an accepted line. Casting its text is much faster than casting the variant."""
-    text = f"""trim(BOTH '"' FROM to_json(_report.{key}))"""
-    return f"IF(status = 'ok', CAST(nullif({text}, 'null') AS {sql_type}), NULL)"
-
-
 def _wrapped_integer(key: str) -> str:
-    return f"CAST(shiftright(shiftleft({_number(key, 'BIGINT')}, 32), 32) AS INT)"
+    return f"CAST(shiftright(shiftleft(CAST({_token(key)} AS BIGINT), 32), 32) AS INT)"
 
 
 def _side(suffix: str, default_clan: int | None) -> str:
+    player, cards, strength = (_token(key + suffix) for key in ("player", "cards", "deck"))
     clan = _wrapped_integer(f"clanTr{suffix}")
     if default_clan is not None:
         clan = f"coalesce({clan}, {default_clan:d})"
     return f"""struct(
-        try_cast(_report.player{suffix} AS STRING) AS id,
-        struct(try_cast(_report.cards{suffix} AS STRING) AS cards,
-               {_number(f"deck{suffix}", "DOUBLE")} AS strength) AS deck,
+        {token_string(player)} AS id,
+        struct({token_string(cards)} AS cards, {token_double(strength)} AS strength) AS deck,
         {clan} AS clan_trophies)"""
 
 

@@ -5,28 +5,38 @@ further rows, which repeat its statistics and hold the other players. The reader
 together, so no array grows with the data.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckwise import schemas
 from deckwise.functions.formats import stats_json
-from deckwise.scale.skew import join_skewed, max_group_rows
+from deckwise.scale.scratch import materialize
+from deckwise.scale.skew import join_skewed, max_group_rows, split_hot_keys
 from deckwise.sources.filesystem import require_absent
 
 
-def to_records(stats: DataFrame, deck_players: DataFrame) -> DataFrame:
-    """Combine deck statistics with distinct ``(deck, player)`` rows, ordered by deck."""
-    kept = [column for column in stats.columns if column != "players"]
-    parts = f"ceil(players / {max_group_rows(stats.sparkSession)})"
-    return (
-        join_skewed(deck_players.select("deck", "player"), stats, "deck")
-        .withColumn("part", F.expr(f"pmod(xxhash64(player), {parts})"))
-        .repartitionByRange("deck", "part")
-        .groupBy(*kept, "part")
-        .agg(F.expr("sort_array(collect_list(player)) AS player_ids"))
-        .sortWithinPartitions("deck", "part")
-        .drop("part")
-    )
+def to_records(by_player: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """Turn one row per ``deck`` and ``player`` into records, ordered by deck.
+
+    ``measures`` gives each statistic of a record as an aggregate over the deck's rows.
+    """
+    statistics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
+    player_ids = F.expr("sort_array(collect_list(player)) AS player_ids")
+    ordinary, crowded = split_hot_keys(materialize(by_player), ["deck"])
+    records = ordinary.groupBy("deck").agg(*statistics, player_ids).withColumn("part", F.lit(0))
+    if crowded is not None:
+        parts = F.expr(f"ceil(count(*) / {max_group_rows(by_player.sparkSession)}) AS parts")
+        totals = crowded.groupBy("deck").agg(*statistics, parts)
+        records = records.unionByName(
+            join_skewed(crowded.select("deck", "player"), totals, "deck")
+            .withColumn("part", F.expr("pmod(xxhash64(player), parts)"))
+            .repartition("deck", "part")
+            .groupBy("deck", "part", *measures)
+            .agg(player_ids)
+        )
+    return records.orderBy("deck", "part").drop("part")
 
 
 def record_stats(records: DataFrame) -> DataFrame:

@@ -1,11 +1,37 @@
 """The rules in plain Python, one row at a time."""
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable
 
 from tests.builders import Game
 
 
+def read_report(seq: int, line: str) -> Game | str:
+    """The game of a line, or the reason for refusing it."""
+    try:
+        report = json.loads(line, parse_constant=int)
+    except ValueError:
+        return "date-error"
+    if not isinstance(report, dict):
+        return "date-error" if report is None else "non-object"
+    strings = "date player player2 cards cards2"
+    for reason, keys, types in [
+        ("date-error", strings, (str, type(None))),
+        ("double-error", "deck deck2", (int, float)),
+        ("Player-error", "clanTr clanTr2", (int,)),
+        ("crown-error", "crown crown2", (int,)),
+        ("missing-string", strings, (str,)),
+    ]:
+        if any(type(report.get(key)) not in types for key in keys.split()):
+            return reason
+    values = []
+    for side in ("", "2"):
+        values += [report[f"player{side}"], report[f"cards{side}"], float(report[f"deck{side}"])]
+        values += [(report[key + side] + 2**31) % 2**32 - 2**31 for key in ("clanTr", "crown")]
+    return Game(seq, report["date"], *values)
+
+
 def blockers(games: Iterable[Game]) -> dict[int, int | None]:
     """For each game, the first kept game of its date that shares a player with it."""
     kept, blocked_by = [], {}

@@ -1,8 +1,11 @@
 """Strict parsing of report lines. All damaged lines here are made up for the test."""
 
+import random
+
 from deckwise.operators.quality import field_profile
 from deckwise.operators.sides import flatten_games
 from deckwise.operators.validation import accepted_games, classify, rejected_lines
+from tests.brute_force import read_report
 from tests.builders import Game, log_frame
 from tests.comparing import assert_rows, rows
 
@@ -19,10 +22,12 @@ LINES_BY_STATUS = {
     "ok": [
         LINE,
         f" \t{LINE} ",
-        GAME.report(extra=[1], end_of_line={"a": 1}),
+        GAME.report(extra=[1], end={"a": 1}),
         GAME.report(deck=13),
         GAME.report(date="junk", cards="", crown=-1),
         GAME.report(replay="x" * 200_000),
+        GAME.report(replay='x"' * 100_000),
+        GAME.report(**{f"key{number}": number for number in range(20_000)}),
         with_text('"deck": 1.3E1'),
         with_text('"deck": "x", "deck": 2'),
         with_text('"referee": {"a": 1, "a": 2}'),
@@ -30,7 +35,7 @@ LINES_BY_STATUS = {
     ],
     "date-error": [
         *("", " ", "null", " null ", "{", '{"date":', "no answer", "1 2", "[1] x", "1, 2"),
-        *(LINE + tail for tail in (" x", ",", "]", "}", LINE, f",{LINE}", ',{"end_of_line":"1"}]')),
+        *(LINE + tail for tail in (" x", ",", "]", "}", LINE, f",{LINE}", ',{"end":1}]')),
         LINE.replace('"', "'"),
         with_text('"deck": NaN'),
         with_text('"crown": 01'),
@@ -48,6 +53,7 @@ LINES_BY_STATUS = {
         GAME.report(["deck"], Deck=13, referee={"deck": 13}),
         with_text('"deck": "x"'),
         with_text('"deck": null'),
+        with_text('"deck": [{"a": 1, "a": 2}]'),
     ],
     "Player-error": [
         GAME.report(["clanTr"]),
@@ -66,6 +72,28 @@ def test_the_first_failing_check_is_the_status(spark):
     assert [(line, statuses[seq]) for seq, (line, _) in enumerate(cases)] == cases
 
 
+def test_randomly_damaged_lines_are_read_as_python_reads_them(spark):
+    chance = random.Random(0)
+    pieces = [*'{}[]",: \t\n\\-+.eE01sé$', "", "null", "true", '"deck":7,', '"crown":"1",', r"\""]
+    lines = []
+    for _ in range(20_000):
+        line = chance.choice([LINE, LINE.replace(" ", ""), GAME.report(mode="x", seconds=1.5)])
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randrange(len(line) + 1)
+            line = line[:at] + chance.choice(pieces) + line[at + chance.randrange(3) :]
+        lines.append(line)
+    expected = [read_report(seq, line) for seq, line in enumerate(lines)]
+    classified = classify(log_frame(spark, lines))
+    assert_rows(
+        rejected_lines(classified).drop("line"),
+        [(seq, reason) for seq, reason in enumerate(expected) if isinstance(reason, str)],
+    )
+    assert_rows(
+        flatten_games(accepted_games(classified)),
+        [game for game in expected if isinstance(game, Game)],
+    )
+
+
 def test_values_are_unescaped_and_integers_wrap(spark):
     line = GAME.report(player='é "q"\\🃏', deck=13, clanTr=2**32 + 1, crown=2**31, crown2=-(2**63))
     assert_rows(
