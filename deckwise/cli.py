@@ -16,6 +16,7 @@ from deckwise.sources.filesystem import require_absent
 from deckwise.sources.game_table import GameTable
 from deckwise.sources.games import read_games, write_games_by_month, write_games_text
 from deckwise.sources.serving import read_ranks
+from deckwise.sources.text_files import fingerprint
 from deckwise.streaming.base import arriving_games, arriving_reports
 from deckwise.streaming.games import LiveCardUsage, LiveDeckStats, LiveWeeklyBoards
 from deckwise.streaming.reports import MatchCleaner, RejectMonitor, ReportPairing
@@ -55,8 +56,8 @@ def _load_games(spark: SparkSession, source: str, game_table: str) -> None:
 
 def _merge(spark: SparkSession, source: str, game_table: str) -> dict[str, int]:
     """Add the matches of raw log files that a game table doesn't hold yet."""
-    classified = cleaning.classify_files(spark, source)
-    return incremental.merge_log(classified, GameTable(spark, game_table))
+    classified, table = cleaning.classify_files(spark, source), GameTable(spark, game_table)
+    return incremental.merge_log(classified, table, source=fingerprint(spark, source))
 
 
 def _refresh(spark: SparkSession, game_table: str, weekly_table: str) -> list[str]:
@@ -71,11 +72,10 @@ def _load_decks(spark: SparkSession, source: str, deck_table: str) -> None:
     incremental.deck_table(spark, deck_table).replace(read_deck_records(spark, source))
 
 
-def _upsert(spark: SparkSession, source: str, deck_table: str, batch: str) -> str:
-    """Fold typed games into a deck table, and print the folder that holds its records now."""
+def _upsert(spark: SparkSession, source: str, deck_table: str, batch: str) -> None:
+    """Fold typed games into a deck table."""
     decks = incremental.deck_table(spark, deck_table)
     incremental.upsert_decks(read_games(spark, source), decks, batch)
-    return decks.commits()[-1].path
 
 
 def _stream(

@@ -18,6 +18,7 @@ from deckwise.scale.scratch import scratch_scope
 from deckwise.sources.commits import CommitTable
 from deckwise.sources.deck_records import record_stats
 from deckwise.sources.serving import publish_table
+from deckwise.sources.text_files import fingerprint
 
 
 def rank_log(
@@ -35,7 +36,7 @@ def rank_log(
     ``work_dir`` reuses each stage that finished, unless the log files have changed since.
     """
     criterion_score(criterion)
-    label = _fingerprint(spark, source)
+    label = fingerprint(spark, source)
     rejected = CommitTable(spark, f"{work_dir}/rejected", schemas.REJECTED_LINES)
     games = CommitTable(spark, f"{work_dir}/games", schemas.GAMES)
     records = CommitTable(spark, f"{work_dir}/decks", schemas.DECK_RECORDS)
@@ -50,10 +51,3 @@ def rank_log(
     report_rejects(rejected.read_label(label))
     board = top_decks(record_stats(records.read_label(label)), criterion, k, min_games)
     return publish_table(board, table, f"{work_dir}/leaderboard")
-
-
-def _fingerprint(spark: SparkSession, source: str) -> str:
-    """A label for the names, sizes and modification times of the files; no content is read."""
-    files = spark.read.load(source, format="binaryFile", recursiveFileLookup=True)
-    digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
-    return f"log-{files.selectExpr(digest).first()[0]}"

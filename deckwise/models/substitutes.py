@@ -1,75 +1,57 @@
-"""Cards that fill the same role: they keep the same company, but seldom each other's.
+"""Cards that fill the same role: those that a deck calls for once a card is taken out of it.
 
-As with word vectors, a card is described by its positive pointwise mutual information with every
-other card; see Levy and Goldberg, "Neural word embedding as implicit matrix factorization", 2014.
-The games are reduced to one count per card pair first, so all later tables have a fixed bound.
+A ridge regression learns to tell each card of a deck from the others; see Steck, "Embarrassingly
+shallow autoencoders for sparse data", WWW 2019. It needs only the number of distinct card sets per
+card pair, so Spark reduces the games to at most 5,050 counts and the fit is a 100 by 100 inverse.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwise.functions.cards import DECK_SIZE, card_text
+from deckwise.functions.cards import POSSIBLE_CARDS, card_text
 from deckwise.operators.cards import card_pair_counts, card_set_counts, with_card_name
 from deckwise.operators.ranking import best_first
-from deckwise.scale.scratch import materialize
 from deckwise.scale.top import top_rows
 
 
 def card_substitutes(games: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` best replacements for each card, learned from the distinct card sets.
+    """The ``k`` best replacements for each played card.
 
-    ``similarity`` is the cosine between the two cards' companions. ``together`` is the share of the
-    rarer card's sets that hold both; partners that complement each other score high there, so
-    ``score`` is ``similarity * (1 - together)``.
+    ``score`` is how strongly the card's sets, without it, predict the substitute on average, scaled
+    by the share of them that don't hold the substitute already.
     """
-    pairs = materialize(_ordered_pairs(card_set_counts(games).withColumn("games", F.lit(1))))
-    vectors = pairs.where("card <> companion AND information > 0").selectExpr(
-        "card",
-        "companion",
-        "information / sqrt(sum(pow(information, 2)) OVER (PARTITION BY card)) AS weight",
-    )
-    overlaps = pairs.selectExpr("card", "companion AS substitute", "together")
-    scored = (
-        vectors.join(vectors.toDF("substitute", "companion", "other_weight"), "companion")
-        .where("card <> substitute")
-        .groupBy("card", "substitute")
-        .agg(F.expr("round(sum(weight * other_weight), 12) AS similarity"))
-        .join(overlaps, ["card", "substitute"], "left")
-        .fillna({"together": 0.0})
-        .withColumn("score", F.expr("similarity * (1 - together)"))
+    together = _sets_per_pair(games)
+    played = np.flatnonzero(np.diag(together))
+    scores = _replacement_scores(together[np.ix_(played, played)])
+    pairs = pa.table(
+        {
+            "card": np.repeat(played, len(played)),
+            "substitute": np.tile(played, len(played)),
+            "score": scores.ravel(),
+        }
     )
+    scored = games.sparkSession.createDataFrame(pairs).where("card <> substitute")
     best = top_rows(scored, best_first("score", "substitute"), k, per=["card"])
     for column in ("card", "substitute"):
         best = with_card_name(best.withColumn(column, card_text(column)), catalog, column)
-    return best.select(
-        "card",
-        "card_name",
-        "rank",
-        "substitute",
-        "substitute_name",
-        "similarity",
-        "together",
-        "score",
-    )
+    return best.select("card", "card_name", "rank", "substitute", "substitute_name", "score")
 
 
-def _ordered_pairs(card_sets: DataFrame) -> DataFrame:
-    """Every two cards held together, in both orders, with their mutual ``information``."""
-    both_orders = "stack(2, card_a, card_b, card_b, card_a) AS (card, companion)"
-    return (
-        card_pair_counts(card_sets)
-        .selectExpr("games AS sets", both_orders)
-        .distinct()
-        .selectExpr(
-            "*",
-            f"sum(IF(card = companion, sets, 0)) OVER () / {DECK_SIZE} AS all_sets",
-            "max(sets) OVER (PARTITION BY card) AS card_sets",
-            "max(sets) OVER (PARTITION BY companion) AS companion_sets",
-        )
-        .selectExpr(
-            "card",
-            "companion",
-            "ln(sets * all_sets / card_sets / companion_sets) AS information",
-            "sets / least(card_sets, companion_sets) AS together",
-        )
-    )
+def _sets_per_pair(games: DataFrame) -> np.ndarray:
+    counts = card_pair_counts(card_set_counts(games).withColumn("games", F.lit(1)))
+    together = np.zeros((POSSIBLE_CARDS, POSSIBLE_CARDS))
+    for one, other, sets in counts.select("card_a", "card_b", "games").collect():
+        together[one, other] = together[other, one] = sets
+    return together
+
+
+def _replacement_scores(together: np.ndarray) -> np.ndarray:
+    sets, identity = np.diag(together), np.eye(len(together))
+    # The penalty grows with the data. Every deck has eight cards, so a weak one would let the model
+    # learn only that some card is missing, and not which.
+    precision = np.linalg.inv(together + identity * sets.sum() / max(len(sets), 1))
+    weights = identity - precision / np.diag(precision)
+    average_set = together / sets[:, None]
+    return (average_set - identity) @ weights * (1 - average_set)

@@ -31,6 +31,12 @@ class Commit:
     label: str
 
 
+def list_commits(spark: SparkSession, path: str) -> list[Commit]:
+    """The finished commits of the table at a path, oldest first."""
+    folders = [_COMMIT_FOLDER.match(marker) for marker in find(spark, path, "commit=*/_SUCCESS")]
+    return [Commit(name[0], int(name[1]), name[2] == "whole", name[3]) for name in folders]
+
+
 class CommitTable:
     """A table that consists of all rows added since it was last replaced.
 
@@ -53,9 +59,7 @@ class CommitTable:
 
     def commits(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        markers = find(self.spark, self.path, "commit=*/_SUCCESS")
-        folders = [_COMMIT_FOLDER.match(marker) for marker in markers]
-        return [Commit(name[0], int(name[1]), name[2] == "whole", name[3]) for name in folders]
+        return list_commits(self.spark, self.path)
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now. The data of the others is never read again."""
@@ -183,3 +187,10 @@ class KeyedTable(CommitTable):
             .where("age = 1 AND removed IS NOT TRUE")
             .drop("age", "removed", "commit")
         )
+
+
+def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read plain Parquet, or the current content if the path holds a :class:`CommitTable`."""
+    if find(spark, path, "commit=*"):
+        return CommitTable(spark, path, schema).read()
+    return spark.read.schema(schema).parquet(path)

@@ -14,6 +14,7 @@ from deckwise import schemas
 from deckwise.functions.formats import stats_json
 from deckwise.scale.scratch import materialize
 from deckwise.scale.skew import join_skewed, max_group_rows, split_hot_keys
+from deckwise.sources.commits import read_current
 from deckwise.sources.filesystem import require_absent
 
 
@@ -57,8 +58,8 @@ def record_players(records: DataFrame) -> DataFrame:
 
 
 def read_deck_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored deck records as they are."""
-    return spark.read.schema(schemas.DECK_RECORDS).parquet(path)
+    """Read stored deck records from plain files or a deck table."""
+    return read_current(spark, path, schemas.DECK_RECORDS)
 
 
 def read_deck_stats(spark: SparkSession, path: str) -> DataFrame:

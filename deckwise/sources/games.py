@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from deckwise import schemas
 from deckwise.functions.dates import with_period
 from deckwise.functions.formats import game_line
+from deckwise.sources.commits import read_current
 from deckwise.sources.filesystem import require_absent
 
 
 def read_games(spark: SparkSession, path: str) -> DataFrame:
-    """Read typed games, whether or not they are divided into folders by month."""
-    return spark.read.schema(schemas.GAMES).parquet(path).selectExpr(*schemas.GAME_COLUMNS)
+    """Read typed games, from plain files, folders by month or a game table."""
+    return read_current(spark, path, schemas.GAMES).selectExpr(*schemas.GAME_COLUMNS)
 
 
 def write_games(games: DataFrame, path: str) -> None:

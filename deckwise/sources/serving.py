@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckwise.functions.formats import double_text, stats_json
-from deckwise.sources.commits import CommitTable
+from deckwise.sources.commits import CommitTable, list_commits
 from deckwise.sources.filesystem import require_absent
 
 CELLS_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value STRING"
@@ -22,13 +22,14 @@ def publish_table(
     """
     spark = rows.sparkSession
     known = spark.catalog.tableExists(table)
-    location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}.versions"
-    version = CommitTable(spark, location, rows.schema.toDDL(), partition_by).replace(rows)
+    columns = rows.schema.toDDL()
+    versions = CommitTable(spark, location or _in_warehouse(spark, table), columns, partition_by)
+    version = versions.replace(rows)
     if known:
         spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({rows.schema.toDDL()}) USING parquet {partitioning} "
+        f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet {partitioning} "
         "LOCATION :folder",
         {"table": table, "folder": version.path},
     )
@@ -37,9 +38,25 @@ def publish_table(
     return spark.table(table).select(*rows.columns)
 
 
-def read_ranks(spark: SparkSession, table: str, first: int, last: int) -> DataFrame:
+def read_published(spark: SparkSession, table: str, location: str | None = None) -> DataFrame:
+    """A published table by its name, or from its files if this session's catalog lacks the name."""
+    if spark.catalog.tableExists(table):
+        return spark.table(table)
+    versions = list_commits(spark, location or _in_warehouse(spark, table))
+    if not versions:
+        raise ValueError(f"nothing was published as {table!r}")
+    return spark.read.parquet(versions[-1].path)
+
+
+def read_ranks(
+    spark: SparkSession, table: str, first: int, last: int, location: str | None = None
+) -> DataFrame:
     """The ranks from ``first`` to ``last`` of every leaderboard in a published table."""
-    return spark.table(table).where(F.col("rank").between(first, last))
+    return read_published(spark, table, location).where(F.col("rank").between(first, last))
+
+
+def _in_warehouse(spark: SparkSession, table: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}.versions"
 
 
 def write_leaderboard_text(board: DataFrame, path: str) -> None:

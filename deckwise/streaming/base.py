@@ -1,12 +1,14 @@
 """What all streams share: their sources, their folder, and how a batch is applied only once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from deckwise import schemas
 from deckwise.scale.scratch import scratch_path, scratch_scope
+from deckwise.sources.commits import KeyedTable
 
 
 def arriving_reports(
@@ -24,7 +26,10 @@ def arriving_games(
 
 
 def _arriving(spark: SparkSession, folder: str, schema: str, files: int | None) -> DataFrame:
-    options = {} if files is None else {"maxFilesPerTrigger": files}
+    # By default Spark silently skips a file that is a week older than the newest it has seen.
+    options = {"maxFileAge": "36500d"}
+    if files is not None:
+        options["maxFilesPerTrigger"] = str(files)
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
@@ -83,3 +88,19 @@ class StreamJob(ABC):
             batch = self.condense(batch)
             batch.write.parquet(path)
             self.apply(self.spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
+
+
+class RunningTotals(StreamJob):
+    """A streaming aggregation whose changed rows are written to a table after each batch."""
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, folder)
+        self.totals = KeyedTable(spark, f"{folder}/totals", schema, keys, sort_by=keys)
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        self.totals.upsert(batch, label)
+
+    def result(self) -> DataFrame:
+        return self.totals.read()

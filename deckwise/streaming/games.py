@@ -17,20 +17,17 @@ from deckwise.operators.ranking import BOARD_SIZE, MIN_GAMES, eligible, top_deck
 from deckwise.operators.sides import dated_games, sides, sides_by_period
 from deckwise.operators.stats import TALLY, win_counts
 from deckwise.sources.commits import KeyedTable
-from deckwise.streaming.base import StreamJob
+from deckwise.streaming.base import RunningTotals
 
 
-class LiveDeckStats(StreamJob):
+class LiveDeckStats(RunningTotals):
     """The five all-time statistics of every deck, with players counted exactly.
 
     The state holds one small entry per deck and one per deck and player, never a set of players.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.stats = KeyedTable(spark, f"{folder}/stats", schemas.DECK_STATS, ["deck"])
+        super().__init__(spark, folder, schemas.DECK_STATS, ["deck"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         game_sides = sides(arrivals)
@@ -44,12 +41,6 @@ class LiveDeckStats(StreamJob):
             .select("deck", *schemas.STATISTICS)
         )
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.stats.upsert(batch, label)
-
-    def result(self) -> DataFrame:
-        return self.stats.read()
-
 
 def _distinct_in_task(rows: DataFrame) -> DataFrame:
     """Thin out repeats ahead of a streaming ``dropDuplicates``, which has no map-side step."""
@@ -62,24 +53,19 @@ def _distinct_in_task(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-class LiveWeeklyBoards(StreamJob):
+class LiveWeeklyBoards(RunningTotals):
     """Each week's best decks by win ratio. A late game renews the board of its own week.
 
     Counts only grow, so a deck that became eligible stays so and a board never gets shorter:
     writing a week's new ranks replaces all of its old ones.
     """
 
-    output_mode = "update"
-
     def __init__(
         self, spark: SparkSession, folder: str, k: int = BOARD_SIZE, min_games: int = MIN_GAMES
     ):
-        super().__init__(spark, folder)
-        self.k, self.min_games = k, min_games
         counts = "week DATE, deck STRING, victories BIGINT, games BIGINT"
-        self.contenders = KeyedTable(
-            spark, f"{folder}/contenders", counts, ["week", "deck"], sort_by=["week"]
-        )
+        super().__init__(spark, folder, counts, ["week", "deck"])
+        self.k, self.min_games = k, min_games
         self.boards = KeyedTable(spark, f"{folder}/boards", f"{counts}, rank INT", ["week", "rank"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -87,26 +73,23 @@ class LiveWeeklyBoards(StreamJob):
         return eligible(counts, self.min_games)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.contenders.upsert(batch, label)
-        touched = self.contenders.read().where(is_among("week", distinct_days(batch, "week")))
+        super().apply(batch, label)
+        touched = self.totals.read().where(is_among("week", distinct_days(batch, "week")))
         self.boards.upsert(top_decks(touched, "ratio", self.k, self.min_games, ["week"]), label)
 
     def result(self) -> DataFrame:
         return self.boards.read().select("week", "rank", "deck", "victories", "games")
 
 
-class LiveCardUsage(StreamJob):
+class LiveCardUsage(RunningTotals):
     """Each card's games and wins over sliding windows, which are aligned to midnight UTC."""
 
-    output_mode = "update"
-
     def __init__(
         self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours"
     ):
-        super().__init__(spark, folder)
-        self.length, self.slide = length, slide
         schema = "window_start TIMESTAMP, card STRING, games BIGINT, victories BIGINT"
-        self.counts = KeyedTable(spark, f"{folder}/counts", schema, ["window_start", "card"])
+        super().__init__(spark, folder, schema, ["window_start", "card"])
+        self.length, self.slide = length, slide
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         uses = (
@@ -116,9 +99,3 @@ class LiveCardUsage(StreamJob):
             .withColumn("card", F.explode(card_array("card_set")))
         )
         return win_counts(uses, ["window_start", "card"]).withColumn("card", card_text("card"))
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.counts.upsert(batch, label)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()

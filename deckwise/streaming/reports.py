@@ -10,9 +10,9 @@ from deckwise.functions.dates import utc_instant
 from deckwise.functions.expressions import exprs
 from deckwise.jobs.incremental import merge_games
 from deckwise.operators.validation import STATUSES, accepted_games, classify, rejected_lines
-from deckwise.sources.commits import CommitTable, KeyedTable
+from deckwise.sources.commits import CommitTable
 from deckwise.sources.game_table import GameTable
-from deckwise.streaming.base import StreamJob
+from deckwise.streaming.base import RunningTotals, StreamJob
 from deckwise.streaming.spans import busy_spans, micros, overlaps, round_down
 
 _REPORTS = (
@@ -39,21 +39,18 @@ class MatchCleaner(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.quarantine.add(rejected_lines(batch, "file_name"), label)
-        merge_games(accepted_games(batch), self.games, label)
+        merge_games(accepted_games(batch), self.games, label=label)
 
     def result(self) -> DataFrame:
         return self.games.read().select(*schemas.GAME_COLUMNS)
 
 
-class RejectMonitor(StreamJob):
+class RejectMonitor(RunningTotals):
     """Counts lines by status and hour of arrival, with each status's share of its hour."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         schema = "hour TIMESTAMP, status STRING, lines BIGINT, share DOUBLE"
-        self.counts = KeyedTable(spark, f"{folder}/counts", schema, ["hour", "status"])
+        super().__init__(spark, folder, schema, ["hour", "status"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         # An hour is a single row of state, so any new line renews all of the hour's shares.
@@ -67,14 +64,9 @@ class RejectMonitor(StreamJob):
             )
         )
 
-    def apply(self, batch: DataFrame, label: str) -> None:
+    def condense(self, batch: DataFrame) -> DataFrame:
         counts = batch.unpivot(["hour", "all_lines"], None, "status", "lines").where("lines > 0")
-        self.counts.upsert(
-            counts.selectExpr("hour", "status", "lines", "lines / all_lines AS share"), label
-        )
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
+        return counts.selectExpr("hour", "status", "lines", "lines / all_lines AS share")
 
 
 class ReportPairing(StreamJob):

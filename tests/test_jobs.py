@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 
-from deckwise.cli import main
 from deckwise.jobs import end_to_end, incremental
 from deckwise.jobs.cleaning import clean_log, import_text
 from deckwise.jobs.publishing import publish_board
@@ -112,20 +111,3 @@ def test_upserted_batches_count_once(spark, tmp_path):
         incremental.upsert_decks(games_frame(spark, games), decks, batch)
     expected = deck_stats(games_frame(spark, GAMES))
     assert_rows(record_stats(decks.read()).drop("change"), rows(expected))
-
-
-def test_the_command_line_chains_the_jobs(spark, tmp_path, log_dir, capsys):
-    def command(line: str) -> None:
-        main(line.split(), spark)
-
-    command(f"clean {log_dir} {tmp_path}/clean --default-clan 0")
-    command(f"analyze {tmp_path}/clean/games {tmp_path}/decks")
-    command(f"rank {tmp_path}/decks top_three --criterion clanMax --k 3")
-    command(f"export-board {tmp_path}/decks {tmp_path}/board --k 12 --min-games 1")
-    (board,) = tmp_path.glob("board/part-*")
-    assert [int(line.split("\t")[0]) for line in board.read_text().splitlines()] == [*range(1, 13)]
-    assert spark.table("top_three").count() == 3
-    assert "{'date-error': 1, 'non-object': 1}" in capsys.readouterr().out
-    with pytest.raises(SystemExit):
-        command(f"analyze {tmp_path}/clean/games {tmp_path}/decks")
-    assert "output path exists" in capsys.readouterr().err

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pytest
@@ -14,6 +14,7 @@ from deckwise.models.substitutes import card_substitutes
 from deckwise.models.winner import card_effects, predict_winners
 from deckwise.plans import common_sql as sql
 from deckwise.plans import models
+from deckwise.sources.dataset import card_catalog, stored_games
 from tests.builders import Game, deck_of, frame, games_frame, odd_games
 from tests.comparing import assert_rows, query_duckdb, rows
 
@@ -163,3 +164,30 @@ def test_substitutes_recover_planted_roles(spark):
     assert len(found) == 96 * 3
     assert all(int(row.card) // 4 == int(row.substitute) // 4 for row in found)
     assert {row.card for row in found if row.substitute_name} == {"01", "02", "03"}
+
+
+@pytest.mark.xfail(strict=True, reason="not reached: 265 hits against 275 for the popular cards")
+def test_substitutes_foretell_later_swaps_better_than_popular_cards(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    _, uses = query_duckdb(
+        folder, f"SELECT DISTINCT player, cards, date < '2025' FROM {sql.CARD_SIDES}"
+    )
+    known = {frozenset(cards) for _, cards, early in uses if early}
+    earlier_sets = defaultdict(list)
+    for player, cards, early in uses:
+        if early:
+            earlier_sets[player].append(set(cards))
+    swaps = [
+        (*(old - set(cards)), *(set(cards) - old))
+        for player, cards, _ in uses
+        if frozenset(cards) not in known
+        for old in earlier_sets[player]
+        if len(old - set(cards)) == 1
+    ]
+    popular = [card for card, _ in Counter(chain.from_iterable(known)).most_common(6)]
+    popular_hits = sum(new in [card for card in popular if card != old][:5] for old, new in swaps)
+
+    earlier_games = stored_games(spark, folder).where("date < '2025'")
+    found = card_substitutes(earlier_games, card_catalog(spark, folder))
+    suggested = set(rows(found.select("card", "substitute")))
+    assert sum(swap in suggested for swap in swaps) > popular_hits

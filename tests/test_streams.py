@@ -101,3 +101,11 @@ def test_a_late_game_joins_two_sessions(spark, tmp_path):
     assert_rows(after(0, *apart), [(1, 1), (1, 1)])
     assert_rows(after(1, Game(3, "unknown")), [(1, 1), (1, 1)])
     assert_rows(after(2, Game(4, "2025-01-01T10:30:00Z", cards1="Z")), [(3, 2)])
+
+
+def test_a_file_that_arrives_with_an_old_timestamp_is_read(spark, tmp_path):
+    job = LiveDeckStats(spark, str(tmp_path / "job"))
+    for seconds_since_1970 in (10**9, 0):
+        deliver(games_frame(spark, [Game(1)]).toArrow(), tmp_path / "in", seconds_since_1970)
+        stats = job.catch_up(arriving_games(spark, str(tmp_path / "in")))
+    assert_rows(stats.select("deck", "games", "players"), [("X", 2, 1), ("Y", 2, 1)])
