@@ -115,6 +115,7 @@ COMMANDS: dict[str, Callable] = {
     "export-board": publishing.export_board,
     "export-stats": _export_stats,
     "export-games": _export_games,
+    "archive-log": cleaning.archive_log,
     "import-games": cleaning.import_text,
     "store-by-month": _store_by_month,
     "load-games": _load_games,

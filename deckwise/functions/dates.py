@@ -28,6 +28,12 @@ def utc_instant(wall_clock: str) -> Column:
     return F.expr(f"timestamp_seconds(CAST({since_epoch} AS DECIMAL(18, 6)))")
 
 
+def utc_wall_clock(timestamp: str) -> Column:
+    """What a UTC clock shows at an instant, as a timestamp without zone."""
+    since_epoch = f"INTERVAL '0.000001' SECOND * unix_micros({timestamp})"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch}")
+
+
 def period_start(timestamp: str, grain: str) -> Column:
     """The first day of the day, week (from Monday) or month that holds a timestamp."""
     if grain not in GRAINS:

@@ -73,7 +73,7 @@ def is_json_value(line: str) -> Column:
 def token_type(token: str) -> str:
     """SQL for the JSON type of a parsed token. An ``integer`` is digits that fit 64 bits."""
     return f"""CASE WHEN startswith({token}, 's') THEN 'string'
-                    WHEN {token} IS NULL OR {token} IN ('', 'null') THEN 'null'
+                    WHEN {token} IS NULL THEN 'null'
                     WHEN {token} RLIKE '^-?[0-9]+$'
                          AND try_cast({token} AS BIGINT) IS NOT NULL THEN 'integer'
                     WHEN {token} IN ('true', 'false') THEN 'boolean'

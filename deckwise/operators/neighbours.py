@@ -4,13 +4,14 @@ Two sets share n cards exactly if they share an n-card subset, so sets are match
 their subsets and are never compared two by two. At most 93 sets share a subset of seven cards.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.functions.cards import (
     DECK_SIZE,
     card_text,
-    code_size,
     code_text,
     with_combinations,
     with_each_card,
@@ -69,25 +70,36 @@ def nearest_established(
 ) -> DataFrame:
     """For each rare card set, an established one that shares the most cards with it.
 
-    Every subset of an established set points to the most played set that holds it. A rare set looks
-    up its own subsets and takes the largest it finds, so the match is always a nearest one.
+    Each subset of an established set points to the most played set that holds it. Rare sets look up
+    their subsets of seven cards, and only those that find nothing go on to the many smaller ones.
+    So the match is always a nearest one.
     """
-    sizes = range(min_shared, DECK_SIZE)
-    card_sets = spread_by(materialize(card_set_counts(games)), "card_set")
+    if not 0 < min_shared < DECK_SIZE:
+        raise ValueError(f"min_shared must be from 1 to {DECK_SIZE - 1}, not {min_shared}")
+    card_sets = materialize(card_set_counts(games))
+    established = spread_by(eligible(card_sets, min_games), "card_set")
+    unmatched = card_sets.where(F.col("games") < min_games).select("card_set")
+    matches = []
+    for shared in reversed(range(min_shared, DECK_SIZE)):
+        matches.append(materialize(_sharing(unmatched, established, shared)))
+        unmatched = unmatched.join(matches[-1], "card_set", "anti")
+    return reduce(DataFrame.union, matches).select(
+        code_text("card_set").alias("card_set"),
+        code_text("nearest.card_set").alias("nearest_set"),
+        "shared",
+        F.col("nearest.games").alias("nearest_games"),
+    )
+
+
+def _sharing(card_sets: DataFrame, established: DataFrame, shared: int) -> DataFrame:
+    size = range(shared, shared + 1)
     index = (
-        with_combinations(eligible(card_sets, min_games), sizes)
+        with_combinations(established, size)
         .groupBy("combination")
-        .agg(F.expr("max(struct(games, card_set)) AS established"))
+        .agg(F.expr("max(struct(games, card_set)) AS nearest"))
     )
-    rare = with_combinations(card_sets.where(F.col("games") < min_games), sizes)
     return (
-        join_skewed(rare, index, "combination")
-        .withColumn("shared", code_size("combination"))
+        join_skewed(with_combinations(spread_by(card_sets, "card_set"), size), index, "combination")
         .groupBy("card_set")
-        .agg(F.expr("max(struct(shared, established)) AS nearest"))
-        .select(
-            code_text("card_set").alias("card_set"),
-            code_text("nearest.established.card_set").alias("nearest_set"),
-            *exprs("nearest.shared AS shared", "nearest.established.games AS nearest_games"),
-        )
+        .agg(*exprs("max(nearest) AS nearest", f"{shared} AS shared"))
     )

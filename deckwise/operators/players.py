@@ -80,17 +80,22 @@ def deck_spells(games: DataFrame) -> DataFrame:
     def spells(history: DataFrame, along: KeyOrder) -> DataFrame:
         history = along.with_previous(history, "previous_deck", F.col("deck"))
         switched = F.expr("int(deck IS DISTINCT FROM previous_deck)")
+        history = along.with_running_sum(history, "spell_no", switched)
         return (
-            along.with_running_sum(history, "spell_no", switched)
+            along.with_next(history, "following", F.col("deck"))
             .groupBy("player", "spell_no", "deck")
-            .agg(*exprs("min(instant) AS started_at", "max(instant) AS ended_at", *WINS_AND_GAMES))
+            .agg(
+                *exprs(
+                    "min(instant) AS started_at",
+                    "max(instant) AS ended_at",
+                    "count(*) AS games",
+                    "count_if(won) AS victories",
+                    "max(nullif(following, deck)) AS next_deck",
+                )
+            )
         )
 
-    stored = materialize(in_key_order(_histories(games), ["player"], ["instant", "seq"], spells))
-    following = stored.selectExpr("player", "spell_no - 1 AS spell_no", "deck AS next_deck")
-    return stored.join(following, ["player", "spell_no"], "left").selectExpr(
-        "player", "spell_no", "deck", "started_at", "ended_at", "games", "victories", "next_deck"
-    )
+    return in_key_order(_histories(games), ["player"], ["instant", "seq"], spells)
 
 
 def player_pools(games: DataFrame) -> DataFrame:

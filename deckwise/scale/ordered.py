@@ -1,23 +1,24 @@
 """Order-dependent calculations per key that don't need a whole key in one task.
 
 Ordinary keys use a plain window. The rows of hot keys are cut into consecutive blocks by range
-partitioning; each block is worked on alone and then corrected from a one-row summary of the blocks
-before it.
+partitioning; each block is worked on alone and then corrected from a one-row summary of each of
+the other blocks.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deckwise.scale.scratch import materialize
-from deckwise.scale.skew import split_hot_keys, task_count
+from deckwise.scale.skew import as_lookup, split_hot_keys, task_count
 
 
 @dataclass(frozen=True)
 class KeyOrder:
-    """Looks back along the rows of each key. Keys and values must not be null."""
+    """Looks along the rows of each key. Keys and values must not be null."""
 
     keys: Sequence[str]
     order: Sequence[Column | str]
@@ -31,6 +32,10 @@ class KeyOrder:
         """Add the value of the row before, null for the first row of a key."""
         return rows.withColumn(name, F.lag(value).over(self.window))
 
+    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the value of the row after, null for the last row of a key."""
+        return rows.withColumn(name, F.lead(value).over(self.window))
+
     def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of a value over the rows up to and including each row."""
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -45,38 +50,31 @@ class _BlockOrder(KeyOrder):
         return Window.partitionBy(*self.keys, "_block").orderBy("_row")
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        carried = self._carried(rows, F.max_by(value, "_row"), F.last)
-        return (
-            super()
-            .with_previous(rows, name, value)
-            .join(carried, [*self.keys, "_block"])
-            .withColumn(name, F.coalesce(name, "_carried"))
-            .drop("_carried")
-        )
+        carried = self._carried(rows, F.max_by(value, "_row"), F.lag("_summary"))
+        return self._corrected(super().with_previous(rows, name, value), carried, name, F.coalesce)
 
-    def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        carried = self._carried(rows, F.sum(value), F.sum)
-        return (
-            super()
-            .with_running_sum(rows, name, value)
-            .join(carried, [*self.keys, "_block"])
-            .withColumn(name, F.expr(f"{name} + coalesce(_carried, 0)"))
-            .drop("_carried")
-        )
+    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        carried = self._carried(rows, F.min_by(value, "_row"), F.lead("_summary"))
+        return self._corrected(super().with_next(rows, name, value), carried, name, F.coalesce)
 
-    def _carried(
-        self, rows: DataFrame, summary: Column, combine: Callable[[str], Column]
+    def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        so_far = self._carried(rows, F.sum(value), F.sum("_summary"))
+        carried = so_far.withColumn("_carried", F.expr("_carried - _summary"))
+        return self._corrected(super().with_running_sum(rows, name, value), carried, name, add)
+
+    def _carried(self, rows: DataFrame, summary: Column, across_blocks: Column) -> DataFrame:
+        """Summarise each block, and work out what it takes over from the other blocks."""
+        blocks = Window.partitionBy(*self.keys).orderBy("_block")
+        summaries = rows.groupBy(*self.keys, "_block").agg(summary.alias("_summary"))
+        return materialize(summaries.withColumn("_carried", across_blocks.over(blocks)))
+
+    def _corrected(
+        self, rows: DataFrame, carried: DataFrame, name: str, combine: Callable[..., Column]
     ) -> DataFrame:
-        earlier_blocks = (
-            Window.partitionBy(*self.keys)
-            .orderBy("_block")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = combine("_summary").over(earlier_blocks)
         return (
-            rows.groupBy(*self.keys, "_block")
-            .agg(summary.alias("_summary"))
-            .select(*self.keys, "_block", carried.alias("_carried"))
+            rows.join(as_lookup(carried), [*self.keys, "_block"], "left")
+            .withColumn(name, combine(F.col(name), F.col("_carried")))
+            .drop("_summary", "_carried")
         )
 
 

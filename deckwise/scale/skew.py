@@ -28,8 +28,6 @@ def split_hot_keys(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     Keys are counted by their hash. A collision only sends a small group along with the hot ones.
     """
     limit = max_group_rows(frame.sparkSession)
-    if _has_at_most(frame, limit):
-        return frame, None
     hashed = frame.withColumn("_key_hash", F.xxhash64(*keys))
     hot = materialize(hashed.groupBy("_key_hash").count().where(f"count > {limit}"))
     if hot.isEmpty():
@@ -41,11 +39,6 @@ def split_hot_keys(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     )
 
 
-def _has_at_most(frame: DataFrame, rows: int) -> bool:
-    """Unlike a count, this stops after the first few splits of a large input."""
-    return frame.select().offset(rows).isEmpty()
-
-
 def as_lookup(stored: DataFrame) -> DataFrame:
     """Mark a stored table for a join: broadcast if its files are small enough, else shuffled.
 

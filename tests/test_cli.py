@@ -1,5 +1,8 @@
 """The commands, chained as a user would chain them. The logs are made up."""
 
+import datetime
+import os
+
 import pytest
 
 from deckwise.cli import main
@@ -59,3 +62,12 @@ def test_a_report_is_stored_once(spark, tmp_path, data_dir, command, capsys):
     with pytest.raises(SystemExit):
         command(line)
     assert "output path exists" in capsys.readouterr().err
+
+
+def test_an_archived_log_feeds_the_log_reports(spark, tmp_path, command):
+    written = datetime.datetime(2025, 1, 15, 9, 59, tzinfo=datetime.UTC).timestamp()
+    os.utime(tmp_path / "late.jsonl", (written, written))
+    command("archive-log ~/late.jsonl ~/data/match_log.parquet")
+    command("report report_delays ~/data --output ~/delays")
+    delays = spark.read.parquet(f"{tmp_path}/delays")
+    assert_rows(delays, [(0, 1, 1 / 3), (1, 1, 2 / 3), (2, 1, 1.0)])

@@ -36,17 +36,18 @@ def test_only_keys_above_the_limit_are_hot(keyed, configure):
     assert_rows(hot.groupBy("key").count(), [("hot", 300), ("warm", 11)])
 
 
-def test_looking_back_across_blocks(keyed, configure):
+def test_looking_across_blocks(keyed, configure):
     configure(GROUP_ROWS_SETTING, 10)
 
     def calculate(part, along):
-        with_previous = along.with_previous(part, "previous", F.col("value"))
-        return along.with_running_sum(with_previous, "total", F.col("value"))
+        part = along.with_previous(part, "previous", F.col("value"))
+        part = along.with_running_sum(part, "total", F.col("value"))
+        return along.with_next(part, "next", F.col("value"))
 
     assert_rows(
         in_key_order(keyed, ["key"], ["value"], calculate),
         [
-            (key, value, value - 1 if value else None, total)
+            (key, value, value - 1 if value else None, total, (value + 1) % size or None)
             for key, size in SIZES.items()
             for value, total in enumerate(accumulate(range(size)))
         ],
