@@ -63,7 +63,7 @@ def _merge(spark: SparkSession, source: str, game_table: str) -> dict[str, int]:
 def _refresh(spark: SparkSession, game_table: str, weekly_table: str) -> list[str]:
     """Recompute the weekly statistics of the weeks that gained games."""
     weekly = incremental.weekly_stats_table(spark, weekly_table)
-    return sorted(map(str, incremental.refresh_weekly_stats(GameTable(spark, game_table), weekly)))
+    return incremental.refresh_weekly_stats(GameTable(spark, game_table), weekly)
 
 
 def _load_decks(spark: SparkSession, source: str, deck_table: str) -> None:

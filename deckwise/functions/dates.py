@@ -1,6 +1,5 @@
 """Match dates and calendar periods. Everything is UTC, whatever the session's time zone."""
 
-import datetime
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -51,14 +50,18 @@ def with_period(games: DataFrame, *grains: str) -> DataFrame:
     return with_computed(games, "_instant", instant("date")).withColumns(periods).drop("_instant")
 
 
-def distinct_days(frame: DataFrame, day: str) -> set[datetime.date | None]:
-    """Collect the values of a date column. The calendar bounds their number."""
-    return {row[0] for row in frame.select(day).distinct().collect()}
+def distinct_days(frame: DataFrame, day: str) -> list[str | None]:
+    """Collect the values of a date column in order. The calendar bounds their number.
+
+    They come as text, because a game can name a year that Python's dates don't have.
+    """
+    days = frame.select(day).distinct().selectExpr(f"unix_date({day})", f"string({day})").collect()
+    return [text for _, text in sorted(days, key=lambda row: row[0] or 0)]
 
 
-def is_among(day: str, days: Collection[datetime.date | None]) -> Column:
+def is_among(day: str, days: Collection[str | None]) -> Column:
     """Whether a date is one of ``days``, null included, in a form that scans can prune by."""
-    listed = ", ".join(f"DATE '{value}'" for value in sorted(filter(None, days)))
+    listed = ", ".join(f"DATE '{value}'" for value in days if value is not None)
     tests = [f"{day} IN ({listed})" if listed else "false"]
     if None in days:
         tests.append(f"{day} IS NULL")

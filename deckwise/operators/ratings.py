@@ -78,7 +78,7 @@ def player_ratings(games: DataFrame) -> DataFrame:
     results.hint("rebalance", "week").write.partitionBy("week").parquet(f"{folder}/results")
     results = spark.read.schema(results.schema).parquet(f"{folder}/results")
 
-    weeks = sorted(distinct_days(results, "week"))
+    weeks = distinct_days(results, "week")
     ratings = no_rows(spark, _WEEKLY_RATINGS)
     for week in weeks:
         snapshot = f"{folder}/history/week={week}"

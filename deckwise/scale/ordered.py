@@ -51,16 +51,23 @@ class _BlockOrder(KeyOrder):
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         carried = self._carried(rows, F.max_by(value, "_row"), F.lag("_summary"))
-        return self._corrected(super().with_previous(rows, name, value), carried, name, F.coalesce)
+        within = super().with_previous(self._by_block(rows), name, value)
+        return self._corrected(within, carried, name, F.coalesce)
 
     def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         carried = self._carried(rows, F.min_by(value, "_row"), F.lead("_summary"))
-        return self._corrected(super().with_next(rows, name, value), carried, name, F.coalesce)
+        within = super().with_next(self._by_block(rows), name, value)
+        return self._corrected(within, carried, name, F.coalesce)
 
     def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         so_far = self._carried(rows, F.sum(value), F.sum("_summary"))
         carried = so_far.withColumn("_carried", F.expr("_carried - _summary"))
-        return self._corrected(super().with_running_sum(rows, name, value), carried, name, add)
+        within = super().with_running_sum(self._by_block(rows), name, value)
+        return self._corrected(within, carried, name, add)
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        """Copies compress so well that adaptive execution would put their blocks together again."""
+        return rows.repartition(task_count(rows.sparkSession), *self.keys, "_block")
 
     def _carried(self, rows: DataFrame, summary: Column, across_blocks: Column) -> DataFrame:
         """Summarise each block, and work out what it takes over from the other blocks."""

@@ -1,6 +1,5 @@
 """The growing table of games that new reports are merged into."""
 
-import datetime
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,6 @@ class GameTable(CommitTable):
         tagged = games.select(F.lit(source).alias("source"), *schemas.GAME_COLUMNS)
         return self.add(with_period(tagged, "week"), label)
 
-    def read_weeks(self, weeks: Collection[datetime.date | None]) -> DataFrame:
+    def read_weeks(self, weeks: Collection[str | None]) -> DataFrame:
         """The games of some weeks; the files of other weeks aren't opened."""
         return self.read().where(is_among("week", weeks))

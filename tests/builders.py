@@ -16,7 +16,15 @@ from deckwise import schemas
 NOON = "2025-01-01T12:00:00Z"
 ODD_PLAYERS = ["", "a", "A", "a ", "é", "e\u0301", "森🃏", "～", 'q, "x" \\', "z" * 300]
 ODD_DECKS = ["", "0102", " 0102030405060708", "0101020304050607", "01020304050607xX", "01" * 40]
-ODD_DATES = ["", "soon", "2024-02-30T10:00:00Z", "1970-01-01T00:00:00Z", "1969-12-31T23:59:59.5Z"]
+ODD_DATES = [
+    "",
+    "unknown",
+    "2024-02-30T10:00:00Z",
+    "1970-01-01T00:00:00Z",
+    "1969-12-31T23:59:59.5Z",
+    "0001-01-03T00:00:00+00:00",
+    "9999-12-31T23:59:59Z",
+]
 
 
 class Game(NamedTuple):

@@ -95,8 +95,8 @@ def test_merging_twice_adds_nothing_and_only_touched_weeks_are_refreshed(spark,
         incremental.merge_games(arrived, games)
         assert_rows(flatten_games(games.read().drop("source", "week")), [*stored, late])
 
-    assert incremental.refresh_weekly_stats(games, weekly) == {date(2025, 1, 6)}
-    assert incremental.refresh_weekly_stats(games, weekly) == set()
+    assert incremental.refresh_weekly_stats(games, weekly) == ["2025-01-06"]
+    assert incremental.refresh_weekly_stats(games, weekly) == []
     assert first_week in weekly.partition_folders()
     assert second_week not in weekly.partition_folders()
     assert_rows(
@@ -105,6 +105,21 @@ def test_merging_twice_adds_nothing_and_only_touched_weeks_are_refreshed(spark,
     )
 
 
+def test_dates_at_the_ends_of_the_calendar_are_merged_like_others(spark, tmp_path):
+    dates = ["0000-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-05:00"]
+    arrived = games_frame(spark, [Game(*numbered) for numbered in enumerate(dates)])
+    games = GameTable(spark, str(tmp_path / "games"))
+    weekly = incremental.weekly_stats_table(spark, str(tmp_path / "weekly"))
+    for _ in range(2):
+        incremental.merge_games(arrived, games)
+    weeks = incremental.refresh_weekly_stats(games, weekly)
+    assert weeks == ["-0001-12-27", "1582-10-04", "9999-12-27"]
+    assert_rows(
+        weekly.read().where("deck = 'X'").selectExpr("string(period_start)", "games"),
+        [(week, 1) for week in weeks],
+    )
+
+
 def test_upserted_batches_count_once(spark, tmp_path):
     decks = incremental.deck_table(spark, str(tmp_path))
     for batch, games in [("spring", GAMES[:200]), ("summer", GAMES[200:]), ("spring", GAMES[:200])]:
