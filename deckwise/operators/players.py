@@ -131,10 +131,12 @@ def deck_edges(games: DataFrame, min_games: int = MIN_GAMES, prior_games: int =
         *exprs("sum(victories) AS all_victories", "sum(games) AS all_games")
     )
     skill = f"(all_victories - victories + {prior_games} / 2) / (all_games - games + {prior_games})"
+    # Counted in binary fractions, so that the sum doesn't depend on the order of its terms.
+    expected = f"sum(games * (floor({skill} * {2**24}) / {2**24})) AS expected_victories"
     decks = (
         join_skewed(by_deck, careers, "player")
         .groupBy("deck")
-        .agg(*exprs(*SUMMED_WINS_AND_GAMES, f"sum(games * {skill}) AS expected_victories"))
+        .agg(*exprs(*SUMMED_WINS_AND_GAMES, expected))
     )
     return eligible(decks, min_games).selectExpr(
         "deck",

@@ -118,7 +118,7 @@ def weekly_diversity(games: DataFrame) -> DataFrame:
             "sum(new_decks) AS new_decks",
             "max(games) / sides AS top_share",
             f"sum({needed_for_half}) AS decks_for_half",
-            "1 / sum(decks * pow(games / sides, 2)) AS effective_decks",
+            "pow(sides, 2) / sum(decks * pow(games, 2)) AS effective_decks",
         )
     )
 

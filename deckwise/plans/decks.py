@@ -110,7 +110,7 @@ WEEKLY_DECK_DIVERSITY_SQL = f"""
 SELECT week, total::BIGINT AS sides, count(*) AS decks,
        count(*) FILTER (week = first_week) AS new_decks, max(n / total) AS top_share,
        count(*) FILTER (2 * (reached - n) < total) AS decks_for_half,
-       1 / sum((n / total) ** 2) AS effective_decks
+       total * total / sum(n * n) AS effective_decks
 FROM (SELECT *, min(week) OVER (PARTITION BY deck) AS first_week,
              sum(n) OVER (PARTITION BY week) AS total,
              sum(n) OVER (PARTITION BY week ORDER BY n DESC, deck) AS reached

@@ -73,8 +73,9 @@ DECK_EDGE_OVER_SKILL_SQL = f"""
 SELECT deck, count(*) AS games, avg(won::INT) AS ratio, avg(skill) AS expected_ratio,
        avg(won::INT - skill) AS edge
 FROM (SELECT deck, won,
-             (sum(won::INT) OVER career - sum(won::INT) OVER same_deck + 5)
-             / (count(*) OVER career - count(*) OVER same_deck + 10) AS skill
+             floor((sum(won::INT) OVER career - sum(won::INT) OVER same_deck + 5)
+                   / (count(*) OVER career - count(*) OVER same_deck + 10) * 2 ** 24)
+             / 2 ** 24 AS skill
       FROM {sql.SIDES}
       WINDOW career AS (PARTITION BY player), same_deck AS (PARTITION BY player, deck))
 GROUP BY deck HAVING games >= 10"""

@@ -1,6 +1,8 @@
 """Comparing Spark results with expected rows or with DuckDB."""
 
+import contextlib
 import datetime
+import io
 import math
 import os
 from collections.abc import Iterable
@@ -44,6 +46,13 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     assert_rows(frame, expected)
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        frame.explain(mode)
+    return output.getvalue()
+
+
 def _plain(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
         return value.astimezone(datetime.UTC).replace(tzinfo=None)

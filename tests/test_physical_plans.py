@@ -1,20 +1,12 @@
 """Plans have the shape that the cost at scale depends on."""
 
-import contextlib
-import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from deckwise.plans import cards, decks, leaderboards, logs, matchups
 from deckwise.scale.skew import join_skewed
-
-
-def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as output:
-        frame.explain(mode)
-    return output.getvalue()
+from tests.comparing import plan_of
 
 
 def test_a_line_is_parsed_once_and_without_python(spark, data_dir):

@@ -1,12 +1,13 @@
 """Every report that has a DuckDB statement gives the same rows as that statement."""
 
+import re
 import sys
 
 import pytest
 
 from deckwise.plans.catalog import reports
 from deckwise.scale.skew import GROUP_ROWS_SETTING
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 STATEMENTS = {
     name: statement
@@ -17,7 +18,9 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_ordinary_data(spark, data_dir, name):
-    assert_matches_sql(reports()[name](spark, data_dir), data_dir, STATEMENTS[name])
+    report = reports()[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(report))
+    assert_matches_sql(report, data_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
