@@ -1,7 +1,7 @@
 """Statistics of single cards, card pairs and card sets. Only well-formed decks take part.
 
-Sides are aggregated by deck before a deck is taken apart, so a popular deck is handled once. Cards
-have two digits, which bounds every table keyed by card at 100 rows and by pair at 10,000.
+Cards have two digits, which bounds every table keyed by card at 100 rows and by pair at 10,000. The
+windows here run only over such tables.
 """
 
 from pyspark.sql import DataFrame, Row
@@ -46,24 +46,23 @@ def with_card_name(frame: DataFrame, catalog: DataFrame, card: str = "card") ->
 
 def card_set_counts(games: DataFrame) -> DataFrame:
     """``victories`` and ``games`` of each played ``card_set``, as a code."""
-    return merge_win_counts(with_card_set(win_counts(sides(games), ["deck"])), ["card_set"])
+    return win_counts(with_card_set(sides(games)), ["card_set"])
 
 
 def card_set_tallies(games: DataFrame) -> DataFrame:
-    """The tallies of well-formed decks, each with the code of its ``card_set``."""
-    return with_card_set(tally(sides(games), ["deck"]))
+    """One tally per ``card_set``, as a code, and player."""
+    return tally(with_card_set(sides(games)), ["card_set"])
 
 
 def card_set_stats(games: DataFrame) -> DataFrame:
     """The five statistics with card order ignored, and the number of orders seen."""
-    by_player = merge_tallies(card_set_tallies(games), ["card_set", "player"])
     spellings = (
         with_card_set(sides(games).select("deck").distinct())
         .groupBy("card_set")
         .agg(F.expr("count(*) AS spellings"))
     )
     return (
-        sum_up(by_player, ["card_set"])
+        sum_up(card_set_tallies(games), ["card_set"])
         .join(spellings, "card_set")
         .select(code_text("card_set").alias("card_set"), "spellings", *STATISTICS)
     )
@@ -121,8 +120,8 @@ def weekly_card_trends(games: DataFrame) -> DataFrame:
 
     ``previous_share`` is 0 if others were played in that week, and null if nothing was.
     """
-    decks = with_card_set(win_counts(sides_by_period(games, "week"), ["week", "deck"]))
-    cards = merge_win_counts(with_each_card(decks), ["week", "card"])
+    held = with_card_set(sides_by_period(games, "week"))
+    cards = win_counts(held.withColumn("card", F.explode(card_array("card_set"))), ["week", "card"])
     # Each row also visits the following week, so that one window per week sees all it needs.
     return (
         cards.selectExpr("*", "explode(array(true, false)) AS own")

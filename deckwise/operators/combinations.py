@@ -37,7 +37,7 @@ def combination_leaderboards(
     Ranking needs only two sums per card set. Distinct players, the costly statistic, are counted
     afterwards and only for the at most ``8 * k`` combinations that made a board.
     """
-    tallies = materialize(card_set_tallies(games).drop("deck"))
+    tallies = materialize(card_set_tallies(games))
     card_sets = spread_by(merge_win_counts(tallies, ["card_set"]), "card_set")
     counts = merge_win_counts(with_combinations(card_sets, ALL_SIZES), ["combination"])
     boards = top_rows(
