@@ -100,7 +100,8 @@ def odd_games(count: int, seed: int = 0) -> list[Game]:
     def side() -> tuple:
         clan = chance.choice([-1, 0, 999, 1000, 2**31 - 1, chance.randrange(3000)])
         strength, crowns = chance.randrange(-1, 120) / 8, chance.randrange(-1, 4)
-        return usually("bot", players), usually(decks[0], decks), strength, clan, crowns
+        one_offs = [deck_of(chance.sample(range(17), 8))] * 6
+        return usually("bot", players), usually(decks[0], decks + one_offs), strength, clan, crowns
 
     games = []
     for seq in range(-30, 3 * count - 30, 3):

@@ -31,7 +31,7 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
 def query_duckdb(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables of a dataset folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in (table for table in TABLES if table in statement):
             path = f"{data_dir}/{table}.parquet"
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")

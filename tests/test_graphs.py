@@ -5,13 +5,14 @@ from collections import Counter
 
 import pytest
 
+from deckwise.operators import players
 from deckwise.operators.overlap import player_overlap
 from deckwise.plans import common_sql as sql
 from deckwise.plans.cards import deck_families
 from deckwise.plans.matchups import deck_ratings
 from deckwise.plans.players import player_pools, player_ratings
 from tests import brute_force
-from tests.builders import frame
+from tests.builders import Game, frame, games_frame
 from tests.comparing import assert_rows, query_duckdb, rows
 
 
@@ -46,6 +47,19 @@ def test_player_pools(spark, folder):
     )
 
 
+def test_a_closed_circle_and_a_lone_player_are_their_own_pools(spark):
+    meetings = [("b", ""), ("", "c"), ("b", ""), ("～", "🃏"), ("a", "a")]
+    games = [Game(seq, player1=one, player2=other) for seq, (one, other) in enumerate(meetings)]
+    assert_rows(
+        players.player_pools(games_frame(spark, games)),
+        [
+            *((player, "", 3, 3) for player in ("", "b", "c")),
+            *((player, "～", 2, 1) for player in "～🃏"),
+            ("a", "a", 1, 1),
+        ],
+    )
+
+
 def test_deck_ratings(spark, folder):
     _, sides = query_duckdb(
         folder, f"SELECT deck, opposing_deck, won FROM {sql.SIDES} WHERE deck <> opposing_deck"
@@ -59,7 +73,7 @@ def test_player_ratings(spark, folder):
 
 
 def memberships(spark, players_of: dict[str, set[str]]):
-    pairs = [(deck, player) for deck, players in players_of.items() for player in players]
+    pairs = [(deck, player) for deck, ids in players_of.items() for player in ids]
     return frame(spark, pairs, "deck STRING, player STRING")
 
 
