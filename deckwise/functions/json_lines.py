@@ -33,7 +33,7 @@ def with_json_tokens(frame: DataFrame, line: str, expected: Mapping[str, str]) -
 
     Keys are case-sensitive, and a key given twice has its last value. Most lines are flat objects
     without escapes in which each key is the ``string``, ``integer`` or ``number`` it should be. One
-    pattern reads those, several times faster than the parser, and marks them ``as_expected``.
+    pattern reads those, about twice as fast as the parser, and marks them ``as_expected``.
     """
     groups = "\n".join(f"${number}" for number in range(1, len(expected) + 2))
     captured = F.split(F.regexp_replace(line, _plain_object(expected), groups), "\n")

@@ -1,7 +1,7 @@
 """Penalised logistic regression for many rows and few features, by Newton's method.
 
 Card features are ill-conditioned: they always sum to zero, and some cards are very rare. MLlib's
-L-BFGS then takes dozens of passes over cached data and stops short on exactly those weights. With
+L-BFGS then takes dozens of passes over cached data and can stop short on just those weights. With
 about a hundred features the whole curvature matrix is cheap, and a handful of passes reach the
 minimum. Each task sums its own rows, and only the added-up matrix is collected.
 """
