@@ -5,13 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from deckwise.llm.arrays import offsets_of
-from deckwise.scale.scratch import materialize
+from deckwise.scale.scratch import scratch_path, scratch_scope
 from deckwise.scale.skew import task_count
 
 SLICE_BYTES = 2 << 20
@@ -32,18 +32,28 @@ def doc_key(docs: DataFrame) -> Column:
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Write a result to the shared scratch folder and free the shuffle files behind it.
+    """Write a result to the shared scratch folder, and return the copy, which has no lineage."""
+    return _write(frame, scratch_path(frame.sparkSession, "table"))
 
-    Spark otherwise keeps them until the next garbage collection, so that a job of several steps
-    needs the disk space of all of them at once.
-    """
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+
+def store_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and free all other scratch space that it took."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _write(build(), path)
+
+
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    """Shuffle files go as soon as the table is written. Spark would keep them until its next garbage
+    collection, so that a job of several steps needed the disk space of all of them at once."""
+    spark = frame.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(frame)
+        frame.write.parquet(path)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def _file_bytes(frame: DataFrame) -> int:

@@ -134,7 +134,7 @@ def count_grams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) ->
 
 def _encode_block(rows: pa.RecordBatch) -> list:
     words = Words.lowered(rows["text"])
-    vocabulary = np.append(words.vocabulary_hashes(), _END)
+    vocabulary = np.append(words.vocabulary_hashes, _END)
     ids = np.insert(words.ids, words.offsets[1:], len(vocabulary) - 1)
     per_document = [rows["doc_id"], rows["trains"], words.lengths + 1]
     lists = [to_lists(values, [0, len(rows)]) for values in per_document]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -53,6 +54,7 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    @cached_property
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every batch."""
         spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -60,7 +62,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """The hash of the word at each position."""
-        return self.vocabulary_hashes()[self.ids]
+        return self.vocabulary_hashes[self.ids]
 
     def subwords(self, sizes: Sequence[int], buckets: int) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of each distinct word and of its character n-grams, with their offsets.
@@ -76,7 +78,7 @@ class Words:
 
         offsets = offsets_of(1 + sum(counts.values()))
         hashes = np.empty(offsets[-1], np.uint64)
-        hashes[offsets[:-1]] = self.vocabulary_hashes()
+        hashes[offsets[:-1]] = self.vocabulary_hashes
         free = offsets[:-1] + 1
         grams = np.zeros(len(characters) + 1, np.uint64)
         for size in range(1, max(sizes) + 1):
