@@ -7,10 +7,26 @@ A corpus folder holds the tables ``documents``, ``pages``, ``embeddings``, ``ben
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckwise.llm.decontamination import as_completions, flag_leaks
+from deckwise.llm.language import (
+    document_evidence,
+    fit_text_model,
+    identify_languages,
+    page_evidence,
+)
 from deckwise.llm.language_model import score_texts
 from deckwise.llm.near_duplicates import near_duplicate_groups
+from deckwise.llm.packing import pack_documents
+from deckwise.llm.personal_data import KINDS, find_personal_data
+from deckwise.llm.quality import fit_quality, score_quality
+from deckwise.llm.tokens import Tokenizer
+from deckwise.llm.toxicity import fit_toxicity, score_toxicity
+from deckwise.llm.vector_search import top_inner_products
 from deckwise.sources.dataset import table_path
 
+QUALITY_CUT = 0.3
+TOXICITY_CUT = 0.5
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -22,6 +38,86 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as sequences of 2,048 tokens that mix sources and keep duplicates apart."""
+    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer.load())
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding, in fixed point with ten bits."""
+    vectors = (
+        read_table(spark, data_dir, "embeddings")
+        .where("forall(embedding, x -> abs(x) < double('infinity'))")
+        .selectExpr("vec_id", "transform(embedding, x -> floor(1024 * double(x))) AS embedding")
+    )
+    return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH fixed AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS v
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+    FROM fixed q JOIN fixed c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 10
+"""
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it quotes benchmark items, and which."""
+    items = as_completions(read_table(spark, data_dir, "benchmark"))
+    return flag_leaks(read_table(spark, data_dir, "documents"), items)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, learned from four fifths of those labelled good."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality(docs, _training_labels(spark, data_dir).where("quality = 1"))
+    return _predictions(score_quality(docs, model), QUALITY_CUT)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every raw page; each row has one of the two ids."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_text_model(docs)
+    of_docs = identify_languages(document_evidence(docs), model).select("key.doc_id", "*")
+    of_pages = identify_languages(page_evidence(read_table(spark, data_dir, "pages")), model)
+    return of_docs.drop("key").unionByName(
+        of_pages.withColumnRenamed("key", "page_id"), allowMissingColumns=True
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's identifiers: counts and a digest of the undisguised ones, and all spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.selectExpr("*", "filter(spans, s -> NOT s.disguised) AS plain").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(plain, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('plain')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        "bigint(size(spans) - size(plain)) AS n_disguised",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, _training_labels(spark, data_dir))
+    return _predictions(score_toxicity(docs, model), TOXICITY_CUT)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a trigram model of six sevenths of the corpus."""
     return score_texts(read_table(spark, data_dir, "documents"), trains=~in_fold(7, 2))
@@ -30,3 +126,46 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("doc_key")
+
+
+DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS t
+    FROM documents
+), words AS (
+    SELECT doc_id, regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS w FROM lowered
+), placed AS (
+    SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM words
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM placed
+    QUALIFY place <= greatest(n - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+), shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY 1, 2
+), links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared.n >= 75 * (x.n + y.n - shared.n)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, b FROM reached JOIN links ON other = a
+), grouped AS (
+    SELECT doc_id, min(other) AS component_id FROM reached GROUP BY 1
+)
+SELECT doc_id, n AS n_shingles, component_id, doc_id = component_id AS kept,
+       count(*) OVER (PARTITION BY component_id) AS group_size
+FROM grouped JOIN sizes USING (doc_id)
+"""
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~in_fold(5, 0))
+
+
+def _predictions(scores: DataFrame, cut: float) -> DataFrame:
+    predicted = (F.col("score") >= cut).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(5, 0).alias("held_out"), "score", predicted)
