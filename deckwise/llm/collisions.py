@@ -14,16 +14,21 @@ Both return *tiles*: bounded sets of rows ``(tile, node, component, partners)``
 of their pairs once, so that one task can confirm them.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwise.llm.arrays import from_lists, offsets_of, owners_of, to_lists
-from deckwise.llm.frames import key_lookup, map_groups, store
+from deckwise.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_lists
+from deckwise.llm.frames import key_lookup, store
 from deckwise.llm.minhash import coordinate_of
+from deckwise.scale.skew import task_count
 
 TILE_NODES = 256
+
+_PAIRS_AT_ONCE = 4096
 _TILE = "tile long, node long, component long, partners array<long>"
 
 
@@ -99,33 +104,65 @@ def open_matches(contenders: DataFrame, threshold: int, tile_nodes: int = TILE_N
         .withColumn("tile", F.expr("xxhash64(entry, least(block, other), greatest(block, other))"))
         .select("tile", "entry", "block", "other", "node", "component", "entries")
     )
-    return map_groups(tiles, ["tile"], lambda tile: _merge_tile(tile, threshold), _TILE)
+    in_order = tiles.repartition(task_count(tiles.sparkSession), "tile").sortWithinPartitions(
+        "tile", "block", "component"
+    )
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _whole_tiles(batches):
+            yield from _merge_tiles(some, threshold).to_batches()
+
+    return in_order.mapInArrow(merge, _TILE)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Recut sorted batches between tiles. Most tiles have a few rows, so many are merged at once."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*unfinished, batch])
+        tiles = rows["tile"].to_numpy()
+        cut = np.searchsorted(tiles, tiles[-1])
+        unfinished = rows.slice(cut).to_batches()
+        if cut:
+            yield rows.slice(0, cut)
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def _run_ends(*keys: np.ndarray) -> np.ndarray:
+    """For each row, where the run of rows with the same keys ends."""
+    last = np.append(np.any([key[1:] != key[:-1] for key in keys], axis=0), True)
+    ends = np.flatnonzero(last) + 1
+    return np.repeat(ends, np.diff(ends, prepend=0))
 
 
-def _merge_tile(tile: pa.Table, threshold: int) -> pa.Table:
-    """Count collisions between two blocks of a list. A pair belongs to the first list it shares."""
-    nodes, components, block, other = (
-        tile[name].to_numpy() for name in ("node", "component", "block", "other")
+def _merge_tiles(postings: pa.Table, threshold: int) -> pa.Table:
+    """Count collisions between the blocks of each tile. A pair belongs to the first list it shares."""
+    tile, entry, block, other, node, component = (
+        column.to_numpy() for column in postings.drop_columns("entries").columns
     )
-    entries, offsets = from_lists(tile["entries"])
-    coordinates = coordinate_of(entries)
-    signatures = np.zeros((len(nodes), coordinates.max() + 1), np.int64)
-    signatures[owners_of(offsets), coordinates] = entries
-    this_list = np.flatnonzero(entries == tile["entry"][0].as_py())
-
-    def collisions(rows: np.ndarray, part: slice) -> np.ndarray:
-        return (signatures[rows[:, None], coordinates[part]] == entries[part]).sum(axis=1)
-
-    partners = [np.zeros(0, np.int64)] * len(nodes)
-    for row in np.flatnonzero(block <= other):
-        facing = (block == other[row]) & ((block > block[row]) | (nodes > nodes[row]))
-        rows = np.flatnonzero(facing & (components != components[row]))
-        rows = rows[collisions(rows, slice(offsets[row], this_list[row])) == 0]
-        partners[row] = rows[collisions(rows, slice(this_list[row], offsets[row + 1])) >= threshold]
-
-    matched, counts = np.concatenate(partners), np.array([len(rows) for rows in partners])
-    involved = counts > 0
-    involved[matched] = True
-    listed = to_lists(nodes[matched], offsets_of(counts))
-    pairs = tile.select(["tile", "node", "component"]).append_column("partners", listed)
-    return pairs.filter(involved)
+    entries, offsets = from_lists(postings["entries"])
+    owners, coordinates = owners_of(offsets), coordinate_of(entries)
+    signature = np.zeros((len(node), coordinates.max() + 1), np.int64)
+    signature[owners, coordinates] = entries
+    rarer = np.zeros(signature.shape, bool)
+    this_list = np.flatnonzero(entries == entry[owners])
+    rarer[owners, coordinates] = np.arange(len(entries)) < this_list[owners]
+
+    # A posting faces the rest of its tile, after skipping its own component or its own block.
+    first = np.where(block == other, _run_ends(tile, component), _run_ends(tile, block))
+    facing = _run_ends(tile) - first
+    cuts = np.flatnonzero(np.diff(np.cumsum(facing) // _PAIRS_AT_ONCE)) + 1
+    matches = []
+    for rows in np.split(np.arange(len(node)), cuts):
+        a, b = np.repeat(rows, facing[rows]), ranges(first[rows], facing[rows])
+        own = signature[a]
+        collides = (own == signature[b]) & (own != 0)
+        enough = np.count_nonzero(collides, axis=1) >= threshold
+        keep = enough & ~(collides & rarer[a]).any(axis=1) & (component[a] != component[b])
+        matches.append((a[keep], b[keep]))
+
+    a, b = map(np.concatenate, zip(*matches, strict=True))
+    partners = to_lists(node[b], offsets_of(np.bincount(a, minlength=len(node))))
+    listed = postings.select(["tile", "node", "component"]).append_column("partners", partners)
+    return listed.take(np.union1d(a, b))
