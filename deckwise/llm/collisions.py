@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_lists
-from deckwise.llm.frames import key_lookup, store
+from deckwise.llm.frames import store
 from deckwise.llm.minhash import coordinate_of
-from deckwise.scale.skew import task_count
+from deckwise.scale.skew import as_lookup, task_count
 
 TILE_NODES = 256
 
@@ -41,7 +41,7 @@ def find_contenders(signed: DataFrame, threshold: int) -> DataFrame:
     postings = signed.select("node", F.explode("signature").alias("entry"))
     lists = store(postings.groupBy("entry").agg(F.count("*").alias("length")).where("length > 1"))
     return (
-        postings.join(key_lookup(lists), "entry")
+        postings.join(as_lookup(lists), "entry")
         .groupBy("node")
         .agg(
             F.expr("sort_array(collect_list(struct(length, entry))).entry AS entries"),
@@ -53,7 +53,7 @@ def find_contenders(signed: DataFrame, threshold: int) -> DataFrame:
 
 def _prefix_postings(contenders: DataFrame, threshold: int) -> DataFrame:
     prefix = F.slice("entries", 1, F.size("entries") - (threshold - 1))
-    return contenders.withColumn("entry", F.explode(prefix))
+    return contenders.withColumn("entry", F.explode(prefix)).drop("entries")
 
 
 def head_matches(contenders: DataFrame, threshold: int, tile_nodes: int = TILE_NODES) -> DataFrame:
@@ -61,7 +61,7 @@ def head_matches(contenders: DataFrame, threshold: int, tile_nodes: int = TILE_N
     postings = _prefix_postings(contenders, threshold)
     heads = store(postings.groupBy("entry").agg(F.expr("max(struct(weight, node)).node AS head")))
     pairs = store(
-        postings.join(key_lookup(heads), "entry")
+        postings.join(as_lookup(heads), "entry")
         .where("node <> head")
         .select("node", "head")
         .distinct()
@@ -99,7 +99,8 @@ def open_matches(contenders: DataFrame, threshold: int, tile_nodes: int = TILE_N
                   pmod(xxhash64(node), stray_blocks))"""
     met_blocks = "sequence(0, stray_blocks + IF(component = main, 0, main_blocks) - 1)"
     tiles = (
-        postings.join(key_lookup(open_lists), "entry")
+        postings.join(as_lookup(open_lists), "entry")
+        .join(contenders.select("node", "entries").hint("merge"), "node")
         .selectExpr("*", f"{block} AS block", f"explode({met_blocks}) AS other")
         .withColumn("tile", F.expr("xxhash64(entry, least(block, other), greatest(block, other))"))
         .select("tile", "entry", "block", "other", "node", "component", "entries")
