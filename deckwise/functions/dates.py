@@ -1,6 +1,7 @@
 """Match dates and calendar periods. Everything is UTC, whatever the session's time zone."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,16 @@ READABLE_DATE = (
 
 def instant(date: str) -> Column:
     """The instant that a date string names, or null if it is not a readable date."""
-    return F.expr(rf"IF({date} RLIKE r'\A{READABLE_DATE}\z', try_cast({date} AS TIMESTAMP), NULL)")
+    named = f"coalesce(try_cast({date} AS TIMESTAMP), {_far_instant(date)})"
+    return F.expr(rf"IF({date} RLIKE r'\A{READABLE_DATE}\z', {named}, NULL)")
+
+
+def _far_instant(date: str) -> str:
+    """Read a date whose offset is beyond the 18 hours that Spark's own cast takes."""
+    as_if_utc = f"unix_micros(try_cast(left({date}, length({date}) - 6) || 'Z' AS TIMESTAMP))"
+    minutes = f"CAST(try_cast(right({date}, 6) AS INTERVAL HOUR TO MINUTE) AS BIGINT)"
+    is_far = f"substr({date}, -5, 2) BETWEEN '18' AND '23'"
+    return f"IF({is_far}, timestamp_micros({as_if_utc} - 60000000 * {minutes}), NULL)"
 
 
 def utc_instant(wall_clock: str) -> Column:
@@ -66,3 +76,12 @@ def is_among(day: str, days: Collection[str | None]) -> Column:
     if None in days:
         tests.append(f"{day} IS NULL")
     return F.expr(" OR ".join(tests))
+
+
+def split_at_widest_gaps(days: Iterable[int], most: int) -> list[tuple[int, int]]:
+    """The first and last of each of at most ``most`` ranges that cover some distinct numbers."""
+    days = sorted(days)
+    gaps = [at for at in range(1, len(days)) if days[at] - days[at - 1] > 1]
+    widest = sorted(gaps, key=lambda at: days[at - 1] - days[at])[: most - 1]
+    cuts = sorted({0, *widest, len(days)})
+    return [(days[start], days[end - 1]) for start, end in pairwise(cuts)]

@@ -20,7 +20,7 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _ANY_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
 _INTEGER = "-?(?:0|[1-9][0-9]{0,17}+)"
-_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?+"
+_NUMBER = rf"{_INTEGER}(?:\.[0-9]{{1,99}}+)?+"
 _PLAIN_TOKENS = {
     "string": f'("{_PLAIN_TEXT})"',
     "integer": f"({_INTEGER})",
@@ -38,7 +38,8 @@ def with_json_tokens(frame: DataFrame, line: str, expected: Mapping[str, str]) -
     groups = "\n".join(f"${number}" for number in range(1, len(expected) + 2))
     captured = F.split(F.regexp_replace(line, _plain_object(expected), groups), "\n")
     fields = ", ".join(f"s{key} STRING" for key in expected)
-    items = F.expr(f"IF(as_expected, NULL, {_parse_items(line, f'STRUCT<{fields}, end STRING>')})")
+    objects = _parse_items(line, f"STRUCT<{fields}, end STRING>", _without_long_keys(line))
+    items = F.expr(f"IF(as_expected, NULL, {objects})")
     parsed = ", ".join(f"get(_items, 0).s{key}" for key in expected)
     matched = with_computed(frame, "_captured", captured).withColumn(
         "as_expected", F.expr("NOT array_contains(_captured, '')")
@@ -105,8 +106,18 @@ def _end_item(line: str) -> str:
     return f"""concat('{{"end":', xxhash64({line}), '}}')"""
 
 
-def _parse_items(line: str, item_type: str) -> str:
-    marked = f"""regexp_replace({line}, r'{_ANY_STRING}', '"s$1')"""
+def _without_long_keys(line: str) -> str:
+    """The parser refuses keys of over 50,000 characters. No such key is wanted, so each becomes the
+    value of an empty key, where it is still checked."""
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    long_key = rf'(?={string}\s*+:)"(?:[^"\\]|\\.){{200}}'
+    up_to_long_key = rf'\G((?:[^"]++|(?!{long_key}){string})*+)({string})'
+    moved = f"""regexp_replace({line}, r'{up_to_long_key}', '$1"":$2,""')"""
+    return f"IF(octet_length({line}) > 40000, {moved}, {line})"
+
+
+def _parse_items(line: str, item_type: str, rewritten: str | None = None) -> str:
+    marked = f"""regexp_replace({rewritten or line}, r'{_ANY_STRING}', '"s$1')"""
     items = f"concat('[', {marked}, ',', {_end_item(line)}, ']')"
     return f"from_json({items}, 'ARRAY<{item_type}>', {_STRICT})"
 

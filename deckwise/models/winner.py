@@ -45,19 +45,25 @@ def card_effects(games: DataFrame, penalty: float = PENALTY) -> DataFrame:
 
 
 def predict_winners(
-    games: DataFrame, cut: datetime.datetime, penalty: float = PENALTY
+    games: DataFrame,
+    cut: datetime.datetime,
+    penalty: float = PENALTY,
+    max_strength_gap: float = 8,
+    max_clan_gap: float = 5000,
+    max_log_odds: float = 20,
 ) -> DataFrame:
     """Learn from the games before ``cut``; give each later one the chance that side 1 wins.
 
-    The model sees cards, strengths and clan trophies. The gaps in the last two are clipped, so that
-    a corrupt value can't dominate the fit or force a certain prediction.
+    The model sees cards, strengths and clan trophies. The gaps in the last two and the log-odds are
+    clipped, so that a corrupt value can't dominate the fit or force a certain prediction.
     """
-    measures = [_clipped(_STRENGTH_GAP, 8), _clipped(_CLAN_GAP, 5), _FIRST_SIDE_ADVANTAGE]
+    gaps = [_clipped(_STRENGTH_GAP, max_strength_gap), _clipped(_CLAN_GAP, max_clan_gap / 1000)]
+    measures = [*gaps, _FIRST_SIDE_ADVANTAGE]
     dated, earlier = dated_games(games), F.col("instant") < cut
     training = _with_features(materialize(_decided_games(dated.where(earlier), measures)))
     weights = fit_logistic(training, POSSIBLE_CARDS + len(measures), penalty)
     terms = f"zip_with(indices, values, (index, value) -> {_array(weights)}[index] * value)"
-    log_odds = _clipped(f"aggregate({terms}, 0D, (total, term) -> total + term)", 20)
+    log_odds = _clipped(f"aggregate({terms}, 0D, (total, term) -> total + term)", max_log_odds)
     return _with_features(_decided_games(dated.where(~earlier), measures)).selectExpr(
         "seq", "label AS side1_won", f"1 / (1 + exp(-{log_odds})) AS probability"
     )

@@ -4,11 +4,12 @@ Times are microseconds since 1970, which Parquet can skip row groups by.
 """
 
 import datetime
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deckwise.functions.dates import split_at_widest_gaps
+
 _DAY = 86_400_000_000
 _MAX_SPANS = 8
 
@@ -30,10 +31,9 @@ def busy_spans(rows: DataFrame, first: str, last: str, margin: int) -> list[tupl
     from years ago adds a day to what is read, and not all the years in between.
     """
     touched = f"explode(sequence({round_down(first, _DAY)}, {last}, {_DAY}))"
-    days = sorted(day for (day,) in rows.selectExpr(touched).distinct().collect())
-    widest_first = sorted(range(1, len(days)), key=lambda at: days[at - 1] - days[at])
-    cuts = sorted({0, *widest_first[: _MAX_SPANS - 1], len(days)})
-    return [(days[start] - margin, days[end - 1] + _DAY + margin) for start, end in pairwise(cuts)]
+    days = [day for (day,) in rows.selectExpr(touched).distinct().collect()]
+    spans = split_at_widest_gaps(days, _MAX_SPANS)
+    return [(start - margin, end + _DAY + margin) for start, end in spans]
 
 
 def overlaps(first: str, last: str, spans: list[tuple[int, int]]) -> Column:

@@ -59,13 +59,15 @@ def test_only_exact_instants_are_readable(spark):
         "1969-12-31T23:59:59.5Z": date(1969, 12, 31),
         "1500-03-01T00:00:00Z": date(1500, 3, 1),
         "2024-02-29T00:00:00Z": date(2024, 2, 29),
+        "2025-01-01T18:00:59.9+18:01": date(2024, 12, 31),
+        "2025-01-01T00:01:00-23:59": date(2025, 1, 2),
     }
     unreadable = [
         *("", "2025-01-01", "2025-01-01T10:00:00", "2025-01-01 10:00:00Z", "2025-01-01t10:00:00z"),
         *("2025-02-29T10:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01T10:00:60Z"),
         *("2025-13-01T10:00:00Z", "2025-01-00T10:00:00Z", "2025-01-01T10:00:00+01:60"),
         *(" 2025-01-01T10:00:00Z", "2025-01-01T10:00:00Z\n", "2025-01-01T10:00:00.1234567Z"),
-        *("2025-01-01T10:00:00+0100", "２025-01-01T10:00:00Z"),
+        *("2025-01-01T10:00:00+0100", "2025-01-01T10:00:00+24:00", "２025-01-01T10:00:00Z"),
     ]
     days |= dict.fromkeys(unreadable)
     assert_rows(with_period(frame(spark, zip(days), "date STRING"), "day"), days.items())

@@ -118,6 +118,14 @@ def test_a_default_clan_fills_in_only_missing_trophies(spark):
     )
 
 
+def test_a_very_long_key_is_ignored_with_and_without_the_full_parser(spark):
+    key = "k" * 60_000
+    valid = [f'"{key}": 1', f'"{key}" : [1], "x": {{"\\"{key}": "{key}"}}']
+    invalid = [f'"{key}\\q": 1', f'"x": ["{key}": 1]']
+    statuses = classify(log_frame(spark, map(with_text, valid + invalid))).select("seq", "status")
+    assert rows(statuses) == list(enumerate(["ok", "ok", "date-error", "date-error"]))
+
+
 def test_rejected_lines_are_unchanged(spark):
     classified = classify(log_frame(spark, ["", LINE, " [1] "]))
     assert_rows(rejected_lines(classified), [(0, "date-error", ""), (2, "non-object", " [1] ")])
