@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckwise.sources.filesystem import resolve
+from deckwise.sources.filesystem import read_parquet, resolve
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -67,4 +67,4 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return read_parquet(spark, frame.schema, path)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckwise import schemas
 from deckwise.scale.skew import spread_scan
 from deckwise.sources.deck_records import read_deck_records, read_deck_stats
+from deckwise.sources.filesystem import read_parquet
 from deckwise.sources.games import read_games
 
 
@@ -15,7 +16,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def match_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw report lines with their position, file and time of arrival, spread out for parsing."""
-    log = spark.read.schema(schemas.MATCH_LOG).parquet(table_path(data_dir, "match_log"))
+    log = read_parquet(spark, schemas.MATCH_LOG, table_path(data_dir, "match_log"))
     return spread_scan(log)
 
 
@@ -24,9 +25,14 @@ def stored_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_games(spark, table_path(data_dir, "stored_games"))
 
 
+def league_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, nested games of the mode in which cards have roles."""
+    return read_games(spark, table_path(data_dir, "league_games"))
+
+
 def game_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of earlier text exports, with the name of their file."""
-    return spark.read.schema(schemas.GAME_TEXT).parquet(table_path(data_dir, "game_text"))
+    return read_parquet(spark, schemas.GAME_TEXT, table_path(data_dir, "game_text"))
 
 
 def past_decks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +47,4 @@ def past_deck_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, kind, rarity and cost of each card."""
-    return spark.read.schema(schemas.CARD_CATALOG).parquet(table_path(data_dir, "card_catalog"))
+    return read_parquet(spark, schemas.CARD_CATALOG, table_path(data_dir, "card_catalog"))

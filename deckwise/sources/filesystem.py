@@ -1,11 +1,19 @@
 """Questions about paths, put to whichever Hadoop file system holds them."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def hadoop_class(spark: SparkSession, name: str):
+    """A class of the Hadoop client, such as ``fs.Path``."""
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
 
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = hadoop_class(spark, "fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -15,6 +23,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def literal(path: str) -> str:
+    """The pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def read_parquet(
+    spark: SparkSession, schema: StructType | str, *paths: str, **options: str
+) -> DataFrame:
+    """Read exactly the given files or folders, with a declared schema."""
+    return spark.read.schema(schema).options(**options).parquet(*map(literal, paths))
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Refuse output paths that exist, before any work is spent on them."""
     for path in paths:
@@ -25,6 +45,6 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, sorted."""
-    file_system, hadoop_path = resolve(spark, f"{folder}/{pattern}")
+    file_system, hadoop_path = resolve(spark, f"{literal(folder)}/{pattern}")
     matches = file_system.globStatus(hadoop_path) or []
     return sorted(status.getPath().toString() for status in matches)

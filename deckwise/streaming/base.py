@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deckwise import schemas
 from deckwise.scale.scratch import scratch_path, scratch_scope
 from deckwise.sources.commits import KeyedTable
+from deckwise.sources.filesystem import read_parquet
 
 
 def arriving_reports(
@@ -87,7 +88,7 @@ class StreamJob(ABC):
             path = scratch_path(self.spark, "batch")
             batch = self.condense(batch)
             batch.write.parquet(path)
-            self.apply(self.spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
+            self.apply(read_parquet(self.spark, batch.schema, path), f"batch-{batch_id}")
 
 
 class RunningTotals(StreamJob):
