@@ -28,6 +28,8 @@ def split_hot_keys(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     Keys are counted by their hash. A collision only sends a small group along with the hot ones.
     """
     limit = max_group_rows(frame.sparkSession)
+    if frame.select().limit(limit + 1).count() <= limit:
+        return frame, None
     hashed = frame.withColumn("_key_hash", F.xxhash64(*keys))
     hot = materialize(hashed.groupBy("_key_hash").count().where(f"count > {limit}"))
     if hot.isEmpty():
