@@ -84,17 +84,31 @@ def with_each_card(frame: DataFrame, code: str = "card_set") -> DataFrame:
 def with_combinations(frame: DataFrame, sizes: range, code: str = "card_set") -> DataFrame:
     """One row per subset of a full card set with a size in the given range, as ``combination``.
 
-    Subsets grow by two cards at a time, taking neither, either or both.
+    The 16 subsets of each half of the set are worked out once, and only those two are joined that
+    make a wanted size.
     """
-    grown = frame.selectExpr("*", "1L AS combination")
-    for place in _PLACES[1::2]:
-        two = f"{code} div {place} % 10000"
-        grown = grown.selectExpr(
-            "* EXCEPT (combination)",
-            f"""explode(array(combination,
-                              combination * 100 + {two} div 100,
-                              combination * 100 + {two} % 100,
-                              combination * 10000 + {two})) AS combination""",
+
+    def subsets_of(places: list[int]) -> str:
+        subsets = ["0L"]
+        for place in places:
+            subsets += [f"({subset} * 100 + {code} div {place} % 100)" for subset in subsets]
+        return f"array({', '.join(subsets)})"
+
+    # Subset number n of a half has as many cards as n has bits.
+    choices = [
+        16 * low + high
+        for low in range(16)
+        for high in range(16)
+        if low.bit_count() + high.bit_count() in sizes
+    ]
+    scales = f"array({', '.join(f'{POSSIBLE_CARDS**size}L' for size in range(DECK_SIZE + 1))})"
+    return (
+        frame.selectExpr("*", f"{subsets_of(_PLACES[:4])} _low", f"{subsets_of(_PLACES[4:])} _high")
+        .selectExpr("*", f"explode(array({', '.join(map(str, choices))})) AS _choice")
+        .selectExpr(
+            "* EXCEPT (_low, _high, _choice)",
+            f"""{scales}[bit_count(_choice)] + _high[_choice % 16]
+                + {scales}[bit_count(_choice % 16)] * _low[shiftright(_choice, 4)]
+                AS combination""",
         )
-    lowest, too_high = POSSIBLE_CARDS**sizes.start, POSSIBLE_CARDS**sizes.stop
-    return grown.where(f"combination >= {lowest} AND combination < {too_high}")
+    )

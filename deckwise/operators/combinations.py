@@ -35,20 +35,21 @@ def combination_leaderboards(
     """The ``k`` combinations of each size with the best win ratio, with their five statistics.
 
     Ranking needs only two sums per card set. Distinct players, the costly statistic, are counted
-    afterwards and only for the at most ``8 * k`` combinations that made a board.
+    afterwards, and only over the card sets that hold one of the at most ``8 * k`` winners.
     """
     tallies = materialize(card_set_tallies(games))
-    card_sets = spread_by(merge_win_counts(tallies, ["card_set"]), "card_set")
-    counts = merge_win_counts(with_combinations(card_sets, ALL_SIZES), ["combination"])
+    card_sets = spread_by(materialize(merge_win_counts(tallies, ["card_set"])), "card_set")
+    counts = _played_at_least(card_sets, min_games, small_size=4)
     boards = top_rows(
-        eligible(counts, min_games).withColumn("size", code_size("combination")),
+        counts.withColumn("size", code_size("combination")),
         best_first(CRITERIA["ratio"], "combination"),
         k,
         per=["size"],
     )
     keys = ["size", "rank", "combination"]
-    held = with_combinations(spread_by(tallies, "card_set", "player"), ALL_SIZES)
-    ranked = join_skewed(held, boards.select(*keys), "combination")
+    held = with_combinations(card_sets.select("card_set"), ALL_SIZES)
+    holding_winners = join_skewed(held, boards.select(*keys), "combination")
+    ranked = join_skewed(tallies, holding_winners, "card_set")
     return sum_up(merge_tallies(ranked, [*keys, "player"]), keys).select(
         "size", "rank", code_text("combination").alias("combination"), *STATISTICS
     )
@@ -97,26 +98,30 @@ def completion_rules(
 
 
 def _frequent(games: DataFrame, min_support: float) -> DataFrame:
-    """``games`` and ``support`` of the frequent combinations: at most 255 / ``min_support`` rows.
-
-    Up to three cards there are few enough combinations to count all of them within each task. A
-    larger one is counted only if its first three and its last three cards are frequent, which
-    keeps the long tail of rare combinations out of the shuffle.
-    """
+    """``games`` and ``support`` of the frequent combinations: at most 255 / ``min_support``."""
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
     stored = materialize(card_set_counts(games))
     sides = stored.agg(F.sum("games")).first()[0] or 1
     min_games = ceil(Fraction(str(min_support)) * sides)
-    card_sets = spread_by(stored, "card_set")
+    frequent = _played_at_least(spread_by(stored, "card_set"), min_games, small_size=3)
+    return frequent.selectExpr("combination", "games", f"games / {sides} AS support")
+
+
+def _played_at_least(card_sets: DataFrame, min_games: int, small_size: int) -> DataFrame:
+    """``victories`` and ``games`` of every combination with at least ``min_games``.
+
+    The 100 cards bound the number of small combinations, so all of those are counted. A larger one
+    is counted only if its first and its last cards have enough games, which keeps the long tail of
+    rare combinations out of the shuffle.
+    """
 
     def count(candidates: DataFrame) -> DataFrame:
-        counts = candidates.groupBy("combination").agg(F.expr("sum(games) AS games"))
-        return materialize(eligible(counts, min_games))
-
-    small = count(with_combinations(card_sets, ALL_SIZES[:3]))
-    candidates = with_combinations(card_sets, ALL_SIZES[3:])
-    triples = as_lookup(small.selectExpr("combination AS triple"))
-    for triple in (last_cards("combination", 3), first_cards("combination", 3)):
-        candidates = candidates.join(triples, triple == F.col("triple"), "semi")
-    return small.union(count(candidates)).selectExpr("*", f"games / {sides} AS support")
+        return materialize(eligible(merge_win_counts(candidates, ["combination"]), min_games))
+
+    small = count(with_combinations(card_sets, ALL_SIZES[:small_size]))
+    candidates = with_combinations(card_sets, ALL_SIZES[small_size:])
+    parts = as_lookup(small.selectExpr("combination AS part"))
+    for cut in (last_cards, first_cards):
+        candidates = candidates.join(parts, cut("combination", small_size) == F.col("part"), "semi")
+    return small.union(count(candidates))

@@ -22,6 +22,7 @@ _MERGE_SKETCHES = (
     "sum(games) AS games",
     "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_players",
 )
+_MERGE_LANES = 1024
 
 
 def daily_player_sketches(games: DataFrame) -> DataFrame:
@@ -41,9 +42,9 @@ def estimate_deck_players(daily_sketches: DataFrame) -> DataFrame:
 
 def estimate_combination_players(games: DataFrame, sizes: range = range(2, 5)) -> DataFrame:
     """Games and estimated players of every card combination of the given sizes."""
-    decks = with_card_set(sides(games).groupBy("deck").agg(*exprs(*_SKETCH_PLAYERS)))
+    card_sets = with_card_set(sides(games)).groupBy("card_set").agg(*exprs(*_SKETCH_PLAYERS))
     return (
-        with_combinations(spread_by(decks, "deck"), sizes)
+        with_combinations(spread_by(card_sets, "card_set"), sizes)
         .groupBy("combination")
         .agg(*exprs(*_MERGE_SKETCHES))
         .select(
@@ -75,7 +76,8 @@ def popular_decks(games: DataFrame, share: float = 0.005, tolerance: float = 0.0
     """Each month's decks on at least ``share`` of the sides, from one small summary per task.
 
     Counts are off by at most ``tolerance`` of the month's sides. No deck that reaches the share is
-    missed, and none that is more than the tolerance short of it is reported.
+    missed, and none that is more than the tolerance short of it is reported. The summaries are
+    merged in two levels, so that no task receives one from every other.
     """
     if not 0 < tolerance < share:
         raise ValueError("the tolerance must be above 0 and below the share")
@@ -83,8 +85,12 @@ def popular_decks(games: DataFrame, share: float = 0.005, tolerance: float = 0.0
     counters, most = math.ceil(7 / tolerance), math.ceil(1 / (share - tolerance))
     return (
         sides_by_period(games, "month")
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("month", "lane")
+        .agg(*exprs("count(*) AS sides", f"approx_top_k_accumulate(deck, {counters}) AS top"))
         .groupBy("month")
-        .agg(*exprs("count(*) AS month_sides", f"approx_top_k(deck, {most}, {counters}) AS top"))
+        .agg(*exprs("sum(sides) AS month_sides", f"approx_top_k_combine(top, {counters}) AS top"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(top, {most})"))
         .selectExpr("month", "month_sides", "inline(top) AS (deck, approx_games)")
         .where(F.col("approx_games") >= F.col("month_sides") * (share - tolerance / 2))
         .select("month", "deck", "month_sides", "approx_games")
