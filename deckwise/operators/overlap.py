@@ -1,42 +1,69 @@
 """The decks whose players overlap most, exactly, without pairing all decks of a busy player.
 
-A player with few decks pairs them directly. For busy players, such as bots, one observation keeps
-the work linear: of the decks that share the very same players with a given deck, the one with the
-fewest players is the most similar, so only the K smallest can reach its top K. It is used twice.
-
-A deck's *crew* is its set of busy players. Decks with the same crew are handled once, and only the
-smallest of them are offered to others. A crew's *hubs* are its few busiest players. Crews are never
-paired through a hub of both; each subset of hubs just offers the smallest decks that contain it.
+A player with few decks pairs them directly. Through busy players, such as bots, each deck is only
+*offered* the K decks that they alone make most similar to it; no other can reach its top K that
+way.
+
+A deck's *crew* is its set of busy players. Of the decks that share the very same players with a
+given deck, the smallest is the most similar, so only the K smallest decks of a crew are ever
+offered. The same holds for each subset of a crew's *hubs*, its few busiest players, which makes
+the work linear for crews that consist of hubs. Larger crews are compared block by block as matrix
+products, and every task keeps only the best K of its block.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckwise.functions.expressions import exprs
 from deckwise.operators.ranking import best_first
 from deckwise.scale.scratch import materialize
-from deckwise.scale.skew import as_lookup, join_skewed
+from deckwise.scale.skew import as_lookup, join_skewed, task_count
 from deckwise.scale.top import top_rows
 
-_CREW_FINGERPRINT = "struct(bit_xor(xxhash64(1, player)), bit_xor(xxhash64(2, player)), count(*))"
+# Decks that agree in these get the same offers.
+_ASKER = ["crew", "players"]
+_OFFER = "crew array<long>, players long, other_deck string, similarity double"
 
 
 def player_overlap(
-    deck_players: DataFrame, k: int = 5, busy_above: int = 32, hubs_per_crew: int = 8
+    deck_players: DataFrame,
+    k: int = 5,
+    busy_above: int = 32,
+    hubs_per_crew: int = 6,
+    max_crew: int = 512,
+    block_decks: int = 1024,
 ) -> DataFrame:
     """For each deck, the ``k`` other decks with the highest Jaccard ``similarity`` of players.
 
     Takes distinct ``(deck, player)`` rows. A player with more than ``busy_above`` decks is busy.
-    That limit and ``hubs_per_crew`` only divide the work; the result doesn't depend on them.
+    The few decks with more than ``max_crew`` busy players are paired directly too. These limits,
+    ``hubs_per_crew`` and ``block_decks`` only divide the work; the result doesn't depend on them.
     """
     sizes = materialize(deck_players.groupBy("deck").agg(F.expr("count(*) AS players")))
     reach = deck_players.groupBy("player").agg(F.expr("count(*) AS decks"))
-    busy = materialize(reach.where(F.col("decks") > busy_above))
+    numbered = reach.withColumn("number", F.monotonically_increasing_id())
+    busy = materialize(numbered.where(F.col("decks") > busy_above))
     casual = deck_players.join(as_lookup(busy), "player", "anti")
-    pairs = _count_common(casual, casual, "deck")
+    pairs = _count_common(casual, casual)
     if not busy.isEmpty():
-        busy_players = deck_players.join(as_lookup(busy), "player")
-        decks, links = _form_crews(busy_players, sizes, hubs_per_crew)
-        pairs = _add_busy_players(pairs.unionByName(_offers(decks, links, k)), decks, links)
+        members = deck_players.join(as_lookup(busy), "player")
+        decks, direct = _form_crews(members, sizes, max_crew)
+        # One more than k, because a deck is offered to itself as well.
+        leaders = materialize(top_rows(decks, best_first("-players"), k + 1, ["crew"]))
+        askers = decks.select(_ASKER).distinct()
+        offers = _through_hubs(askers, leaders, k + 1, hubs_per_crew).union(
+            _through_blocks(askers, leaders, k + 1, hubs_per_crew, block_decks)
+        )
+        best = (
+            top_rows(offers.distinct(), best_first("similarity", "other_deck"), k + 1, _ASKER)
+            .groupBy(_ASKER)
+            .agg(F.expr("collect_list(other_deck) AS offers"))
+        )
+        offered = join_skewed(decks, best, _ASKER).selectExpr("deck", "explode(offers)", "0L")
+        pairs = _add_crews(pairs.union(direct).union(offered), decks)
 
     similar = (
         pairs.where("deck <> other_deck")
@@ -48,64 +75,114 @@ def player_overlap(
     return ranked.select("deck", "rank", "other_deck", "shared", "similarity")
 
 
-def _count_common(members: DataFrame, others: DataFrame, key: str) -> DataFrame:
+def _count_common(members: DataFrame, others: DataFrame) -> DataFrame:
     return (
-        members.join(others.selectExpr("player", f"{key} AS other_{key}"), "player")
-        .groupBy(key, f"other_{key}")
+        members.join(others.selectExpr("player", "deck AS other_deck"), "player")
+        .groupBy("deck", "other_deck")
         .agg(F.expr("count(*) AS shared"))
     )
 
 
-def _form_crews(
-    busy_players: DataFrame, sizes: DataFrame, hubs_per_crew: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each deck's crew, hubs and size; and how many players two crews share besides joint hubs."""
-    crews = materialize(busy_players.groupBy("deck").agg(F.expr(f"{_CREW_FINGERPRINT} AS crew")))
-    members = materialize(busy_players.join(as_lookup(crews), "deck").drop("deck").distinct())
-    hubs = materialize(top_rows(members, best_first("decks", "player"), hubs_per_crew, ["crew"]))
-    others = members.join(hubs, ["crew", "player"], "anti")
-    links = (
-        _count_common(others, members, "crew")
-        .union(_count_common(hubs, others, "crew"))
-        .groupBy("crew", "other_crew")
-        .agg(F.expr("sum(shared) AS linked"))
+def _form_crews(members: DataFrame, sizes: DataFrame, max_crew: int) -> tuple[DataFrame, DataFrame]:
+    """Each deck's size and crew, busiest first; and the pairs of decks whose crew is too large."""
+    oversized = as_lookup(materialize(members.groupBy("deck").count().where(f"count > {max_crew}")))
+    usual, others = (members.join(oversized, "deck", how) for how in ("anti", "semi"))
+    crews = usual.groupBy("deck").agg(
+        F.expr("sort_array(collect_list(struct(decks, number)), false).number AS crew")
     )
-    hub_lists = hubs.groupBy("crew").agg(F.expr("sort_array(collect_list(player)) AS hubs"))
-    decks = join_skewed(crews.join(sizes, "deck"), hub_lists, "crew")
-    return materialize(decks), materialize(links)
+    direct = _count_common(others, members).union(_count_common(usual, others))
+    return materialize(crews.join(sizes, "deck")), direct
+
 
+def _through_hubs(askers: DataFrame, leaders: DataFrame, k: int, hubs: int) -> DataFrame:
+    """Offer the smallest decks that hold each subset of an asker's hubs."""
 
-def _offers(decks: DataFrame, links: DataFrame, k: int) -> DataFrame:
-    """The pairs that can reach a top ``k`` through busy players alone."""
+    def by_subset(decks: DataFrame) -> DataFrame:
+        choices = f"explode(sequence(1, shiftleft(1, least(size(crew), {hubs})) - 1)) AS choice"
+        chosen = f"filter(slice(crew, 1, {hubs}), (hub, at) -> bit_get(choice, at) = 1) AS hubs"
+        return decks.selectExpr("*", choices).selectExpr("*", chosen)
+
+    smallest = (
+        top_rows(by_subset(leaders), best_first("-players"), k, ["hubs"])
+        .groupBy("hubs")
+        .agg(F.expr("collect_list(struct(deck, crew, players)) AS holders"))
+    )
+    return (
+        join_skewed(by_subset(askers), smallest, "hubs")
+        .selectExpr(*_ASKER, "inline(holders) AS (other_deck, other_crew, other_players)")
+        .withColumn("shared", F.expr("size(array_intersect(crew, other_crew))"))
+        .withColumn("similarity", F.expr("shared / (players + other_players - shared)"))
+        .select("crew", "players", "other_deck", "similarity")
+    )
 
-    def smallest(rows: DataFrame, per: str) -> DataFrame:
-        # One more than k, because a deck can be among the smallest of its own group.
-        return top_rows(rows, best_first("-players"), k + 1, [per])
 
-    leaders = materialize(smallest(decks, "crew"))
-    groups = leaders.selectExpr(
-        "*", "explode(sequence(1, shiftleft(1, size(hubs)) - 1)) AS choice"
-    ).withColumn("hubs", F.expr("filter(hubs, (hub, at) -> bit_get(choice, at) = 1)"))
-    through_hubs = join_skewed(
-        groups, smallest(groups, "hubs").selectExpr("hubs", "deck AS other_deck"), "hubs"
+def _through_blocks(
+    askers: DataFrame, leaders: DataFrame, k: int, hubs: int, block_decks: int
+) -> DataFrame:
+    """Offer the best decks among those that share a player who isn't a hub of both."""
+    both = askers.unionByName(leaders.drop("rank"), allowMissingColumns=True)
+    seats = (
+        both.selectExpr("*", "deck IS NULL AS asks", "posexplode(crew) AS (at, player)")
+        .selectExpr("*", f"at < {hubs} AS is_hub", "explode(array(true, false)) AS asked_as_hub")
+        .where("IF(asks, asked_as_hub = is_hub, NOT (asked_as_hub AND is_hub))")
+    )
+    meeting = ["player", "asked_as_hub"]
+    grids = seats.groupBy(*meeting).agg(
+        *exprs(
+            f"ceil(count_if(asks) / {block_decks}) AS height",
+            f"ceil(count_if(NOT asks) / {block_decks}) AS width",
+        )
+    )
+    tile = [*meeting, "row", "column"]
+    return (
+        join_skewed(seats, grids.where("height > 0 AND width > 0"), meeting)
+        .selectExpr(
+            "*",
+            "pmod(xxhash64(crew, players, deck), IF(asks, height, width)) AS own",
+            "explode(sequence(0, IF(asks, width, height) - 1)) AS other",
+        )
+        .selectExpr("*", "IF(asks, own, other) AS row", "IF(asks, other, own) AS column")
+        .select(*tile, "crew", "players", "deck")
+        .repartition(task_count(askers.sparkSession), *tile)
+        .groupBy(*tile)
+        .applyInArrow(lambda decks: _compare_blocks(decks, k), _OFFER)
     )
-    through_links = links.join(
-        as_lookup(leaders).selectExpr("crew AS other_crew", "deck AS other_deck"), "other_crew"
+
+
+def _compare_blocks(decks: pa.Table, k: int) -> pa.Table:
+    askers = decks.filter(decks["deck"].is_null())
+    leaders = decks.filter(decks["deck"].is_valid()).sort_by([("deck", "descending")])
+    crews = [side["crew"].combine_chunks() for side in (askers, leaders)]
+    common = np.intersect1d(*(side.flatten().to_numpy() for side in crews))
+
+    def incidence(of_decks: pa.ListArray) -> np.ndarray:
+        members, rows = of_decks.flatten().to_numpy(), pc.list_parent_indices(of_decks).to_numpy()
+        matters = np.isin(members, common)
+        matrix = np.zeros((len(of_decks), len(common)), np.float32)
+        matrix[rows[matters], np.searchsorted(common, members[matters])] = 1
+        return matrix
+
+    shared = (incidence(crews[0]) @ incidence(crews[1]).T).astype(np.int64)
+    both_sizes = np.add.outer(askers["players"].to_numpy(), leaders["players"].to_numpy())
+    similarity = shared / (both_sizes - shared)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
+    rows, columns = np.repeat(np.arange(len(askers)), best.shape[1]), best.ravel()
+    return (
+        askers.select(_ASKER)
+        .take(rows)
+        .append_column("other_deck", leaders["deck"].take(columns))
+        .append_column("similarity", pa.array(similarity[rows, columns]))
     )
-    offer = ["crew", "other_deck"]
-    offered = through_hubs.select(offer).union(through_links.select(offer)).distinct()
-    return join_skewed(decks, offered, "crew").selectExpr("deck", "other_deck", "0L AS shared")
 
 
-def _add_busy_players(pairs: DataFrame, decks: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge repeated pairs, and add their common busy players to the others."""
-    crews = as_lookup(decks.select("deck", "crew", "hubs"))
-    joint_hubs = "coalesce(array_size(array_intersect(hubs, other_hubs)), 0)"
+def _add_crews(pairs: DataFrame, decks: DataFrame) -> DataFrame:
+    """Merge repeated pairs, and add the players that their crews share."""
+    crews = as_lookup(decks).select("deck", "crew")
+    in_both_crews = "coalesce(array_size(array_intersect(crew, other_crew)), 0)"
     return (
         pairs.groupBy("deck", "other_deck")
         .agg(F.expr("sum(shared) AS shared"))
-        .join(crews.toDF("other_deck", "other_crew", "other_hubs"), "other_deck", "left")
+        .join(crews.toDF("other_deck", "other_crew"), "other_deck", "left")
         .join(crews, "deck", "left")
-        .join(as_lookup(links), ["crew", "other_crew"], "left")
-        .selectExpr("deck", "other_deck", f"shared + coalesce(linked, 0) + {joint_hubs} AS shared")
+        .selectExpr("deck", "other_deck", f"shared + {in_both_crews} AS shared")
     )

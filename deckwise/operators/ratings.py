@@ -5,15 +5,16 @@ broadcasts the stored ratings while their measured size allows and otherwise joi
 shuffle, splitting the partitions of popular decks and busy players.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwise.functions.dates import distinct_days, is_among
 from deckwise.functions.expressions import exprs, no_rows
 from deckwise.operators.matchups import matchups
 from deckwise.operators.sides import dated_games, outcomes
 from deckwise.operators.stats import merge_win_counts
-from deckwise.scale.scratch import materialize, scratch_path
+from deckwise.scale.scratch import materialize
 from deckwise.scale.skew import as_lookup
 
 # The weekly Elo rule: n games move a rating by WEEKLY_GAIN * surprise / (n + DAMPING_GAMES).
@@ -22,7 +23,8 @@ TENFOLD_ODDS_GAP = 400
 WEEKLY_GAIN = 200
 DAMPING_GAMES = 5
 
-_WEEKLY_RATINGS = "player STRING, games BIGINT, rating DOUBLE"
+_WEEKLY_RATINGS = "player STRING, week DATE, games BIGINT, rating DOUBLE"
+_STEPS_PER_SNAPSHOT = 8
 
 
 def deck_ratings(games: DataFrame, iterations: int = 20) -> DataFrame:
@@ -65,52 +67,89 @@ def _refit(links: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def player_ratings(games: DataFrame) -> DataFrame:
+def player_ratings(games: DataFrame, quiet_meetings: int = 50_000) -> DataFrame:
     """Elo ratings after each week in which a player played, leaving out self-matches.
 
-    All games of a week are judged by the ratings at its start, so they are rated in parallel and
-    only the weeks follow one another.
+    All games of a week are judged by the ratings at its start, so a busy week is rated by all tasks
+    in one step. A run of quiet weeks with at most ``quiet_meetings`` in all is one step too, with
+    the same result. A step stores only the players who played in it.
     """
-    spark = games.sparkSession
-    folder = scratch_path(spark, "ratings")
     dated = dated_games(games, "week").where("player1 <> player2")
     results = outcomes(dated).groupBy("week", "winner", "loser").count()
-    results.hint("rebalance", "week").write.partitionBy("week").parquet(f"{folder}/results")
-    results = spark.read.schema(results.schema).parquet(f"{folder}/results")
-
-    weeks = distinct_days(results, "week")
-    ratings = no_rows(spark, _WEEKLY_RATINGS)
-    for week in weeks:
-        snapshot = f"{folder}/history/week={week}"
-        _rate_week(results.where(is_among("week", [week])), ratings).write.parquet(snapshot)
-        ratings = spark.read.schema(_WEEKLY_RATINGS).parquet(snapshot)
-
-    schema = f"{_WEEKLY_RATINGS}, week DATE"
-    if weeks:
-        history = spark.read.schema(schema).parquet(f"{folder}/history")
-    else:
-        history = no_rows(spark, schema)
-    return history.where("games > 0").select("player", "week", "games", "rating")
-
-
-def _rate_week(results: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Everyone's rating after a week, with their ``games`` in it."""
-    known = ratings.selectExpr("player", "rating")
-    lead = f"coalesce(winner_rating, {START_RATING}) - coalesce(loser_rating, {START_RATING})"
-    surprises = (
-        results.join(as_lookup(known).toDF("winner", "winner_rating"), "winner", "left")
-        .join(as_lookup(known).toDF("loser", "loser_rating"), "loser", "left")
-        .selectExpr("*", f"count / (1 + pow(10, ({lead}) / {TENFOLD_ODDS_GAP})) AS gain")
-        .selectExpr("count AS games", "stack(2, winner, gain, loser, -gain) AS (player, surprise)")
-    )
-    carried = known.selectExpr("player", "rating", "0L AS games", "0D AS surprise")
-    change = f"{WEEKLY_GAIN} * sum(surprise) / (sum(games) + {DAMPING_GAMES})"
+    results = materialize(results.hint("rebalance", "week").sortWithinPartitions("week"))
+
+    history = recent = no_rows(games.sparkSession, _WEEKLY_RATINGS)
+    for number, (first, last) in enumerate(_steps(results, quiet_meetings), 1):
+        in_step = f"week BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+        rate = _rate_week if first == last else _rate_weeks
+        rated = materialize(rate(_with_ratings(results.where(in_step), recent)))
+        history, recent = history.union(rated), recent.union(rated)
+        if number % _STEPS_PER_SNAPSHOT == 0:
+            recent = materialize(_newest(recent))
+    return history
+
+
+def _steps(results: DataFrame, most_rows: int) -> list[tuple[int, int]]:
+    """The first and last Monday of each step: one week, or several with ``most_rows`` in all."""
+    steps, filled = [], 0
+    for week, rows in sorted(results.groupBy(F.unix_date("week")).count().collect()):
+        filled += rows
+        if steps and filled <= most_rows:
+            steps[-1] = (steps[-1][0], week)
+        else:
+            steps.append((week, week))
+            filled = rows
+    return steps
+
+
+def _newest(ratings: DataFrame) -> DataFrame:
+    newest = (F.max_by(name, "week").alias(name) for name in ("week", "games", "rating"))
+    return ratings.groupBy("player").agg(*newest)
+
+
+def _with_ratings(meetings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add the ratings with which winner and loser enter the step."""
+    players = meetings.selectExpr("explode(array(winner, loser)) AS player").distinct()
+    theirs = earlier.join(players, "player", "semi")
+    known = as_lookup(materialize(_newest(theirs).select("player", "rating")))
+    for role in ("winner", "loser"):
+        meetings = meetings.join(known.toDF(role, f"{role}_rating"), role, "left")
+    return meetings.fillna(START_RATING, ["winner_rating", "loser_rating"])
+
+
+def _rate_week(meetings: DataFrame) -> DataFrame:
+    odds = f"pow(10, (winner_rating - loser_rating) / {TENFOLD_ODDS_GAP})"
+    both = "winner, winner_rating, gain, loser, loser_rating, -gain"
+    change = f"{WEEKLY_GAIN} * sum(surprise) / (sum(count) + {DAMPING_GAMES})"
     return (
-        surprises.unionByName(carried, allowMissingColumns=True)
-        .groupBy("player")
-        .agg(
-            *exprs(
-                "sum(games) AS games", f"coalesce(max(rating), {START_RATING}) + {change} AS rating"
-            )
-        )
+        meetings.selectExpr("*", f"count / (1 + {odds}) AS gain")
+        .selectExpr("week", "count", f"stack(2, {both}) AS (player, rating, surprise)")
+        .groupBy("player", "week")
+        .agg(*exprs("sum(count) AS games", f"max(rating) + {change} AS rating"))
     )
+
+
+def _rate_weeks(meetings: DataFrame) -> DataFrame:
+    """The same rule, week after week, for meetings that were counted to fit one task."""
+
+    def rate(rows: pa.Table) -> pa.Table:
+        names = pa.chunked_array(rows["winner"].chunks + rows["loser"].chunks).combine_chunks()
+        players = names.dictionary_encode()
+        pairs = players.indices.to_numpy().reshape(2, -1)
+        ratings = np.zeros(len(players.dictionary))
+        ratings[pairs] = [rows["winner_rating"].to_numpy(), rows["loser_rating"].to_numpy()]
+        weeks, counts = rows["week"].cast(pa.int32()).to_numpy(), rows["count"].to_numpy()
+        rated = []
+        for week in np.unique(weeks):
+            (winner, loser), count = pairs[:, weeks == week], counts[weeks == week]
+            gain = count / (1 + 10 ** ((ratings[winner] - ratings[loser]) / TENFOLD_ODDS_GAP))
+            active, side = np.unique(np.append(winner, loser), return_inverse=True)
+            games = np.bincount(side, np.tile(count, 2)).astype(np.int64)
+            surprise = np.bincount(side, np.append(gain, -gain))
+            ratings[active] += WEEKLY_GAIN * surprise / (games + DAMPING_GAMES)
+            monday = pa.array(np.full(len(active), week), pa.date32())
+            columns = [players.dictionary.take(active), monday, games, ratings[active]]
+            rated.append(pa.table(columns, ["player", "week", "games", "rating"]))
+        return pa.concat_tables(rated)
+
+    return meetings.groupBy().applyInArrow(rate, _WEEKLY_RATINGS)

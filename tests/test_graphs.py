@@ -1,16 +1,21 @@
 """Families, pools, ratings and overlaps against plain Python."""
 
+import datetime
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from deckwise.operators import players
+from deckwise.operators import players, ratings
 from deckwise.operators.overlap import player_overlap
 from deckwise.plans import common_sql as sql
 from deckwise.plans.cards import deck_families
 from deckwise.plans.matchups import deck_ratings
 from deckwise.plans.players import player_pools, player_ratings
+from deckwise.scale.scratch import scratch_path, scratch_scope
+from deckwise.sources.dataset import stored_games
 from tests import brute_force
 from tests.builders import Game, frame, games_frame
 from tests.comparing import assert_rows, query_duckdb, rows
@@ -72,6 +77,31 @@ def test_player_ratings(spark, folder):
     assert_rows(player_ratings(spark, folder), brute_force.weekly_elo(sides))
 
 
+def test_busy_and_quiet_weeks_are_rated_alike(spark, odd_dir):
+    _, sides = query_duckdb(odd_dir, f"SELECT week, player, opponent, won FROM {sql.TIMELINES}")
+    rated = ratings.player_ratings(stored_games(spark, odd_dir), quiet_meetings=30)
+    assert_rows(rated, brute_force.weekly_elo(sides))
+
+
+@pytest.mark.parametrize(("quiet_meetings", "expected_steps"), [(50_000, 1), (6, 10)])
+def test_sixty_stray_weeks_take_few_steps(spark, monkeypatch, quiet_meetings, expected_steps):
+    steps, with_ratings = [], ratings._with_ratings
+
+    def counting(*arguments):
+        steps.append(arguments)
+        return with_ratings(*arguments)
+
+    monkeypatch.setattr(ratings, "_with_ratings", counting)
+    games, sides = [], []
+    for seq in range(60):
+        week, winner = datetime.date(1990, 1, 1) + datetime.timedelta(weeks=9 * seq), f"p{seq % 25}"
+        games.append(Game(seq, f"{week}T10:00:00Z", winner))
+        sides += [(week, winner, "b", True), (week, "b", winner, False)]
+    rated = ratings.player_ratings(games_frame(spark, games), quiet_meetings)
+    assert_rows(rated, brute_force.weekly_elo(sides))
+    assert len(steps) == expected_steps
+
+
 def memberships(spark, players_of: dict[str, set[str]]):
     pairs = [(deck, player) for deck, ids in players_of.items() for player in ids]
     return frame(spark, pairs, "deck STRING, player STRING")
@@ -99,3 +129,20 @@ def test_overlap_does_not_pair_all_decks_of_bots(spark, bots):
     )
     partners = dict(rows(player_overlap(decks).groupBy("other_deck").count()))
     assert partners == {f"0{deck}": 99_999 for deck in range(99_995, 100_000)} | {"099994": 5}
+
+
+def test_overlap_with_differing_crews_of_bots_is_exact_and_stores_no_pairs(spark):
+    chance, stored = random.Random(0), {}
+    for count in (1000, 4000):
+        players_of = {
+            f"deck {number}": {f"bot {bot}" for bot in range(24) if chance.random() < 0.5}
+            | {f"p{chance.randrange(count)}" for _ in range(chance.randrange(3))}
+            for number in range(count)
+        }
+        with scratch_scope(spark):
+            found = player_overlap(memberships(spark, players_of), max_crew=18, block_decks=300)
+            if count == 1000:
+                assert_rows(found, brute_force.overlaps(players_of, k=5))
+            files = Path(scratch_path(spark, "").removeprefix("file:")).parent.rglob("*.parquet")
+            stored[count] = sum(pq.read_metadata(file).num_rows for file in files)
+    assert stored[4000] < 4.2 * stored[1000] and stored[4000] < 12 * 4000
