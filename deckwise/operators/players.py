@@ -148,10 +148,12 @@ def deck_edges(games: DataFrame, min_games: int = MIN_GAMES, prior_games: int =
 
 
 def farmed_wins(games: DataFrame, min_wins: int = 10, min_share: float = 0.25) -> DataFrame:
-    """Players who take at least ``min_wins`` and ``min_share`` of their wins from one opponent."""
-    beaten = materialize(
-        outcomes(games).groupBy("winner", "loser").agg(F.expr("count(*) AS victories"))
-    )
+    """Players who beat one opponent at least ``min_wins`` times, for ``min_share`` of their wins.
+
+    Without that minimum every player with few wins would be listed. Self-matches don't count.
+    """
+    wins = outcomes(games).where("winner <> loser")
+    beaten = materialize(wins.groupBy("winner", "loser").agg(F.expr("count(*) AS victories")))
     totals = materialize(beaten.groupBy("winner").agg(F.expr("sum(victories) AS total")))
     return (
         beaten.where(F.col("victories") >= min_wins)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckwise.operators import players, ratings
+from deckwise.operators import ownership, players, ratings
 from deckwise.plans import common_sql as sql
 from deckwise.sources.dataset import stored_games
 
@@ -81,12 +81,32 @@ FROM (SELECT deck, won,
 GROUP BY deck HAVING games >= 10"""
 
 
-def farmed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players who owe a quarter or more of their wins to one opponent, and so inflate a deck."""
-    return players.farmed_wins(stored_games(spark, data_dir))
+def farmed_wins(
+    spark: SparkSession, data_dir: str, min_wins: int = 10, min_share: float = 0.25
+) -> DataFrame:
+    """Players who beat one other player ten times or more, for at least a quarter of their wins."""
+    return players.farmed_wins(stored_games(spark, data_dir), min_wins, min_share)
 
 
 FARMED_WINS_SQL = f"""
 SELECT player, opponent, count(*) AS victories,
        count(*) / sum(count(*)) OVER (PARTITION BY player) AS share
-FROM {sql.SIDES} WHERE won GROUP BY player, opponent QUALIFY victories >= 10 AND share >= 0.25"""
+FROM {sql.SIDES} WHERE won AND player <> opponent
+GROUP BY player, opponent QUALIFY victories >= 10 AND share >= 0.25"""
+
+
+def buildable_decks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each player, the five best proven card sets that they own but have never played."""
+    return ownership.buildable_decks(stored_games(spark, data_dir))
+
+
+BUILDABLE_DECKS_SQL = f"""
+WITH proven AS (
+    SELECT card_set, cards, {sql.COUNTS} FROM {sql.CARD_SIDES} GROUP BY ALL HAVING games >= 10),
+owners AS (
+    SELECT player, list(DISTINCT card) AS owned, list(DISTINCT card_set) AS played
+    FROM {sql.CARD_USES} GROUP BY player)
+SELECT player, (row_number() OVER best)::INT AS rank, card_set, victories, games
+FROM owners JOIN proven ON list_has_all(owned, cards) AND NOT list_contains(played, card_set)
+WINDOW best AS (PARTITION BY player ORDER BY victories / games DESC, card_set DESC)
+QUALIFY rank <= 5"""
