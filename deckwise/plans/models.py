@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deckwise.models import archetypes, recommender, substitutes, winner
 from deckwise.operators.sides import dated_games
 from deckwise.scale.skew import spread_scan
-from deckwise.sources.dataset import card_catalog, stored_games
+from deckwise.sources.dataset import card_catalog, league_games, stored_games
 
 TRAINING_CUT = datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC)
 
@@ -43,3 +43,10 @@ def card_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return substitutes.card_substitutes(
         stored_games(spark, data_dir), card_catalog(spark, data_dir)
     )
+
+
+def league_card_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best replacements for each card in league play, where decks are built by role."""
+    return substitutes.card_substitutes(
+        league_games(spark, data_dir), card_catalog(spark, data_dir)
+    )

@@ -150,6 +150,7 @@ def write_odd_dataset(spark: SparkSession, folder: str) -> None:
     ] + [("1", "Not a two-digit card", "spell", None, 1)]
     tables = {
         "stored_games": games_frame(spark, games),
+        "league_games": games_frame(spark, games),
         "match_log": frame(spark, odd_log(600), schemas.MATCH_LOG),
         "game_text": frame(spark, [("export.txt", "cut off")], schemas.GAME_TEXT),
         "past_decks": frame(spark, records, schemas.DECK_RECORDS),

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("match_log", "stored_games", "game_text", "past_decks", "card_catalog")
+TABLES = ("match_log", "stored_games", "league_games", "game_text", "past_decks", "card_catalog")
 
 
 def rows(frame: DataFrame) -> list[tuple]:

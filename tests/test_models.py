@@ -14,7 +14,7 @@ from deckwise.models.substitutes import card_substitutes
 from deckwise.models.winner import card_effects, predict_winners
 from deckwise.plans import common_sql as sql
 from deckwise.plans import models
-from deckwise.sources.dataset import card_catalog, stored_games
+from deckwise.sources.dataset import card_catalog, league_games, stored_games
 from tests.builders import Game, deck_of, frame, games_frame, odd_games
 from tests.comparing import assert_rows, query_duckdb, rows
 
@@ -166,12 +166,13 @@ def test_substitutes_recover_planted_roles(spark):
     assert {row.card for row in found if row.substitute_name} == {"01", "02", "03"}
 
 
-@pytest.mark.xfail(strict=True, reason="not reached: 265 hits against 275 for the popular cards")
-def test_substitutes_foretell_later_swaps_better_than_popular_cards(spark, data_root):
-    folder = f"{data_root}/sf0.1"
-    _, uses = query_duckdb(
-        folder, f"SELECT DISTINCT player, cards, date < '2025' FROM {sql.CARD_SIDES}"
-    )
+NOT_REACHED = pytest.mark.xfail(strict=True, reason="265 hits against 275 for the popular cards")
+
+
+@pytest.mark.parametrize("games", [league_games, pytest.param(stored_games, marks=NOT_REACHED)])
+def test_substitutes_foretell_later_swaps_better_than_popular_cards(spark, data_root, games):
+    folder, sides = f"{data_root}/sf0.1", sql.CARD_SIDES.replace("stored_games", games.__name__)
+    _, uses = query_duckdb(folder, f"SELECT DISTINCT player, cards, date < '2025' FROM {sides}")
     known = {frozenset(cards) for _, cards, early in uses if early}
     earlier_sets = defaultdict(list)
     for player, cards, early in uses:
@@ -187,7 +188,7 @@ def test_substitutes_foretell_later_swaps_better_than_popular_cards(spark, data_
     popular = [card for card, _ in Counter(chain.from_iterable(known)).most_common(6)]
     popular_hits = sum(new in [card for card in popular if card != old][:5] for old, new in swaps)
 
-    earlier_games = stored_games(spark, folder).where("date < '2025'")
+    earlier_games = games(spark, folder).where("date < '2025'")
     found = card_substitutes(earlier_games, card_catalog(spark, folder))
     suggested = set(rows(found.select("card", "substitute")))
     assert sum(swap in suggested for swap in swaps) > popular_hits
