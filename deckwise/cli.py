@@ -1,21 +1,24 @@
 """The command line. Each command is a function whose parameters become its arguments."""
 
 import argparse
+import csv
+import datetime
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckwise.jobs import analysis, cleaning, end_to_end, incremental, publishing
-from deckwise.operators.ranking import BOARD_SIZE, CRITERIA
+from deckwise import schemas
+from deckwise.jobs import analysis, cleaning, end_to_end, incremental, publishing, retraction
+from deckwise.operators.ranking import CRITERIA
 from deckwise.plans.catalog import reports
 from deckwise.session import build_session
 from deckwise.sources.deck_records import read_deck_records, read_deck_stats, write_stats_json
-from deckwise.sources.filesystem import require_absent
+from deckwise.sources.filesystem import read_parquet, require_absent
 from deckwise.sources.game_table import GameTable
 from deckwise.sources.games import read_games, write_games_by_month, write_games_text
-from deckwise.sources.serving import read_ranks
 from deckwise.sources.text_files import fingerprint
 from deckwise.streaming.base import arriving_games, arriving_reports
 from deckwise.streaming.games import LiveCardUsage, LiveDeckStats, LiveWeeklyBoards
@@ -78,6 +81,15 @@ def _upsert(spark: SparkSession, source: str, deck_table: str, batch: str) -> No
     incremental.upsert_decks(read_games(spark, source), decks, batch)
 
 
+def _retract(spark: SparkSession, game_table: str, deck_table: str, catalog: str) -> None:
+    """Delete the games that can't be real matches, and correct their decks' records."""
+    retraction.retract_unsound(
+        GameTable(spark, game_table),
+        retraction.corrected_deck_table(spark, deck_table),
+        read_parquet(spark, schemas.CARD_CATALOG, catalog),
+    )
+
+
 def _stream(
     spark: SparkSession,
     stream: str,
@@ -111,7 +123,9 @@ COMMANDS: dict[str, Callable] = {
     "run": end_to_end.rank_log,
     "publish-stats": publishing.publish_period_stats,
     "publish-boards": publishing.publish_period_boards,
-    "lookup": read_ranks,
+    "site": end_to_end.build_site,
+    "lookup": publishing.read_ranks,
+    "page": publishing.read_board,
     "export-board": publishing.export_board,
     "export-stats": _export_stats,
     "export-games": _export_games,
@@ -123,6 +137,7 @@ COMMANDS: dict[str, Callable] = {
     "refresh": _refresh,
     "load-decks": _load_decks,
     "upsert": _upsert,
+    "retract": _retract,
     "stream": _stream,
     "report": _report,
 }
@@ -133,6 +148,13 @@ _ARGUMENTS = {
     "work_dir": {"help": "folder for progress and results; use it again to resume"},
     "data_dir": {"help": "dataset folder"},
     "table": {"help": "name of a table in the session's catalog"},
+    "stats_table": {"help": "name of the table of statistics"},
+    "boards_table": {"help": "name of the table of boards"},
+    "text_output": {"help": "folder for the kept games as text; it must not exist"},
+    "layout": {"choices": analysis.LAYOUTS, "help": "default: %(default)s"},
+    "catalog": {"help": "the card catalog, as Parquet"},
+    "grain": {"choices": publishing.BOARD_GRAINS},
+    "period": {"type": datetime.date.fromisoformat, "help": "first day of the week or month"},
     "location": {"help": "folder for the table's files, instead of the warehouse"},
     "game_table": {"help": "folder of a game table"},
     "weekly_table": {"help": "folder of the weekly statistics"},
@@ -170,6 +192,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_rows(rows: DataFrame) -> None:
+    """Print every row, separated by tabs. Only one partition is fetched at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    as_text = rows.select(*(rows[name].cast("string") for name in rows.columns))
+    writer.writerows(as_text.toLocalIterator())
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command and print what it returns."""
     parser = build_parser()
@@ -179,9 +209,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("deckwise").setLevel(logging.INFO)
     try:
         result = command(spark or build_session(), **arguments)
-    except (FileExistsError, ValueError) as refusal:
+    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
         parser.exit(1, f"deckwise: {refusal}\n")
     if isinstance(result, DataFrame):
-        result.show(BOARD_SIZE, truncate=False)
+        _print_rows(result)
     elif result is not None:
         print(result)

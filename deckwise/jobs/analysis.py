@@ -1,22 +1,38 @@
-"""The job that turns games into deck records."""
+"""The job that turns games into stored deck statistics."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deckwise.operators.sides import sides
-from deckwise.operators.stats import TALLY_TOTALS, tally
-from deckwise.scale.scratch import scratch_scope
+from deckwise.operators.stats import TALLY_TOTALS, sum_up, tally
+from deckwise.scale.scratch import materialize, scratch_scope
 from deckwise.sources.deck_records import to_records
 from deckwise.sources.filesystem import require_absent
 from deckwise.sources.games import read_games
 
+LAYOUTS = ("records", "split")
+
 
 def deck_records(games: DataFrame) -> DataFrame:
     """Each deck's statistics and player set, ordered by deck, from one scan of the games."""
     return to_records(tally(sides(games), ["deck"]), TALLY_TOTALS)
 
 
-def analyze(spark: SparkSession, source: str, output: str) -> None:
-    """Read typed games and store their deck records at ``output``, which must not exist."""
+def analyze(spark: SparkSession, source: str, output: str, layout: str = "records") -> None:
+    """Read typed games and store each deck's statistics and players, ordered by deck.
+
+    ``output`` must not exist. In the ``records`` layout a deck is one row that holds its players.
+    The ``split`` layout suits decks with any number of them: ``stats`` has one row per deck,
+    ``players`` one per deck and player, and no task ever receives all players of a deck.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"unknown layout {layout!r}; choose one of {', '.join(LAYOUTS)}")
     require_absent(spark, output)
     with scratch_scope(spark):
-        deck_records(read_games(spark, source)).write.parquet(output)
+        games = read_games(spark, source)
+        if layout == "records":
+            deck_records(games).write.parquet(output)
+            return
+        tallies = materialize(tally(sides(games), ["deck"]))
+        members = tallies.select("deck", "player")
+        members.orderBy("deck", "player").write.parquet(f"{output}/players")
+        sum_up(tallies, ["deck"]).orderBy("deck").write.parquet(f"{output}/stats")

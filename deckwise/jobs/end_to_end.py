@@ -1,22 +1,26 @@
-"""From raw log files to a published leaderboard in one call that can be resumed."""
+"""From raw log files to published tables in one call."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deckwise import schemas
-from deckwise.jobs.analysis import deck_records
 from deckwise.jobs.cleaning import classify_files, report_rejects
+from deckwise.jobs.publishing import publish_boards_of, publish_stats_of
 from deckwise.operators.dedup import dedup_games
 from deckwise.operators.ranking import (
     BOARD_SIZE,
     DEFAULT_CRITERION,
     MIN_GAMES,
+    board_index,
     criterion_score,
     top_decks,
 )
+from deckwise.operators.stats import deck_stats
 from deckwise.operators.validation import accepted_games, rejected_lines
 from deckwise.scale.scratch import scratch_scope
+from deckwise.scale.top import require_positive
 from deckwise.sources.commits import CommitTable
-from deckwise.sources.deck_records import record_stats
+from deckwise.sources.filesystem import require_absent
+from deckwise.sources.games import write_games_text
 from deckwise.sources.serving import publish_table
 from deckwise.sources.text_files import fingerprint
 
@@ -29,25 +33,58 @@ def rank_log(
     criterion: str = DEFAULT_CRITERION,
     k: int = BOARD_SIZE,
     min_games: int = MIN_GAMES,
+    text_output: str | None = None,
 ) -> DataFrame:
     """Clean, analyse and rank a log, replace the named table by the board, and return its rows.
 
-    Rejected lines, games and deck records are kept in ``work_dir``. Another run with the same
-    ``work_dir`` reuses each stage that finished, unless the log files have changed since.
+    Rejected lines, games and deck statistics are kept in ``work_dir``. Another run with the same
+    ``work_dir`` reuses each stage that finished, unless the log files have changed since. On
+    request the kept games are last written as text to ``text_output``, which must not exist.
     """
     criterion_score(criterion)
+    require_positive(k)
+    if text_output is not None:
+        require_absent(spark, text_output)
     label = fingerprint(spark, source)
     rejected = CommitTable(spark, f"{work_dir}/rejected", schemas.REJECTED_LINES)
     games = CommitTable(spark, f"{work_dir}/games", schemas.GAMES)
-    records = CommitTable(spark, f"{work_dir}/decks", schemas.DECK_RECORDS)
+    stats = CommitTable(spark, f"{work_dir}/stats", schemas.DECK_STATS)
 
     with scratch_scope(spark):
         if not games.has(label):
             classified = classify_files(spark, source)
             rejected.replace(rejected_lines(classified, "file_name"), label)
             games.replace(dedup_games(accepted_games(classified)), label)
-        if not records.has(label):
-            records.replace(deck_records(games.read_label(label)), label)
+    stats.replace(deck_stats(games.read_label(label)), label)
     report_rejects(rejected.read_label(label))
-    board = top_decks(record_stats(records.read_label(label)), criterion, k, min_games)
-    return publish_table(board, table, f"{work_dir}/leaderboard")
+    board = top_decks(stats.read_label(label), criterion, k, min_games)
+    published = publish_table(board, table, f"{work_dir}/leaderboard")
+    if text_output is not None:
+        write_games_text(games.read_label(label), text_output)
+    return published
+
+
+def build_site(
+    spark: SparkSession,
+    source: str,
+    text_output: str,
+    stats_table: str,
+    boards_table: str,
+    k: int = BOARD_SIZE,
+    min_games: int = MIN_GAMES,
+) -> DataFrame:
+    """Build all that a viewing site needs from a log, and return the index of its boards.
+
+    The kept games go as text to ``text_output``, which must not exist. The two tables are replaced
+    by the statistics and the boards of every week, month and all time.
+    """
+    require_positive(k)
+    require_absent(spark, text_output)
+    with scratch_scope(spark):
+        classified = classify_files(spark, source)
+        report_rejects(rejected_lines(classified))
+        games = dedup_games(accepted_games(classified))
+        stats = publish_stats_of(games, stats_table)
+        boards = publish_boards_of(stats, boards_table, k, min_games)
+        write_games_text(games, text_output)
+    return board_index(stats, boards)

@@ -1,18 +1,27 @@
 """Jobs that rank decks and publish the result. Bad arguments are refused before any write."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deckwise.operators.ranking import (
     BOARD_SIZE,
     DEFAULT_CRITERION,
     MIN_GAMES,
+    criterion_score,
     top_decks,
     top_decks_all_criteria,
 )
 from deckwise.operators.stats import deck_stats_all_grains, deck_stats_by_period
 from deckwise.sources.deck_records import read_deck_stats
 from deckwise.sources.games import read_games
-from deckwise.sources.serving import publish_table, write_leaderboard_text
+from deckwise.sources.serving import publish_table, read_published, write_leaderboard_text
+
+BOARD_GRAINS = ("week", "month", "all")
+
+_PERIOD = ("grain", "period_start")
+_BOARD = ("criterion", *_PERIOD)
 
 
 def publish_board(
@@ -46,8 +55,12 @@ def publish_period_stats(
     spark: SparkSession, source: str, table: str, location: str | None = None
 ) -> DataFrame:
     """Publish deck statistics per week, month and all time, one partition per grain and period."""
-    stats = deck_stats_all_grains(read_games(spark, source))
-    return publish_table(stats, table, location, partition_by=["grain", "period_start"])
+    return publish_stats_of(read_games(spark, source), table, location)
+
+
+def publish_stats_of(games: DataFrame, table: str, location: str | None = None) -> DataFrame:
+    """The same for games that are at hand."""
+    return publish_table(deck_stats_all_grains(games), table, location, partition_by=_PERIOD)
 
 
 def publish_period_boards(
@@ -60,8 +73,19 @@ def publish_period_boards(
 ) -> DataFrame:
     """Publish a board for every criterion and every week, month and all time."""
     stats = deck_stats_all_grains(read_games(spark, source))
-    boards = top_decks_all_criteria(stats, k, min_games, per=["grain", "period_start"])
-    return publish_table(boards, table, location)
+    return publish_boards_of(stats, table, k, min_games, location)
+
+
+def publish_boards_of(
+    stats: DataFrame,
+    table: str,
+    k: int = BOARD_SIZE,
+    min_games: int = MIN_GAMES,
+    location: str | None = None,
+) -> DataFrame:
+    """Publish the boards of statistics of all grains, each board as a partition of its own."""
+    boards = top_decks_all_criteria(stats, k, min_games, per=_PERIOD)
+    return publish_table(boards, table, location, _BOARD, small_partitions=True)
 
 
 def publish_monthly_boards(
@@ -77,3 +101,60 @@ def publish_monthly_boards(
     stats = deck_stats_by_period(read_games(spark, source), "month")
     boards = top_decks(stats, criterion, k, min_games, per=["period_start"])
     return publish_table(boards, table, location)
+
+
+def read_ranks(
+    spark: SparkSession,
+    table: str,
+    first: int = 1,
+    last: int | None = None,
+    criterion: str | None = None,
+    grain: str | None = None,
+    period: datetime.date | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """The ranks from ``first`` to ``last``, by default all, of the boards in a published table.
+
+    ``criterion``, ``grain`` and the first day of a ``period`` choose among the boards, and only the
+    chosen ones are read. Boards and ranks that don't exist give no rows.
+    """
+    boards = _choose(read_published(spark, table, location), criterion, grain, period)
+    return _page(boards, first, last).orderBy(*(c for c in _BOARD if c in boards.columns), "rank")
+
+
+def read_board(
+    spark: SparkSession,
+    table: str,
+    criterion: str,
+    grain: str,
+    period: datetime.date | None = None,
+    first: int = 1,
+    last: int | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """One board of a table of period boards, or a page of it, with the whole ``board_size``."""
+    board = _choose(read_published(spark, table, location), criterion, grain, period)
+    sized = board.where(F.col("period_start").eqNullSafe(period)).selectExpr(
+        *_BOARD, "int(count(*) OVER ()) AS board_size", f"* EXCEPT ({', '.join(_BOARD)})"
+    )
+    return _page(sized, first, last).sortWithinPartitions("rank")
+
+
+def _choose(
+    boards: DataFrame, criterion: str | None, grain: str | None, period: datetime.date | None
+) -> DataFrame:
+    if criterion is not None:
+        criterion_score(criterion)
+    if grain not in (None, *BOARD_GRAINS):
+        raise ValueError(f"unknown grain {grain!r}; choose one of {', '.join(BOARD_GRAINS)}")
+    for column, wanted in zip(_BOARD, (criterion, grain, period), strict=True):
+        if wanted is not None:
+            if column not in boards.columns:
+                raise ValueError(f"the boards of this table have no {column}")
+            boards = boards.where(F.col(column) == wanted)
+    return boards
+
+
+def _page(boards: DataFrame, first: int, last: int | None) -> DataFrame:
+    rank = F.col("rank")
+    return boards.where(rank >= first if last is None else rank.between(first, last))

@@ -26,6 +26,7 @@ CRITERIA = {
     "clanMax": "clan_max",
     "strength": "0 - strength",
 }
+_SHOWN_AS = {"strength": "strength"}
 
 
 def criterion_score(criterion: str) -> str:
@@ -64,6 +65,35 @@ def top_decks_all_criteria(
     return _board(scored, "score", k, ["criterion", *per]).drop("score")
 
 
+def board_index(stats: DataFrame, boards: DataFrame) -> DataFrame:
+    """One row per criterion and period with a game, from the statistics and boards of all grains.
+
+    It has the period's ``matches`` and ``decks``, and the board's number of ``ranked`` decks, its
+    ``leader`` and the leader's value, ``best``. An empty board has neither of the last two.
+    """
+    period = ["grain", "period_start"]
+    totals = (
+        stats.groupBy(*period)
+        .agg(*exprs("sum(victories) AS matches", "count(*) AS decks"))
+        .withColumn("criterion", F.explode(F.lit(list(CRITERIA))))
+    )
+    values = ", ".join(f"'{name}', {value}" for name, value in (CRITERIA | _SHOWN_AS).items())
+    ranks = boards.selectExpr("*", f"map({values})[criterion] AS value")
+    return (
+        totals.unionByName(ranks, allowMissingColumns=True)
+        .groupBy("criterion", *period)
+        .agg(
+            *exprs(
+                "max(matches) AS matches",
+                "max(decks) AS decks",
+                "int(count(rank)) AS ranked",
+                "min_by(deck, rank) AS leader",
+                "min_by(value, rank) AS best",
+            )
+        )
+    )
+
+
 def rank_every_deck(stats: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """The place of every eligible deck under each criterion, however many decks there are."""
     scored = _under_each_criterion(materialize(eligible(stats, min_games)))

@@ -70,9 +70,11 @@ def deck_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 DECK_STATS_MONTHLY_SQL = f"SELECT * EXCLUDE (grain) FROM {sql.PERIOD_STATS} WHERE grain = 'month'"
 
 
-def publish_deck_stats_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_deck_stats_all_grains(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish statistics per week, month and all time as table ``deckwise_deck_stats``."""
-    source, location = table_path(data_dir, "stored_games"), scratch_path(spark, "deck-stats")
+    source = table_path(data_dir, "stored_games")
     return publish_period_stats(spark, source, "deckwise_deck_stats", location)
 
 

@@ -1,4 +1,11 @@
-"""Leaderboards, and the forms in which they are served."""
+"""Leaderboards, and the forms in which they are served.
+
+Published tables keep their files in the session's warehouse, or in the given ``location``.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +15,18 @@ from deckwise.operators.stats import deck_stats
 from deckwise.plans import common_sql as sql
 from deckwise.scale.scratch import scratch_path
 from deckwise.sources.dataset import past_deck_stats, stored_games, table_path
-from deckwise.sources.serving import read_ranks, store_cells, to_cells
-
+from deckwise.sources.serving import store_cells, to_cells
+
+# Criterion, grain, period and range of ranks of the pages that a viewing site asks for.
+SITE_REQUESTS = (
+    ("ratio", "all"),
+    ("strength", "week", date(2024, 12, 30), 1, 20),
+    ("players", "month", date(2025, 1, 1), 21, 40),
+    ("clanMax", "month", date(2024, 11, 1), 91, 120),
+    ("games", "week", date(2023, 1, 2), 1, 20),
+)
+
+_PERIOD_BOARDS = "deckwise_period_boards"
 _SCORES = {
     "ratio": "victories / games",
     "victories": "victories",
@@ -28,9 +45,11 @@ def _all_boards_sql(stats: str, per: str = "") -> str:
     return f"WITH stats AS {stats} {' UNION ALL '.join(boards)}"
 
 
-def publish_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_leaderboard(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish the past season's 100 best win ratios as table ``deckwise_leaderboard``."""
-    source, location = table_path(data_dir, "past_decks"), scratch_path(spark, "leaderboard")
+    source = table_path(data_dir, "past_decks")
     return publishing.publish_board(spark, source, "deckwise_leaderboard", location=location)
 
 
@@ -65,25 +84,24 @@ SELECT printf('%03d', rank) AS row_key, 'deck' AS family,
 FROM {sql.board_of(sql.PAST_STATS, "clan_max")}"""
 
 
-def publish_period_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_period_leaderboards(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish all six boards of every week, month and all time as ``deckwise_period_boards``."""
-    source, location = table_path(data_dir, "stored_games"), scratch_path(spark, "period-boards")
-    return publishing.publish_period_boards(
-        spark, source, "deckwise_period_boards", location=location
-    )
+    source = table_path(data_dir, "stored_games")
+    return publishing.publish_period_boards(spark, source, _PERIOD_BOARDS, location=location)
 
 
 PUBLISH_PERIOD_LEADERBOARDS_SQL = _all_boards_sql(sql.PERIOD_STATS, per="grain, period_start")
 
 
 def leaderboard_lookup(
-    spark: SparkSession, data_dir: str, first: int = 11, last: int = 30
+    spark: SparkSession, data_dir: str, first: int = 11, last: int = 30, location: str | None = None
 ) -> DataFrame:
     """Publish each month's most played decks, then serve one page of ranks from that table."""
-    table = "deckwise_monthly_boards"
-    source, location = table_path(data_dir, "stored_games"), scratch_path(spark, "monthly-boards")
+    source, table = table_path(data_dir, "stored_games"), "deckwise_monthly_boards"
     publishing.publish_monthly_boards(spark, source, table, "games", location=location)
-    return read_ranks(spark, table, first, last)
+    return publishing.read_ranks(spark, table, first, last)
 
 
 LEADERBOARD_LOOKUP_SQL = f"""
@@ -91,6 +109,34 @@ SELECT * EXCLUDE (grain) FROM {sql.board_of(sql.PERIOD_STATS, "games", per="grai
 WHERE grain = 'month' AND rank BETWEEN 11 AND 30"""
 
 
+def serve_board_pages(
+    spark: SparkSession,
+    data_dir: str,
+    requests: Sequence[tuple] = SITE_REQUESTS,
+    location: str | None = None,
+) -> DataFrame:
+    """Publish all period boards, then answer numbered requests for single boards and pages."""
+    publish_period_leaderboards(spark, data_dir, location)
+    pages = (publishing.read_board(spark, _PERIOD_BOARDS, *request) for request in requests)
+    numbered = (page.selectExpr(f"{n} AS request", "*") for n, page in enumerate(pages, 1))
+    return reduce(DataFrame.union, numbered)
+
+
+SERVE_BOARD_PAGES_SQL = f"""
+WITH boards AS (
+    SELECT criterion, grain, period_start,
+           (count(*) OVER (PARTITION BY criterion, grain, period_start))::INT AS board_size,
+           * EXCLUDE (criterion, grain, period_start)
+    FROM ({PUBLISH_PERIOD_LEADERBOARDS_SQL})),
+requests(request, criterion, grain, period, low, high) AS (
+    VALUES (1, 'ratio', 'all', NULL, 1, 100), (2, 'strength', 'week', DATE '2024-12-30', 1, 20),
+           (3, 'players', 'month', DATE '2025-01-01', 21, 40),
+           (4, 'clanMax', 'month', DATE '2024-11-01', 91, 120),
+           (5, 'games', 'week', DATE '2023-01-02', 1, 20))
+SELECT request, boards.* FROM requests JOIN boards USING (criterion, grain)
+WHERE period IS NOT DISTINCT FROM period_start AND rank BETWEEN low AND high"""
+
+
 def top_decks_all_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past season's best 100 decks under each of the six criteria."""
     return ranking.top_decks_all_criteria(past_deck_stats(spark, data_dir))

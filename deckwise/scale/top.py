@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from deckwise.scale.skew import task_count
 
 
+def require_positive(k: int) -> None:
+    """Refuse a number of ranks below one."""
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+
+
 def top_rows(
     rows: DataFrame, order: Sequence[Column], k: int, per: Sequence[str] = ()
 ) -> DataFrame:
@@ -16,8 +22,7 @@ def top_rows(
     No task receives a whole group: every task first cuts its own rows down to ``k`` per group.
     Spark plans that by itself up to a threshold; above it, groups are cut in salted slices.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
+    require_positive(k)
     spark = rows.sparkSession
     if not per:
         rows = rows.orderBy(*order).limit(k)

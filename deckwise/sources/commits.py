@@ -15,32 +15,43 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckwise.functions.expressions import no_rows
-from deckwise.sources.filesystem import find, qualified
+from deckwise.sources.filesystem import find, qualified, read_parquet
 
 _LABEL = r"[A-Za-z0-9_.-]+"
-_COMMIT_FOLDER = re.compile(rf".*/commit=([0-9]+)-(change|whole)-[0-9a-f]+-({_LABEL})")
+_COMMIT_FOLDER = re.compile(rf".*/commit=([0-9]+)-(change|whole|[0-9]+)-[0-9a-f]+-({_LABEL})")
+_COMPACTION = "compaction-"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. If it is ``whole``, it supersedes all commits before it."""
+    """One finished write. It supersedes the earlier commits from number ``since`` on."""
 
     path: str
     number: int
-    whole: bool
+    since: int
     label: str
 
+    @property
+    def is_compaction(self) -> bool:
+        """Whether it only holds rows of earlier commits again."""
+        return self.label.startswith(_COMPACTION)
+
 
 def list_commits(spark: SparkSession, path: str) -> list[Commit]:
     """The finished commits of the table at a path, oldest first."""
-    folders = [_COMMIT_FOLDER.match(marker) for marker in find(spark, path, "commit=*/_SUCCESS")]
-    return [Commit(name[0], int(name[1]), name[2] == "whole", name[3]) for name in folders]
+    return [_commit_at(marker) for marker in find(spark, path, "commit=*/_SUCCESS")]
+
+
+def _commit_at(path: str) -> Commit:
+    folder, number, kind, label = _COMMIT_FOLDER.match(path).group(0, 1, 2, 3)
+    return Commit(folder, int(number), int({"change": number, "whole": 0}.get(kind, kind)), label)
 
 
 class CommitTable:
     """A table that consists of all rows added since it was last replaced.
 
-    A filter on ``partition_by`` skips folders, and one on ``sort_by`` skips parts of files.
+    A filter on ``partition_by`` skips folders, and one on ``sort_by`` skips parts of files. The
+    newer commits are merged whenever the table consists of ``compact_after`` of them.
     """
 
     def __init__(
@@ -50,12 +61,14 @@ class CommitTable:
         schema: str,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        compact_after: int = 32,
     ):
         self.spark = spark
         self.path = qualified(spark, path)
         self.schema = schema
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.compact_after = compact_after
 
     def commits(self) -> list[Commit]:
         """All finished commits, oldest first."""
@@ -63,9 +76,11 @@ class CommitTable:
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now. The data of the others is never read again."""
-        commits = self.commits()
-        start = max((index for index, commit in enumerate(commits) if commit.whole), default=0)
-        return commits[start:]
+        live = []
+        for commit in reversed(self.commits()):
+            if not live or commit.number < live[-1].since:
+                live.append(commit)
+        return live[::-1]
 
     def has(self, label: str) -> bool:
         """Whether a change with this label was ever finished."""
@@ -73,11 +88,13 @@ class CommitTable:
 
     def add(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Commit further rows, unless the label was applied before."""
-        return self._commit(rows, label, whole=False)
+        if len(live := self.live_commits()) >= self.compact_after:
+            self._merge(live)
+        return self._commit(rows, label, "change")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Commit rows as the table's whole content, unless the label was applied before."""
-        return self._commit(rows, label, whole=True)
+        return self._commit(rows, label, "whole")
 
     def read(self) -> DataFrame:
         """The current content. Later commits don't affect the returned DataFrame."""
@@ -93,15 +110,28 @@ class CommitTable:
 
     def compact(self) -> None:
         """Rewrite the table as a single commit."""
-        self.replace(self.read())
+        self.replace(self._stored_rows(), f"{_COMPACTION}{len(self.commits())}")
+
+    def _stored_rows(self) -> DataFrame:
+        return self.read_commits(self.live_commits())
+
+    def _merge(self, live: list[Commit]) -> None:
+        """Spare the commits that outweigh all later ones, so a row is rewritten log n times."""
+        newest = live[-1].number
+        while len(live) > 2 and live[0].number - live[0].since > newest - live[0].number:
+            live = live[1:]
+        self._commit(self.read_commits(live), f"{_COMPACTION}{newest}", str(live[0].since))
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, commit STRING"
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return read_parquet(self.spark, schema, *folders, basePath=self.path)
 
-    def _commit(self, rows: DataFrame, label: str | None, whole: bool) -> Commit:
+    def _commit(self, rows: DataFrame, label: str | None, kind: str) -> Commit:
         attempt = uuid.uuid4().hex[:12]
         label = attempt if label is None else label
         if not re.fullmatch(_LABEL, label):
@@ -111,15 +141,14 @@ class CommitTable:
             if commit.label == label:
                 return commit
         number = commits[-1].number + 1 if commits else 1
-        kind = "whole" if whole else "change"
         folder = f"{self.path}/commit={number:010d}-{kind}-{attempt}-{label}"
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = self._spread(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(folder)
-        return Commit(folder, number, whole, label)
+        return _commit_at(folder)
 
 
 class PartitionTable(CommitTable):
@@ -139,6 +168,12 @@ class PartitionTable(CommitTable):
     def read(self) -> DataFrame:
         return self._scan(self.partition_folders()).drop("commit")
 
+    def _stored_rows(self) -> DataFrame:
+        return self.read()
+
+    def _merge(self, live: list[Commit]) -> None:
+        """Only a partition's newest folder is ever read, so merging would gain nothing."""
+
 
 class KeyedTable(CommitTable):
     """A table with one row per key, in which a commit holds only the rows that changed.
@@ -156,22 +191,22 @@ class KeyedTable(CommitTable):
         sort_by: Sequence[str] = (),
         compact_after: int = 32,
     ):
-        super().__init__(spark, path, f"{schema}, removed BOOLEAN", sort_by=sort_by)
+        super().__init__(spark, path, f"{schema}, removed BOOLEAN", (), sort_by, compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, label: str, removed_keys: DataFrame | None = None) -> Commit:
         """Update or insert rows and remove other keys, in one step."""
-        if len(self.live_commits()) >= self.compact_after:
-            self.compact()
         rows = rows.withColumn("removed", F.lit(False))
         if removed_keys is not None:
             removed = removed_keys.withColumn("removed", F.lit(True))
             rows = rows.unionByName(removed, allowMissingColumns=True)
         return self.add(rows, label)
 
-    def compact(self) -> None:
-        self.replace(self.read().withColumn("removed", F.lit(False)))
+    def _stored_rows(self) -> DataFrame:
+        return self.read().withColumn("removed", F.lit(False))
+
+    def _merge(self, live: list[Commit]) -> None:
+        self.compact()
 
     def read(self, among: Column | None = None) -> DataFrame:
         """The current rows, or those that meet ``among``, which is then applied at the scan.
@@ -189,8 +224,13 @@ class KeyedTable(CommitTable):
         )
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds commits rather than plain files."""
+    return bool(find(spark, path, "commit=*"))
+
+
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read plain Parquet, or the current content if the path holds a :class:`CommitTable`."""
-    if find(spark, path, "commit=*"):
+    if is_table(spark, path):
         return CommitTable(spark, path, schema).read()
-    return spark.read.schema(schema).parquet(path)
+    return read_parquet(spark, schema, path)

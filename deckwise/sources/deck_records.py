@@ -1,9 +1,4 @@
-"""Deck records: the statistics of each deck together with its set of players.
-
-A deck is one row, unless it has more players than one task may hold. Such a deck continues on
-further rows, which repeat its statistics and hold the other players. The readers here put it back
-together, so no array grows with the data.
-"""
+"""Deck records: the statistics of each deck together with its set of players, one row per deck."""
 
 from collections.abc import Mapping
 
@@ -12,44 +7,38 @@ from pyspark.sql import functions as F
 
 from deckwise import schemas
 from deckwise.functions.formats import stats_json
-from deckwise.scale.scratch import materialize
-from deckwise.scale.skew import join_skewed, max_group_rows, split_hot_keys
 from deckwise.sources.commits import read_current
 from deckwise.sources.filesystem import require_absent
 
+# A row can't exceed 2 GB. Besides its own bytes, an id takes up to 16 for its place and padding.
+MAX_SET_BYTES = 2_000_000_000
+_BYTES_PER_ID = 16
+
 
 def to_records(by_player: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """Turn one row per ``deck`` and ``player`` into records, ordered by deck.
 
-    ``measures`` gives each statistic of a record as an aggregate over the deck's rows.
+    ``measures`` gives each statistic of a record as an aggregate over the deck's rows. A player set
+    that can't fit a row stops the job with an explanation, before it is gathered.
     """
+    set_bytes = f"sum(octet_length(player) + {_BYTES_PER_ID}) OVER (PARTITION BY deck)"
+    refusal = "concat('the players of deck ', deck, ' do not fit one row; use the split layout')"
+    checked = f"IF({set_bytes} > {MAX_SET_BYTES}, raise_error({refusal}), player)"
     statistics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
-    player_ids = F.expr("sort_array(collect_list(player)) AS player_ids")
-    ordinary, crowded = split_hot_keys(materialize(by_player), ["deck"])
-    records = ordinary.groupBy("deck").agg(*statistics, player_ids).withColumn("part", F.lit(0))
-    if crowded is not None:
-        parts = F.expr(f"ceil(count(*) / {max_group_rows(by_player.sparkSession)}) AS parts")
-        totals = crowded.groupBy("deck").agg(*statistics, parts)
-        records = records.unionByName(
-            join_skewed(crowded.select("deck", "player"), totals, "deck")
-            .withColumn("part", F.expr("pmod(xxhash64(player), parts)"))
-            .repartition("deck", "part")
-            .groupBy("deck", "part", *measures)
-            .agg(player_ids)
-        )
-    return records.orderBy("deck", "part").drop("part")
+    return (
+        by_player.repartitionByRange("deck")
+        .withColumn("player", F.expr(checked))
+        .groupBy("deck")
+        .agg(*statistics, F.expr("sort_array(collect_list(player)) AS player_ids"))
+        .sortWithinPartitions("deck")
+    )
 
 
 def record_stats(records: DataFrame) -> DataFrame:
-    """One row per deck, with the number of ``players`` in place of their ids."""
-    kept = [column for column in records.columns if column != "player_ids"]
-    others = [column for column in kept if column not in ("deck", *schemas.STATISTICS)]
-    return (
-        records.selectExpr(*kept, "size(player_ids) AS players")
-        .groupBy(*kept)
-        .agg(F.expr("sum(players) AS players"))
-        .selectExpr("deck", *schemas.STATISTICS, *others)
-    )
+    """The records with the number of ``players`` in place of their ids."""
+    counted = records.withColumn("players", F.expr("bigint(size(player_ids))")).drop("player_ids")
+    leading = ("deck", *schemas.STATISTICS)
+    return counted.select(*leading, *(name for name in counted.columns if name not in leading))
 
 
 def record_players(records: DataFrame) -> DataFrame:
@@ -63,8 +52,10 @@ def read_deck_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_deck_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored deck records as one row of five statistics per deck."""
-    return record_stats(read_deck_records(spark, path))
+    """Read the five statistics of each deck, from records or from statistics stored as such."""
+    stored = read_current(spark, path, f"{schemas.DECK_RECORDS}, players BIGINT")
+    counted = stored.withColumn("players", F.expr("coalesce(players, size(player_ids))"))
+    return counted.select("deck", *schemas.STATISTICS)
 
 
 def write_stats_json(stats: DataFrame, path: str) -> None:

@@ -6,24 +6,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckwise import schemas
-from deckwise.functions.dates import is_among, with_period
+from deckwise.functions.dates import is_among, split_at_widest_gaps, with_period
+from deckwise.functions.expressions import exprs
+from deckwise.scale.skew import join_skewed
 from deckwise.sources.commits import Commit, CommitTable
 
+_MAX_DATE_RANGES = 64
+
 
 class GameTable(CommitTable):
-    """Games with the ``source`` they came from, in one folder per ``week``.
+    """Games with the ``source`` they came from, in one folder per ``week`` and sorted by date.
 
-    Games without a readable date have a null week. ``seq`` is a position within the source.
+    Games without a readable date have a null week. ``seq`` is a position within one *load*, the
+    games that were added together.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"source STRING, {schemas.GAMES}, week DATE", ["week"])
+        schema = f"source STRING, {schemas.GAMES}, load BIGINT, week DATE"
+        super().__init__(spark, path, schema, partition_by=["week"], sort_by=["date"])
 
     def add_games(self, games: DataFrame, source: str, label: str | None = None) -> Commit:
         """Add games as they are, without looking for duplicates."""
-        tagged = games.select(F.lit(source).alias("source"), *schemas.GAME_COLUMNS)
+        load = F.lit(len(self.commits())).cast("long").alias("load")
+        tagged = games.select(F.lit(source).alias("source"), *schemas.GAME_COLUMNS, load)
         return self.add(with_period(tagged, "week"), label)
 
+    def read(self) -> DataFrame:
+        return self.read_with_loads().drop("load")
+
+    def read_with_loads(self) -> DataFrame:
+        """All games with the number of their ``load``; later loads have higher ones."""
+        return super().read()
+
+    def read_in_sequence(self) -> DataFrame:
+        """All games with a ``seq`` that is unique: each load continues where the last one ended."""
+        games = self.read_with_loads().fillna({"load": 0})
+        loads = games.groupBy("load").agg(*exprs("min(seq) AS low", "max(seq) + 1 AS high"))
+        end = "first(low) OVER (ORDER BY load) + sum(high - low) OVER (ORDER BY load)"
+        shifted = join_skewed(games, loads.selectExpr("load", f"{end} - high AS shift"), "load")
+        return shifted.withColumn("seq", F.expr("seq + shift")).select(*schemas.GAME_COLUMNS)
+
     def read_weeks(self, weeks: Collection[str | None]) -> DataFrame:
         """The games of some weeks; the files of other weeks aren't opened."""
         return self.read().where(is_among("week", weeks))
+
+    def read_days_of(self, games: DataFrame) -> DataFrame:
+        """All stored games that could share a date string with the given ones, and few others.
+
+        Other weeks' files aren't opened, and other days' parts of files are skipped. The calendar
+        bounds the number of days, which are collected.
+        """
+        day = "IF(week IS NULL, NULL, left(date, 10))"
+        touched = (
+            with_period(games, "week")
+            .selectExpr("string(week)", f"{day} AS day", f"unix_date(date({day})) AS number")
+            .distinct()
+            .collect()
+        )
+        days = {row.number: row.day for row in touched if row.day is not None}
+        # In a readable date the day is followed by "T".
+        ranges = [
+            f"date > '{days[first]}' AND date < '{days[last]}U'"
+            for first, last in split_at_widest_gaps(days, _MAX_DATE_RANGES)
+        ]
+        stored = self.read_weeks({row.week for row in touched})
+        dated = stored.where("week IS NOT NULL").where(" OR ".join(ranges) or "false")
+        return dated.union(stored.where("week IS NULL"))

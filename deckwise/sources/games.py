@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from deckwise import schemas
 from deckwise.functions.dates import with_period
 from deckwise.functions.formats import game_line
-from deckwise.sources.commits import read_current
-from deckwise.sources.filesystem import require_absent
+from deckwise.sources.commits import is_table
+from deckwise.sources.filesystem import read_parquet, require_absent
+from deckwise.sources.game_table import GameTable
 
 
 def read_games(spark: SparkSession, path: str) -> DataFrame:
-    """Read typed games, from plain files, folders by month or a game table."""
-    return read_current(spark, path, schemas.GAMES).selectExpr(*schemas.GAME_COLUMNS)
+    """Read typed games, from plain files, folders by month or a game table. ``seq`` is unique."""
+    if is_table(spark, path):
+        return GameTable(spark, path).read_in_sequence()
+    return read_parquet(spark, schemas.GAMES, path).selectExpr(*schemas.GAME_COLUMNS)
 
 
 def write_games(games: DataFrame, path: str) -> None:
@@ -34,7 +37,7 @@ def read_games_by_month(
     spark: SparkSession, path: str, month: datetime.date | None = None
 ) -> DataFrame:
     """Read games with their ``month``. Given a month's first day, open only its folder."""
-    games = spark.read.schema(f"{schemas.GAMES}, month DATE").parquet(path)
+    games = read_parquet(spark, f"{schemas.GAMES}, month DATE", path)
     return games if month is None else games.where(F.col("month") == month)
 
 

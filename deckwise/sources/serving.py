@@ -1,41 +1,66 @@
 """Where results are served from: named tables, text files and wide-column cells."""
 
+import re
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckwise.functions.formats import double_text, stats_json
+from deckwise.scale.skew import task_count
 from deckwise.sources.commits import CommitTable, list_commits
-from deckwise.sources.filesystem import require_absent
+from deckwise.sources.filesystem import literal, require_absent
 
 CELLS_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value STRING"
 
+# Queries that began before a switch still need the version that they resolved.
+_VERSIONS_KEPT = 3
+
+
+class _SmallPartitions(CommitTable):
+    """Many partitions of bounded size, which adaptive execution would have one task write."""
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(task_count(self.spark), *self.partition_by)
+
 
 def publish_table(
-    rows: DataFrame, table: str, location: str | None = None, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: str,
+    location: str | None = None,
+    partition_by: Sequence[str] = (),
+    small_partitions: bool = False,
 ) -> DataFrame:
     """Create a named table or replace it wholly, and return its rows.
 
-    The rows go to a new folder below ``location`` (by default in the warehouse) and the name is
-    pointed at it afterwards, so a failed run leaves the earlier content in service.
+    The rows go to a new folder below ``location`` (by default in the warehouse), which becomes a
+    table of its own. The name is a view, and is switched to that table in one step once it is
+    complete. So readers see the old content or the new, wherever a run stops.
     """
-    spark = rows.sparkSession
+    spark, columns = rows.sparkSession, rows.schema.toDDL()
     known = spark.catalog.tableExists(table)
-    columns = rows.schema.toDDL()
-    versions = CommitTable(spark, location or _in_warehouse(spark, table), columns, partition_by)
+    kind = _SmallPartitions if small_partitions else CommitTable
+    versions = kind(spark, location or _in_warehouse(spark, table), columns, partition_by)
     version = versions.replace(rows)
-    if known:
-        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+
+    stamp = time.time_ns()
+    target = f"{table}__v{stamp}"
+    # Spark takes the location of a table without partitions for a pattern.
+    folder = version.path if partition_by else literal(version.path)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet {partitioning} "
-        "LOCATION :folder",
-        {"table": table, "folder": version.path},
-    )
+    definition = f"({columns}) USING parquet {partitioning} LOCATION :folder"
+    spark.sql(f"CREATE TABLE {_quoted(target)} {definition}", {"folder": folder})
     if partition_by:
-        spark.catalog.recoverPartitions(table)
-    return spark.table(table).select(*rows.columns)
+        spark.catalog.recoverPartitions(target)
+    if known and spark.catalog.getTable(table).tableType != "VIEW":
+        # Dropping someone else's table could delete its files.
+        spark.sql(f"ALTER TABLE {_quoted(table)} RENAME TO {_quoted(f'{table}__replaced{stamp}')}")
+        known = False
+    content = f"SELECT {', '.join(map(_quoted, rows.columns))} FROM {_quoted(target)}"
+    spark.sql(f"{'ALTER' if known else 'CREATE'} VIEW {_quoted(table)} AS {content}")
+    _forget_old_versions(spark, table)
+    return spark.table(table)
 
 
 def read_published(spark: SparkSession, table: str, location: str | None = None) -> DataFrame:
@@ -45,14 +70,21 @@ def read_published(spark: SparkSession, table: str, location: str | None = None)
     versions = list_commits(spark, location or _in_warehouse(spark, table))
     if not versions:
         raise ValueError(f"nothing was published as {table!r}")
-    return spark.read.parquet(versions[-1].path)
+    return spark.read.parquet(literal(versions[-1].path))
 
 
-def read_ranks(
-    spark: SparkSession, table: str, first: int, last: int, location: str | None = None
-) -> DataFrame:
-    """The ranks from ``first`` to ``last`` of every leaderboard in a published table."""
-    return read_published(spark, table, location).where(F.col("rank").between(first, last))
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+
+
+def _forget_old_versions(spark: SparkSession, table: str) -> None:
+    """Take all but the latest few versions out of the catalog. Their files stay."""
+    database, _, name = table.rpartition(".")
+    within = f"IN {_quoted(database)}" if database else ""
+    listed = spark.sql(f"SHOW TABLES {within} LIKE :names", {"names": f"{name}__v*"}).collect()
+    versions = [row for row in listed if re.fullmatch("__v[0-9]{19}", row.tableName[len(name) :])]
+    for old in sorted(versions)[:-_VERSIONS_KEPT]:
+        spark.sql(f"DROP TABLE {_quoted(f'{old.namespace}.{old.tableName}')}")
 
 
 def _in_warehouse(spark: SparkSession, table: str) -> str:

@@ -26,7 +26,7 @@ class MatchCleaner(StreamJob):
     """Validates and deduplicates reports that arrive in ``seq`` order.
 
     The table of kept games is itself the memory of which players are taken, and each batch reads
-    only the weeks it touches. Refused lines go to a quarantine table.
+    only the days it touches. Refused lines go to a quarantine table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

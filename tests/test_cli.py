@@ -35,11 +35,20 @@ def test_from_a_log_to_a_served_board(spark, tmp_path, command):
     assert [int(line.split("\t")[0]) for line in board.read_text().splitlines()] == [*range(1, 13)]
 
     command("rank ~/decks top_three --criterion clanMax --k 3 --min-games 1")
-    spark.sql("DROP TABLE top_three")
-    page = command("lookup top_three 2 2")
+    spark.sql("DROP VIEW top_three")
+    page = command("lookup top_three --first 2 --last 2")
     assert "deck 9" in page and "deck 8" not in page
 
 
+def test_a_site_is_built_and_served_without_a_metastore(spark, command):
+    index = command("site ~/january.jsonl ~/text cli_stats cli_boards --min-games 1")
+    assert "games\tweek\t2025-01-06\t7\t8\t8\tX\t7.0" in index.splitlines()
+    spark.sql("DROP VIEW cli_boards")
+    assert len(command("lookup cli_boards").splitlines()) == 1 + 6 * (6 + 8 + 13 + 13)
+    _, line = command("page cli_boards games week --period 2025-01-06 --last 1").splitlines()
+    assert line.startswith("games\tweek\t2025-01-06\t8\t1\tX\t")
+
+
 def test_keeping_tables_up_to_date(spark, tmp_path, command):
     command("clean ~/january.jsonl ~/clean")
     command("load-games ~/clean/games ~/games")

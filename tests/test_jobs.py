@@ -4,18 +4,20 @@ from datetime import date
 
 import pytest
 
-from deckwise.jobs import end_to_end, incremental
+from deckwise.jobs import end_to_end, incremental, retraction
+from deckwise.jobs.analysis import deck_records
 from deckwise.jobs.cleaning import clean_log, import_text
 from deckwise.jobs.publishing import publish_board
 from deckwise.operators.ranking import top_decks
 from deckwise.operators.sides import flatten_games
 from deckwise.operators.stats import deck_stats
+from deckwise.sources.dataset import card_catalog
 from deckwise.sources.deck_records import record_stats
 from deckwise.sources.game_table import GameTable
 from deckwise.sources.games import read_games
 from tests.brute_force import blockers
-from tests.builders import Game, games_frame, odd_games
-from tests.comparing import assert_rows, rows
+from tests.builders import Game, deck_of, games_frame, odd_games
+from tests.comparing import assert_rows, plan_of, rows
 
 GAMES = [game._replace(seq=seq) for seq, game in enumerate(odd_games(300), 1)]
 KEPT = [GAMES[seq - 1] for seq, blocked_by in blockers(GAMES).items() if blocked_by is None]
@@ -55,11 +57,11 @@ def test_cleaning_writes_games_text_and_rejects(spark, tmp_path, log_dir):
 
 def test_a_stopped_run_resumes_until_the_log_changes(spark, tmp_path, log_dir, monkeypatch):
     def run():
-        work_dir = str(tmp_path / "work")
+        work_dir = str(tmp_path / "w[1]")
         return end_to_end.rank_log(spark, log_dir, work_dir, "resumed", "games", min_games=1)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(end_to_end, "deck_records", stop)
+        patch.setattr(end_to_end, "deck_stats", stop)
         run()
     assert not spark.catalog.tableExists("resumed")
     with monkeypatch.context() as patch:
@@ -71,6 +73,22 @@ def test_a_stopped_run_resumes_until_the_log_changes(spark, tmp_path, log_dir, m
     assert run().where("deck = 'new'").count() == 1
 
 
+def test_one_call_writes_the_kept_games_as_text_and_replaces_the_site(spark, tmp_path, log_dir):
+    end_to_end.rank_log(spark, log_dir, f"{tmp_path}/work", "texted", text_output=f"{tmp_path}/a")
+    index = end_to_end.build_site(spark, log_dir, f"{tmp_path}/b", "site_stats", "site_boards", k=1)
+    lines = rows(spark.read.text(f"{tmp_path}/a"))
+    assert len(lines) == len(KEPT) and rows(spark.read.text(f"{tmp_path}/b")) == lines
+    assert rows(index.where("grain = 'all'").select("matches", "ranked")) == [(len(KEPT), 1)] * 6
+    with pytest.raises(FileExistsError):
+        end_to_end.build_site(spark, log_dir, f"{tmp_path}/b", "site_stats", "site_boards")
+
+    (tmp_path / "one.jsonl").write_text(Game(0, "undated").report())
+    tables = ("site_stats", "site_boards")
+    index = end_to_end.build_site(spark, f"{tmp_path}/one.jsonl", f"{tmp_path}/c", *tables)
+    assert rows(index.drop("criterion")) == [("all", None, 1, 2, 0, None, None)] * 6
+    assert [spark.table(table).count() for table in tables] == [2, 0]
+
+
 def test_an_unknown_criterion_is_refused_before_any_write(spark, tmp_path, log_dir, data_dir):
     work_dir, decks = tmp_path / "work", f"{data_dir}/past_decks.parquet"
     with pytest.raises(ValueError, match="unknown criterion"):
@@ -126,3 +144,45 @@ def test_upserted_batches_count_once(spark, tmp_path):
         incremental.upsert_decks(games_frame(spark, games), decks, batch)
     expected = deck_stats(games_frame(spark, GAMES))
     assert_rows(record_stats(decks.read()).drop("change"), rows(expected))
+
+
+def test_seq_is_unique_after_merges_and_a_batch_reads_only_its_own_day(spark, tmp_path):
+    table = GameTable(spark, str(tmp_path))
+    for day, seqs in [(8, [5, 9]), (7, [1, 2]), (20, [-(2**62)])]:
+        games = [Game(seq, f"2025-01-{day:02d}T10:00:0{at}Z") for at, seq in enumerate(seqs)]
+        incremental.merge_games(games_frame(spark, games), table)
+    table.compact()
+    stored = read_games(spark, str(tmp_path)).selectExpr("seq", "substr(date, 9, 2)")
+    assert rows(stored) == [(5, "08"), (9, "08"), (10, "07"), (11, "07"), (12, "20")]
+
+    history = table.read_days_of(games_frame(spark, [Game(1, "2025-01-07T23:59:59.5Z")]))
+    assert rows(history.select("seq")) == [(1,), (2,)]
+    pushed = "GreaterThan(date,2025-01-07), LessThan(date,2025-01-07U)"
+    assert pushed in plan_of(history, "formatted")
+
+
+def test_a_stopped_retraction_counts_each_game_once(spark, tmp_path, data_dir, monkeypatch):
+    one, other = deck_of(range(8)), deck_of(range(1, 9))
+    sound = [Game(seq, cards1=one, cards2=other) for seq in (1, 2)]
+    unsound = Game(1, "2025-02-03T10:00:00Z", "cheat", one, clan1=5000, cards2="no deck")
+    games, catalog = GameTable(spark, f"{tmp_path}/games"), card_catalog(spark, data_dir)
+    games.add_games(games_frame(spark, sound), "stored")
+    games.add_games(games_frame(spark, [unsound]), "log")
+    weekly = incremental.weekly_stats_table(spark, f"{tmp_path}/weekly")
+    incremental.refresh_weekly_stats(games, weekly)
+    decks = retraction.corrected_deck_table(spark, f"{tmp_path}/decks")
+    decks.replace(deck_records(games.read().union(games.read())))
+    with pytest.raises(ValueError, match="isn't made of the stored games"):
+        retraction.retract_unsound(games, decks, catalog)
+
+    decks.replace(deck_records(games.read()))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(games, "replace", stop)
+        retraction.retract_unsound(games, decks, catalog)
+    for _ in range(2):
+        retraction.retract_unsound(games, decks, catalog)
+        assert (len(games.commits()), len(decks.commits())) == (3, 3)
+    assert_rows(flatten_games(games.read().drop("source", "week")), sound)
+    assert_rows(decks.read(), [(one, 2, 2, 100, 1.0, ["a"], 1), (other, 0, 2, 0, 0.0, ["b"], 0)])
+    incremental.refresh_weekly_stats(games, weekly)
+    assert rows(weekly.read().select("period_start").distinct()) == [(date(2024, 12, 30),)]

@@ -1,12 +1,18 @@
 """Plans have the shape that the cost at scale depends on."""
 
 import re
+from itertools import combinations
 
 import pytest
 
-from deckwise.plans import cards, decks, leaderboards, logs, matchups
+from deckwise.functions.cards import code_text, with_combinations
+from deckwise.operators import dedup
+from deckwise.operators.ranking import top_decks
+from deckwise.plans import cards, decks, estimates, leaderboards, logs, matchups
 from deckwise.scale.skew import join_skewed
-from tests.comparing import plan_of
+from deckwise.sources.dataset import past_deck_stats
+from tests.builders import Game, deck_of, games_frame
+from tests.comparing import plan_of, rows
 
 
 def test_a_line_is_parsed_once_and_without_python(spark, data_dir):
@@ -53,3 +59,39 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, con
     joined = join_skewed(skewed, skewed.groupBy("key").count(), "key").selectExpr("sum(id * count)")
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_stored_decks_are_ranked_without_a_shuffle(spark, data_dir):
+    plan = plan_of(top_decks(past_deck_stats(spark, data_dir)))
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_only_contested_games_reach_the_sweep_and_after_one_shuffle(spark, monkeypatch):
+    swept, sweep = [], dedup._sweep
+
+    def recording(games):
+        swept.append(games)
+        return sweep(games)
+
+    monkeypatch.setattr(dedup, "_sweep", recording)
+    pairs = ["AB", "CD", "BA", "EE", "FG", "GH"]
+    games = [Game(seq, player1=one, player2=other) for seq, (one, other) in enumerate(pairs)]
+    kept = dedup.dedup_games(games_frame(spark, [*games, Game(6, "later", player1="C")]))
+    assert rows(kept.select("seq")) == [(0,), (1,), (3,), (4,), (6,)]
+    (contested,) = swept
+    assert plan_of(contested).count("Exchange") == 1
+    assert rows(contested.select("seq")) == [(0,), (2,), (4,), (5,)]
+
+
+@pytest.mark.parametrize("sizes", [range(1, 9), range(2, 5), range(7, 8)])
+def test_only_subsets_of_the_wanted_sizes_are_generated(spark, sizes):
+    held = [0, 1, 10, 11, 50, 77, 98, 99]
+    found = with_combinations(spark.range(1).selectExpr(f"id + 1{deck_of(held)} card_set"), sizes)
+    assert "Filter" not in plan_of(found) and plan_of(found).count("Generate") == 1
+    wanted = sorted((deck_of(subset),) for size in sizes for subset in combinations(held, size))
+    assert rows(found.select(code_text("combination"))) == wanted
+
+
+def test_popularity_sketches_are_merged_in_two_levels(spark, data_dir):
+    exchanges = re.findall(r"Exchange.*", plan_of(estimates.approx_popular_decks(spark, data_dir)))
+    assert ["lane" in exchange for exchange in exchanges] == [False, True]

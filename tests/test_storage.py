@@ -1,20 +1,24 @@
 """Files and tables: what is written, what is read, and what a failed write leaves behind."""
 
+import gzip
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from deckwise.jobs import incremental
 from deckwise.jobs.analysis import analyze
+from deckwise.jobs.publishing import read_ranks
 from deckwise.operators.sides import flatten_games
 from deckwise.operators.stats import deck_players, deck_stats
 from deckwise.scale.skew import GROUP_ROWS_SETTING
+from deckwise.sources import deck_records
 from deckwise.sources import games as game_files
 from deckwise.sources.commits import CommitTable, KeyedTable, PartitionTable
 from deckwise.sources.deck_records import read_deck_records, read_deck_stats, record_players
-from deckwise.sources.serving import publish_table, read_ranks
-from deckwise.sources.text_files import read_numbered_lines
+from deckwise.sources.serving import publish_table
+from deckwise.sources.text_files import fingerprint, read_numbered_lines
 from tests.builders import Game, frame, games_frame, odd_games
 from tests.comparing import assert_rows, rows
 
@@ -37,6 +41,41 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, configure, split_
     )
 
 
+def test_every_file_is_read_unchanged_and_only_markers_are_skipped(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "97")
+    files = {
+        ".c.jsonl": ["\ufeffhidden and marked", "\ufeffsecond"],
+        "2025-01-01T10:00.jsonl": ["with a colon"],
+        "_b %41.jsonl": ["hidden", ""],
+        "_held/d.jsonl.gz": ["\ufeffcompressed"],
+        "a[1].jsonl": ["plain"],
+        "marked.jsonl": ["\ufeffsame", *["same"] * 100],
+    }
+    folder = tmp_path / "log{s}"
+    markers = dict.fromkeys(["_SUCCESS", ".gone.crc", "x.crc", "_temporary/0/part"], ["no data"])
+    fingerprints = []
+    for name, lines in (files | markers).items():
+        content = "".join(f"{line}\n" for line in lines).encode()
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        fingerprints.append(fingerprint(spark, str(folder)))
+    assert len(set(fingerprints)) == len(set(fingerprints[: len(files)])) == len(files)
+
+    numbered = [
+        (number, name.split("/")[-1], line)
+        for name, lines in files.items()
+        for number, line in enumerate(lines, 1)
+    ]
+    assert_rows(
+        read_numbered_lines(spark, str(folder)),
+        [(seq, *entry) for seq, entry in enumerate(numbered, 1)],
+    )
+    assert read_numbered_lines(spark, str(folder / ".c.jsonl")).count() == 2
+    assert read_numbered_lines(spark, f"{tmp_path}/lo*").count() == len(numbered)
+    with pytest.raises(FileNotFoundError):
+        read_numbered_lines(spark, f"{tmp_path}/absent")
+
+
 def test_text_files_in_name_order_are_sorted_by_date_and_seq(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     games = [game._replace(crown2=game.seq) for game in odd_games(300)]
@@ -60,7 +99,7 @@ def test_one_month_is_read_without_opening_the_others(spark, tmp_path):
     assert_rows(flatten_games(january.drop("month")), games[:1])
 
 
-def test_records_are_ordered_and_a_crowded_deck_continues_on_more_rows(spark, tmp_path, configure):
+def test_records_are_ordered_and_a_crowded_deck_is_one_row_too(spark, tmp_path, configure):
     configure(GROUP_ROWS_SETTING, 100)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     games = games_frame(
@@ -74,11 +113,30 @@ def test_records_are_ordered_and_a_crowded_deck_continues_on_more_rows(spark, tm
     records = [record for file in files for record in pq.read_table(file).to_pylist()]
     decks = [record["deck"] for record in records]
     assert list(records[0]) == ["deck", "victories", "games", "clan_max", "strength", "player_ids"]
-    assert decks == sorted(decks) and decks.count("X") == 10 and len(decks) == 60
-    assert max(len(record["player_ids"]) for record in records) < 150
+    assert decks == sorted(decks) and len(set(decks)) == len(decks) == 51
+    assert sum(record["victories"] for record in records) == 1000
+    assert sum(record["games"] for record in records) == 2000
     assert_rows(read_deck_stats(spark, output), rows(deck_stats(games)))
     assert_rows(record_players(read_deck_records(spark, output)), rows(deck_players(games)))
 
+    table = incremental.deck_table(spark, str(tmp_path / "table"))
+    table.replace(read_deck_records(spark, output))
+    incremental.upsert_decks(games, table, "again")
+    totals = spark.read.parquet(table.commits()[-1].path).selectExpr("count(*)", "sum(games)")
+    assert rows(totals) == [(51, 4000)]
+
+
+def test_an_oversized_set_is_refused_and_fits_the_split_layout(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deck_records, "MAX_SET_BYTES", 1000)
+    games = games_frame(spark, [Game(seq, player1=f"p{seq}") for seq in range(100)])
+    source = str(tmp_path / "games")
+    game_files.write_games(games, source)
+    with pytest.raises(PySparkException, match="deck X do not fit one row"):
+        analyze(spark, source, f"{tmp_path}/records")
+    analyze(spark, source, f"{tmp_path}/split", layout="split")
+    assert_rows(read_deck_stats(spark, f"{tmp_path}/split/stats"), rows(deck_stats(games)))
+    assert_rows(spark.read.parquet(f"{tmp_path}/split/players"), rows(deck_players(games)))
+
 
 @pytest.mark.parametrize(
     "write", [game_files.write_games, game_files.write_games_by_month, game_files.write_games_text]
@@ -104,6 +162,25 @@ def test_a_label_is_applied_once_and_unfinished_writes_are_ignored(spark, tmp_pa
         table.add(table.read(), "../elsewhere")
 
 
+def test_a_path_that_looks_like_a_pattern_holds_a_table_like_any_other(spark, tmp_path):
+    table = PartitionTable(spark, f"{tmp_path}/t[1]", PAIRS, "key")
+    for value in (1, 2):
+        table.add(frame(spark, [(value, "a")], PAIRS), "once")
+    assert len(table.commits()) == 1 and rows(table.read()) == [(1, "a")]
+    for partition_by in ([], ["key"]):
+        published = publish_table(table.read(), "patterned", f"{tmp_path}/{{p,*}}", partition_by)
+        assert rows(published) == [(1, "a")]
+
+
+def test_a_hundred_batches_leave_few_live_commits_and_rewrite_little(spark, tmp_path):
+    table = CommitTable(spark, str(tmp_path), "id BIGINT", compact_after=16)
+    for batch in range(100):
+        table.add(spark.range(batch, batch + 1, numPartitions=1), f"batch-{batch}")
+        assert len(table.live_commits()) <= 16
+    assert rows(table.read()) == [(batch,) for batch in range(100)]
+    assert table.has("batch-3") and table.read_commits(table.commits()).count() < 350
+
+
 def test_a_commit_replaces_only_its_own_partitions(spark, tmp_path):
     table = PartitionTable(spark, str(tmp_path), PAIRS, "key")
     table.add(frame(spark, [(1, "a"), (2, "a"), (3, "b")], PAIRS))
