@@ -73,7 +73,8 @@ class BlockMaxIndex:
         queries, terms = np.divmod(np.unique(queries * width + terms), width)
         offsets = offsets_of(np.bincount(queries))
         for query in np.flatnonzero(np.bincount(queries, self.term_max[terms]) >= threshold):
-            for entry, score in self.retrieve(terms[offsets[query] : offsets[query + 1]], threshold):
+            its_terms = terms[offsets[query] : offsets[query + 1]]
+            for entry, score in self.retrieve(its_terms, threshold):
                 yield query, entry, score
 
     def retrieve(self, terms: Iterable[int], threshold: float) -> Iterator[tuple[int, float]]:

@@ -1,8 +1,8 @@
 """A chat template that can be read back exactly, written with Spark's own functions.
 
-A conversation is ``<s>`` followed by ``<|role|>``, a line feed, the text and ``</s>`` for each turn.
-A control string within a text or role gets a backslash after its first character, and one more if
-it has some there already. All other text stays as it is.
+A conversation is ``<s>`` followed by ``<|role|>``, a line feed, the text and ``</s>`` for each
+turn. A control string within a text or role gets a backslash after its first character, and one
+more if it has some there already. All other text stays as it is.
 """
 
 import re
@@ -61,8 +61,9 @@ def format_branches(turns: DataFrame) -> DataFrame:
     )
     piece = F.concat("header", "body", F.lit(END_OF_TURN))
     so_far = F.sum(F.length(piece)).over(Window.partitionBy(*_BRANCH).orderBy("position"))
-    start = len(BEGIN) + so_far - len(END_OF_TURN) - F.length("body")
-    span = F.when(F.col("trained"), F.struct(start.alias("start"), F.length("body").alias("length")))
+    length = F.length("body")
+    start = len(BEGIN) + so_far - len(END_OF_TURN) - length
+    span = F.when(F.col("trained"), F.struct(start.alias("start"), length.alias("length")))
     return (
         parts.withColumn("turn", F.struct("position", piece.alias("piece"), span.alias("span")))
         .groupBy(*_BRANCH, "branch_score")
@@ -95,7 +96,7 @@ def masked_texts(text: Column, loss_mask: Column) -> Column:
 
 
 def read_back(examples: DataFrame) -> DataFrame:
-    """Sizes and SHA-256 digests of what formatted examples hold, to audit them against their source.
+    """Sizes and SHA-256 digests of formatted examples, to audit them against their source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn; ``loss_chars`` and
     ``loss_sha256`` cover all text under the loss mask, with nothing in between.

@@ -117,7 +117,7 @@ def open_matches(contenders: DataFrame, threshold: int, tile_nodes: int = TILE_N
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Recut sorted batches between tiles. Most tiles have a few rows, so many are merged at once."""
+    """Recut sorted batches between tiles. Most are tiny, so many are merged at once."""
     unfinished = []
     for batch in batches:
         rows = pa.Table.from_batches([*unfinished, batch])
@@ -138,7 +138,7 @@ def _run_ends(*keys: np.ndarray) -> np.ndarray:
 
 
 def _merge_tiles(postings: pa.Table, threshold: int) -> pa.Table:
-    """Count collisions between the blocks of each tile. A pair belongs to the first list it shares."""
+    """Count collisions within each tile. A pair belongs to the first list that it shares."""
     tile, entry, block, other, node, component = (
         column.to_numpy() for column in postings.drop_columns("entries").columns
     )

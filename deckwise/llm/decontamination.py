@@ -2,8 +2,8 @@
 
 Questions and answers are the entries of a BM25 index. Every document is cut into passages that
 overlap by the length of the longest item, so that any quotation lies wholly within one. Each
-passage is a query; for all that it retrieves, the overlap with question and answer is then measured.
-The corpus is only scanned, never shuffled.
+passage is a query; for all that it retrieves, the overlap with question and answer is then
+measured. The corpus is only scanned, never shuffled.
 """
 
 from dataclasses import dataclass

@@ -1,4 +1,4 @@
-"""Transducers that undo the usual disguises of an identifier and remember where each piece stood."""
+"""Transducers that undo the disguises of an identifier and remember where each piece stood."""
 
 import re
 import unicodedata
@@ -98,8 +98,9 @@ _DOT = _in_brackets(r"\.", *DOT_NAMES) + "| (?ai:dot) |_(?ai:dot)_"
 _LABEL = "[A-Za-z0-9-]{1,63}+"
 # A bare "at" is an everyday word. It counts before a name with a disguised dot, or if it stands out
 # in capitals between lower-case names.
-_BARE_AT = rf" (?ai:at) (?=(?:{_LABEL}\.){{0,4}}{_LABEL}(?:{_DOT})[A-Za-z])| AT (?=[a-z0-9-]++\.[a-z])"
-_AT = _in_brackets("@", *AT_NAMES) + f"| @ |_(?ai:at)_|{_BARE_AT}"
+_BARE_AT = rf" (?ai:at) (?=(?:{_LABEL}\.){{0,4}}{_LABEL}(?:{_DOT})[A-Za-z])"
+_LOUD_AT = r" AT (?=[a-z0-9-]++\.[a-z])"
+_AT = _in_brackets("@", *AT_NAMES) + f"| @ |_(?ai:at)_|{_BARE_AT}|{_LOUD_AT}"
 _WHOLE_NUMBER = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 
 TRANSDUCERS = (

@@ -44,8 +44,8 @@ def store_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame
 
 
 def _write(frame: DataFrame, path: str) -> DataFrame:
-    """Shuffle files go as soon as the table is written. Spark would keep them until its next garbage
-    collection, so that a job of several steps needed the disk space of all of them at once."""
+    """Shuffle files go as soon as the table is written. Spark would keep them until it collects
+    garbage, and a job of several steps would need the disk space of all of them at once."""
     spark = frame.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")

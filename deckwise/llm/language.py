@@ -89,9 +89,9 @@ def identify_languages(
     """One row for each ``(key, text, declared, host)`` row; other columns are ignored.
 
     The columns are ``key``, ``language``, ``confidence`` (its posterior), ``text_language`` (by the
-    text alone), ``declared`` and ``accepted``: the text has letters, and is in a known language with
-    at least ``min_confidence``. A null declaration or host is no evidence. A text that is null or
-    has no letters casts no vote and gets the language of its other evidence. Repeated rows each
+    text alone), ``declared`` and ``accepted``: the text has letters, and is in a known language
+    with at least ``min_confidence``. A null declaration or host is no evidence. A text that is null
+    or has no letters casts no vote and gets the language of its other evidence. Repeated rows each
     vote, and ties go to the first language in alphabetical order.
     """
     width = len(model.languages)

@@ -48,7 +48,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     return map_texts(
         docs.select("doc_id", "text"),
-        lambda texts: [_spans_of_batch(texts)],
+        lambda texts: [spans_of_batch(texts)],
         "spans array<struct<kind: string, start: long, end: long, disguised: boolean>>",
     )
 
@@ -80,7 +80,9 @@ def detect(text: str) -> Iterator[Span]:
         ("card", _CARD, _is_card),
         ("phone", _PHONE, lambda number: 9 <= sum(map(str.isdigit, number)) <= 15),
     ):
-        yield from (Span(kind, *found.span()) for found in pattern.finditer(text) if valid(found[0]))
+        for found in pattern.finditer(text):
+            if valid(found[0]):
+                yield Span(kind, *found.span())
 
 
 def mask(text: str, spans: Iterable[Span]) -> str:
@@ -115,7 +117,8 @@ def _is_card(number: str) -> bool:
     return 12 <= len(digits) <= 19 and luhn % 10 == 0
 
 
-def _spans_of_batch(texts: pa.Array) -> list[list[Span]]:
+def spans_of_batch(texts: pa.Array) -> list[list[Span]]:
+    """The identifiers of each text; a null one has none."""
     spans = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(pc.match_substring_regex(texts, _TELLTALE).fill_null(False)):
         spans[row] = find_spans(texts[row].as_py())
@@ -125,7 +128,7 @@ def _spans_of_batch(texts: pa.Array) -> list[list[Span]]:
 def _masked(text: Column) -> Column:
     @F.arrow_udf("string")
     def mask_batch(texts: pa.Array) -> pa.Array:
-        spans = _spans_of_batch(texts)
+        spans = spans_of_batch(texts)
         changed = [mask(texts[row].as_py(), found) for row, found in enumerate(spans) if found]
         affected = pa.array([bool(found) for found in spans], pa.bool_())
         return pc.replace_with_mask(texts, affected, pa.array(changed, texts.type))

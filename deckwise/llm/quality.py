@@ -62,7 +62,7 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` from 0 to 1 for every ``(doc_id, text)`` row, repeated ones included.
+    """``doc_id`` and ``score`` from 0 to 1 for every ``(doc_id, text)`` row, repeats included.
 
     A text that is null or has no words scores 0. Other columns are ignored.
     """

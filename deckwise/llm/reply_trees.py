@@ -2,8 +2,8 @@
 
 A *jump* leads from a message to the ancestor that is 1, 2, 4, ... steps above it, and each table of
 jumps is the self-join of the one before. So a tree of depth ``d`` takes ``log d`` joins. The last
-table sums up every root-to-leaf path; only the chosen paths are then spelled out, by the same jumps.
-Texts stay out of all that, and only Spark's own functions are used.
+table sums up every root-to-leaf path; only the chosen paths are then spelled out, by the same
+jumps. Texts stay out of all that, and only Spark's own functions are used.
 """
 
 from pyspark.sql import DataFrame

@@ -5,8 +5,8 @@ vector is the mean of its words'. A linear softmax turns that into class probabi
 layers are trained together. A misspelling that was never seen still has most n-grams of its word.
 
 Abuse is often two words in a hundred, which plain training loses in the noise of the other 98. So
-each subword's vector moves at a rate set by how clearly that subword leans towards toxic texts, much
-as Wang and Manning (2012) scale features by their log-count ratio.
+each subword's vector moves at a rate set by how clearly that subword leans towards toxic texts,
+much as Wang and Manning (2012) scale features by their log-count ratio.
 """
 
 from collections.abc import Iterator
@@ -53,7 +53,8 @@ class ToxicityModel:
         words = Words.folded(texts)
         buckets, offsets = words.subwords(GRAM_SIZES, BUCKETS)
         of_words = mean_lists(logits.take(buckets, axis=0), offsets)
-        return softmax(mean_lists(of_words.take(words.ids, axis=0), words.offsets) + self.bias)[:, 1]
+        of_texts = mean_lists(of_words.take(words.ids, axis=0), words.offsets)
+        return softmax(of_texts + self.bias)[:, 1]
 
 
 class _Bags(NamedTuple):
@@ -73,13 +74,13 @@ def fit_toxicity(
     weighted back to the true shares. Null and other labels are left out. If a class is missing, all
     texts get the smoothed share of toxic labels, which is one half without any labels.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
-    sample = sample_texts(docs, known, max_rows, max_bytes)
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
+    sample = sample_texts(docs, known.where("label IN (0, 1)"), max_rows, max_bytes)
     return train(sample.groupBy("text", "label").agg(F.avg("weight").alias("weight")).toArrow())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` from 0 to 1 for every ``(doc_id, text)`` row, repeated ones included.
+    """``doc_id`` and ``score`` from 0 to 1 for every ``(doc_id, text)`` row, repeats included.
 
     A text that is null or has no words is scored by the bias alone. Other columns are ignored.
     """
