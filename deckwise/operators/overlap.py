@@ -22,6 +22,7 @@ from deckwise.operators.ranking import best_first
 from deckwise.scale.scratch import materialize
 from deckwise.scale.skew import as_lookup, join_skewed, task_count
 from deckwise.scale.top import top_rows
+from deckwise.scale.workers import ship_library
 
 # Decks that agree in these get the same offers.
 _ASKER = ["crew", "players"]
@@ -120,6 +121,7 @@ def _through_blocks(
     askers: DataFrame, leaders: DataFrame, k: int, hubs: int, block_decks: int
 ) -> DataFrame:
     """Offer the best decks among those that share a player who isn't a hub of both."""
+    ship_library(askers.sparkSession)
     both = askers.unionByName(leaders.drop("rank"), allowMissingColumns=True)
     seats = (
         both.selectExpr("*", "deck IS NULL AS asks", "posexplode(crew) AS (at, player)")

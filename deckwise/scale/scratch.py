@@ -31,7 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The scratch folder of this application, which is removed when it ends."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         file_system, folder = resolve(spark, f"{shared_folder(spark)}/deckwise-{uuid.uuid4().hex}")
@@ -43,7 +44,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that doesn't exist yet and lasts as long as the application or enclosing scope."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
