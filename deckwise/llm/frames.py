@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from deckwise.llm.arrays import offsets_of
 from deckwise.scale.scratch import scratch_path, scratch_scope
 from deckwise.scale.skew import task_count
+from deckwise.scale.workers import ship_library
 
 SLICE_BYTES = 2 << 20
 BROADCAST_BYTES = 8 << 20
@@ -106,6 +107,7 @@ def scan_texts(
             for part in text_slices(batch, slice_bytes):
                 yield pa.record_batch(list(emit(part)), schema=arrow_schema)
 
+    ship_library(rows.sparkSession)
     return spread_small(rows).withColumn("text", whole_text()).mapInArrow(scan, schema)
 
 
@@ -123,9 +125,23 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], fields:
 def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply ``compute`` to groups that the caller has bounded, spread over all tasks.
+    """Apply ``compute`` to groups that the caller has bounded, spread over all tasks."""
+    return _grouped(rows, keys).applyInArrow(lambda group: compute(group), schema)
 
-    Adaptive execution goes by bytes, and would leave small but costly groups to a few tasks.
-    """
-    spread = rows.repartition(task_count(rows.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(lambda group: compute(group), schema)
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """The same for the rows that two tables have under each key; either side may be empty."""
+    both = _grouped(left, keys).cogroup(_grouped(right, keys))
+    return both.applyInArrow(lambda one, other: compute(one, other), schema)
+
+
+def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Adaptive execution goes by bytes, and would leave small but costly groups to a few tasks."""
+    ship_library(rows.sparkSession)
+    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)

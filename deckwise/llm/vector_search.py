@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from deckwise.llm.arrays import from_lists
-from deckwise.llm.frames import map_groups, store
+from deckwise.llm.frames import map_cogroups, map_groups, store
 from deckwise.llm.metric_tree import PAGE_ENTRIES, BestFirstSearch, Page, build_tree
-from deckwise.scale.skew import task_count
 from deckwise.scale.top import top_rows
 
 PART_ROWS = 16_384
@@ -70,16 +69,12 @@ def search_index(
     """Search every tree of a stored index with every block of queries, and merge the findings."""
     dealt, blocks = _deal(queries, "block", block_rows)
     last_shard = index.agg(F.max("shard")).first()[0] or 0
-    pages, questions = (
-        side.repartition(task_count(index.sparkSession), "shard", "block").groupBy("shard", "block")
-        for side in (
-            index.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))")),
-            dealt.withColumn("shard", F.expr(f"explode(sequence(0L, {last_shard}L))")),
-        )
-    )
-    search = partial(_search_tree, k=k, dtype={"long": np.int64, "double": np.float64}[score_type])
-    found = pages.cogroup(questions).applyInArrow(
-        lambda tree, block: search(tree, block), f"query_id long, vec_id long, score {score_type}"
+    found = map_cogroups(
+        index.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))")),
+        dealt.withColumn("shard", F.expr(f"explode(sequence(0L, {last_shard}L))")),
+        ["shard", "block"],
+        partial(_search_tree, k=k, dtype={"long": np.int64, "double": np.float64}[score_type]),
+        f"query_id long, vec_id long, score {score_type}",
     )
     best = top_rows(found, [F.desc("score"), F.asc("vec_id")], k, per=["query_id"])
     return best.select("query_id", "rank", "vec_id", "score")
