@@ -4,10 +4,14 @@ The count tables are about as large as the corpus, so they are never broadcast,
 single tokens. Instead the corpus is cut into blocks of a few megabytes. Each block sends its
 distinct n-grams, with its own counts, to hash buckets; a bucket adds them up and answers every
 block with the totals, in the order asked. However frequent an n-gram is, it travels once per block.
+Pairs and longer n-grams are nearly all distinct, so they go in two waves, which halves the disk
+used.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 from math import ceil
 from typing import Self
 
@@ -30,6 +34,7 @@ _BLOCK = """doc_ids array<long>, trains array<boolean>, lengths array<long>, voc
     ids binary"""
 _REQUEST = "bucket long, block long, grams array<long>, counts array<int>"
 _REPLY = "bucket long, block long, totals array<long>, first_seen long"
+_BUNDLE = "bucket long, block long, totals binary, first_seen long"
 
 
 @dataclass(frozen=True)
@@ -96,8 +101,9 @@ class CountedCorpus:
 
         def meet(block: pa.Table, replies: pa.Table) -> pa.Table:
             replies = replies.sort_by("bucket")
-            of_order = [replies["totals"].filter(replies["n"].to_numpy() == n) for n in orders]
-            return compute(Block.decode(block, 0), [from_lists(lists)[0] for lists in of_order])
+            waves = (replies["totals"].filter(replies["n"].to_numpy() == n) for n in orders)
+            totals = [np.concatenate([inflate(wave) for wave in of.to_pylist()]) for of in waves]
+            return compute(Block.decode(block, 0), totals)
 
         tasks = task_count(self.blocks.sparkSession)
         blocks, replies = (
@@ -122,11 +128,13 @@ def count_grams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) ->
     )
     buckets = max(4 * task_count(texts.sparkSession), ceil(size.tokens / BUCKET_TOKENS))
 
-    replies = None
+    bundles = []
     for n in range(1, order + 1):
-        answers = map_groups(_requests(blocks, n, buckets), ["bucket"], _answer, _REPLY)
-        stored = store(answers.withColumn("n", F.lit(n)))
-        replies = stored if replies is None else replies.union(stored)
+        for wave in pairwise([0, buckets] if n == 1 else [0, buckets // 2, buckets]):
+            answers = map_groups(_requests(blocks, n, buckets, *wave), ["bucket"], _answer, _REPLY)
+            bundled = map_groups(answers, ["block"], _bundle, _BUNDLE)
+            bundles.append(store(bundled.withColumn("n", F.lit(n))))
+    replies = reduce(DataFrame.union, bundles)
     vocabulary = replies.where("n = 1").agg(F.sum("first_seen")).first()[0] or 0
     totals = Totals(size.train_documents, size.train_tokens, vocabulary)
     return CountedCorpus(blocks, replies.drop("first_seen"), order, totals)
@@ -141,7 +149,9 @@ def _encode_block(rows: pa.RecordBatch) -> list:
     return [*lists, [deflate(vocabulary)], [deflate(ids)]]
 
 
-def _requests(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
+def _requests(blocks: DataFrame, order: int, buckets: int, first: int, stop: int) -> DataFrame:
+    """What each block asks of the buckets from ``first`` up to ``stop``."""
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, number in enumerate(batch["block"].to_pylist()):
@@ -157,7 +167,7 @@ def _requests(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
                         "grams": to_lists(grams.view(np.int64), offsets_of(sizes)),
                         "counts": to_lists(counts.astype(np.int32), offsets_of(sizes)),
                     }
-                )
+                ).filter((first <= bucket) & (bucket < stop))
 
     return blocks.mapInArrow(ask, _REQUEST)
 
@@ -174,3 +184,14 @@ def _answer(requests: pa.Table) -> pa.Table:
         .append_column("totals", to_lists(totals[slots], offsets))
         .append_column("first_seen", pa.array(first_seen))
     )
+
+
+def _bundle(replies: pa.Table) -> pa.Table:
+    """One block's replies of one wave as a single compressed row."""
+    replies = replies.sort_by("bucket")
+    return (
+        replies.select(["bucket", "block"])
+        .slice(0, 1)
+        .append_column("totals", [[deflate(from_lists(replies["totals"])[0])]])
+        .append_column("first_seen", [[replies["first_seen"].to_numpy().sum()]])
+    )

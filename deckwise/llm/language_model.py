@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.llm.arrays import owners_of, sum_lists
-from deckwise.llm.frames import map_groups
+from deckwise.llm.frames import map_groups, store
 from deckwise.llm.gram_counts import BLOCK_BYTES, Block, CountedCorpus, Totals, count_grams
 
 MAX_ORDER = 4
@@ -72,7 +72,7 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
     weights = np.repeat((usable / usable.sum(axis=1, keepdims=True))[:, None], _GRADES, axis=1)
     fit = partial(_fit_bucket, uniform=1 / (corpus.totals.vocabulary + 1))
     fitted = map_groups(tally, ["bucket"], fit, "bucket long, weights array<double>")
-    for bucket, learned in fitted.collect():
+    for bucket, learned in store(fitted).collect():
         weights[divmod(bucket, _GRADES)][: len(learned)] = learned
     return weights
 
