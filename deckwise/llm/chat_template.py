@@ -19,6 +19,7 @@ CONTROL_STRINGS = ("<s>", "</s>", "<|", "|>", "[INST]", "[/INST]")
 TRAINED_ROLE = "assistant"
 
 _BRANCH = ["conv_id", "branch"]
+_PAGE_CHARS = 1024
 
 
 def _inside_control_strings(backslash: str) -> str:
@@ -89,10 +90,20 @@ def parse_turns(text: Column) -> Column:
 
 
 def masked_texts(text: Column, loss_mask: Column) -> Column:
-    """The original of each text under the loss mask."""
-    return F.transform(
-        loss_mask, lambda span: unescape(F.substring(text, span["start"] + 1, span["length"]))
-    )
+    """The original of each text under the loss mask.
+
+    Spark counts code points from the start of a string, so the text is first cut into pages. That
+    keeps the work linear in a very long conversation.
+    """
+
+    def under(span: Column, pages: Column) -> Column:
+        page, within = F.floor(span["start"] / _PAGE_CHARS), span["start"] % _PAGE_CHARS
+        touched = F.slice(pages, page + 1, F.ceil((within + span["length"]) / _PAGE_CHARS))
+        return unescape(F.substring(F.array_join(touched, ""), within + 1, span["length"]))
+
+    # Passing the pages in as a lambda's argument has them cut once, and not for every span.
+    once = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0))
+    return F.transform(once, lambda pages: F.transform(loss_mask, lambda at: under(at, pages)))[0]
 
 
 def read_back(examples: DataFrame) -> DataFrame:
