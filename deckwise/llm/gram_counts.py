@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.llm.arrays import deflate, from_lists, inflate, offsets_of, scramble, to_lists
-from deckwise.llm.frames import map_groups, scan_texts, store
+from deckwise.llm.frames import map_cogroups, map_groups, scan_texts, store
 from deckwise.llm.words import Words
 from deckwise.scale.skew import task_count
 
@@ -105,12 +105,7 @@ class CountedCorpus:
             totals = [np.concatenate([inflate(wave) for wave in of.to_pylist()]) for of in waves]
             return compute(Block.decode(block, 0), totals)
 
-        tasks = task_count(self.blocks.sparkSession)
-        blocks, replies = (
-            side.repartition(tasks, "block").groupBy("block")
-            for side in (self.blocks, self.replies)
-        )
-        return blocks.cogroup(replies).applyInArrow(meet, schema)
+        return map_cogroups(self.blocks, self.replies, ["block"], meet, schema)
 
 
 def count_grams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -> CountedCorpus:
