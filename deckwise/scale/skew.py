@@ -10,6 +10,8 @@ from deckwise.scale.scratch import materialize
 GROUP_ROWS_SETTING = "spark.deckwise.maxGroupRows"
 DEFAULT_GROUP_ROWS = 500_000
 
+_WORTH_COUNTING_BYTES = 256 << 20
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task may take; larger groups are split.
@@ -26,9 +28,10 @@ def split_hot_keys(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     """Divide rows into those whose key fits one task and the others, ``None`` if there are none.
 
     Keys are counted by their hash. A collision only sends a small group along with the hot ones.
+    A small input, such as a stream's batch, may have too few rows in all, a far cheaper count.
     """
     limit = max_group_rows(frame.sparkSession)
-    if frame.select().limit(limit + 1).count() <= limit:
+    if estimated_bytes(frame) < _WORTH_COUNTING_BYTES and frame.count() <= limit:
         return frame, None
     hashed = frame.withColumn("_key_hash", F.xxhash64(*keys))
     hot = materialize(hashed.groupBy("_key_hash").count().where(f"count > {limit}"))
@@ -41,6 +44,11 @@ def split_hot_keys(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     )
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a DataFrame's size. For a stored table, that is the size of its files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def as_lookup(stored: DataFrame) -> DataFrame:
     """Mark a stored table for a join: broadcast if its files are small enough, else shuffled.
 
@@ -48,8 +56,7 @@ def as_lookup(stored: DataFrame) -> DataFrame:
     estimate that ignores ``explode``. In a shuffle join, adaptive execution splits hot partitions.
     """
     limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return stored.hint("broadcast" if size <= limit else "merge")
+    return stored.hint("broadcast" if estimated_bytes(stored) <= limit else "merge")
 
 
 def join_skewed(
