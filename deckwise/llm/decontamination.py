@@ -7,19 +7,22 @@ measured. The corpus is only scanned, never shuffled.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.llm.arrays import offsets_of, owners_of
 from deckwise.llm.bm25 import BlockMaxIndex
-from deckwise.llm.frames import doc_key, filter_by_key, scan_texts, store, whole_text
+from deckwise.llm.frames import doc_key, filter_by_key, scan_texts, store, text_slices, whole_text
 from deckwise.llm.words import Words, run_hashes, shingles
 from deckwise.scale.skew import join_skewed
+from deckwise.scale.workers import ship_library
 
 _LEAK = """doc_key struct<doc_id: long, text_hash: long>, item_id long, matched_words long,
     bm25 double, question_overlap double, answer_overlap double"""
@@ -62,18 +65,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     a repeated item counts once, and other columns are ignored. An item of fewer than ``min_words``
     words can't be told from ordinary text and is never found.
     """
-    parts = (whole_text(name).alias(name) for name in ("question", "answer"))
-    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    size = items.agg(F.expr("sum(octet_length(question) + octet_length(answer) + 8)")).first()[0]
-    shards = ceil((size or 1) / rules.shard_bytes)
     texts = docs.select(doc_key(docs).alias("doc_key"), "text")
-
-    leaks = None
-    for shard in range(shards):
-        some = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard)
-        found = _scan(texts, _Benchmark(some.toArrow(), rules))
-        leaks = found if leaks is None else leaks.union(found)
-    return leaks.select("doc_key.doc_id", "*")
+    found = (_scan(texts, _share(shard, rules)) for shard in _shards(items, rules))
+    return reduce(DataFrame.union, found).select("doc_key.doc_id", "*")
 
 
 def flag_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -99,8 +93,39 @@ def flag_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows of ``docs`` in which ``find_leaks`` finds nothing, with all their columns."""
-    return filter_by_key(docs, find_leaks(docs, items, rules), "anti")
+    """The rows of ``docs`` in which ``find_leaks`` finds nothing, with all their columns.
+
+    With a benchmark that fits one shard this is a plain filter; a larger one takes a join.
+    """
+    first, *more = _shards(items, rules)
+    if more:
+        return filter_by_key(docs, find_leaks(docs, items, rules), "anti")
+    benchmark = _share(first, rules)
+
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        clean = []
+        for part in text_slices(pa.record_batch({"text": texts})):
+            leaking = {row for row, _ in benchmark.value.leaks(part["text"])}
+            clean += [row not in leaking for row in range(len(part))]
+        return pa.array(clean, pa.bool_())
+
+    return docs.where(is_clean(whole_text()))
+
+
+def _shards(items: DataFrame, rules: LeakRules) -> list[DataFrame]:
+    """The distinct items in parts of about ``shard_bytes``."""
+    parts = (whole_text(name).alias(name) for name in ("question", "answer"))
+    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
+    size = items.agg(F.expr("sum(octet_length(question) + octet_length(answer) + 8)")).first()[0]
+    count = ceil((size or 1) / rules.shard_bytes)
+    shard = F.pmod(F.xxhash64(*items.columns), F.lit(count))
+    return [items.where(shard == number) for number in range(count)]
+
+
+def _share(shard: DataFrame, rules: LeakRules) -> Broadcast:
+    ship_library(shard.sparkSession)
+    return shard.sparkSession.sparkContext.broadcast(_Benchmark(shard.toArrow(), rules))
 
 
 class _Benchmark:
@@ -158,18 +183,16 @@ class _Benchmark:
         return covered, covered / len(words)
 
 
-def _scan(texts: DataFrame, benchmark: _Benchmark) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(benchmark)
-
+def _scan(texts: DataFrame, benchmark: Broadcast) -> DataFrame:
     def emit(part: pa.RecordBatch) -> list:
-        found = shared.value.leaks(part["text"])
+        found = benchmark.value.leaks(part["text"])
         return [
             part["doc_key"].take(pa.array([row for row, _ in found], pa.int64())),
-            [shared.value.item_ids[item] for _, item in found],
+            [benchmark.value.item_ids[item] for _, item in found],
             *([getattr(leak, name) for leak in found.values()] for name in _Leak._fields),
         ]
 
     try:
         return store(scan_texts(texts, emit, _LEAK))
     finally:
-        shared.destroy()
+        benchmark.destroy()

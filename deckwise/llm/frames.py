@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from deckwise.llm.arrays import offsets_of
 from deckwise.scale.scratch import scratch_path, scratch_scope
-from deckwise.scale.skew import task_count
+from deckwise.scale.skew import estimated_bytes, task_count
 from deckwise.scale.workers import ship_library
+from deckwise.sources.filesystem import read_parquet
 
 SLICE_BYTES = 2 << 20
 BROADCAST_BYTES = 8 << 20
@@ -54,20 +55,16 @@ def _write(frame: DataFrame, path: str) -> DataFrame:
         frame.write.parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def _file_bytes(frame: DataFrame) -> int:
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return read_parquet(spark, frame.schema, path)
 
 
 def key_lookup(stored: DataFrame) -> DataFrame:
     """Mark a stored table of ids and hashes for a join: broadcast if small, else shuffled.
 
-    Hashes don't compress, so the size of the files bounds the size in memory. That allows a higher
-    limit than Spark's own, which often saves shuffling the texts on the other side.
+    Distinct keys hardly compress, so the size of the files bounds the size in memory. That allows a
+    higher limit than Spark's own, which often saves shuffling the texts on the other side.
     """
-    return stored.hint("broadcast" if _file_bytes(stored) <= BROADCAST_BYTES else "merge")
+    return stored.hint("broadcast" if estimated_bytes(stored) <= BROADCAST_BYTES else "merge")
 
 
 def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -79,7 +76,7 @@ def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def spread_small(frame: DataFrame) -> DataFrame:
     """Deal out an input that is too small to give every core a file split of its own."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if _file_bytes(frame) < cores * _SPLIT_BYTES else frame
+    return frame.repartition(cores) if estimated_bytes(frame) < cores * _SPLIT_BYTES else frame
 
 
 def text_slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

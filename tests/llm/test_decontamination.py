@@ -78,7 +78,9 @@ def test_items_are_found_at_any_place_and_in_any_shard(spark):
     ]
     clean = [prose(chance, 300) for _ in range(100)]
     docs = documents(spark, as_rows(texts + clean))
-    leaks = find_leaks(docs, frame(spark, items, ITEMS), LeakRules(shard_bytes=5000))
+    benchmark, in_shards = frame(spark, items, ITEMS), LeakRules(shard_bytes=5000)
+    assert drop_leaks(docs, benchmark, in_shards).count() == len(clean)
+    leaks = find_leaks(docs, benchmark, in_shards)
     assert_rows(
         leaks.select("doc_id", "item_id", "question_overlap"),
         [(doc_id, doc_id % 30, 1.0) for doc_id in range(301)],
