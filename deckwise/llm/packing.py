@@ -114,7 +114,7 @@ def pack_documents(
 
 def _cut(docs: pa.RecordBatch, tokenizer: Tokenizer, capacity: int) -> list:
     signed = signatures(*shingles(Words.lowered(docs["text"]), _SHINGLE_WORDS), _CLUSTERS_PER_TEXT)
-    encoded = tokenizer.encode(docs["text"].to_pylist())
+    encoded = tokenizer.encode(docs["text"])
     cuts = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), capacity)]
     pieces = [encoded[row][at : at + capacity] for row, at in cuts]
     rows, starts = np.array(cuts).T

@@ -10,13 +10,18 @@ from pathlib import Path
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from deckwise.llm.arrays import offsets_of, ranges, utf8_bytes
+
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 
 # How text is split before merging, for the byte-level vocabularies of about 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The bytes with which a white space character can begin in UTF-8.
+_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _LONGEST_RUN = 10_000
 _ENDLESS_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
 
@@ -26,50 +31,86 @@ class Tokenizer:
     """The content of a rank file: one token in Base64 and its id on each line."""
 
     ranks: bytes
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
         """Read a local rank file, by default the one in the folder that ``TOKENIZER_DIR`` names."""
         return cls(Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_FILE}").read_bytes())
 
+    @property
+    def encoding(self) -> tiktoken.Encoding:
+        """The encoder, which is built once per process."""
+        return _parse(self.ranks)[0]
+
     @property
     def end_of_text(self) -> int:
         """The id that closes a document: the first that the file leaves free."""
-        return _encoding(self).n_vocab
+        return self.encoding.n_vocab
 
     @property
     def dtype(self) -> np.dtype:
         """The little-endian unsigned type in which ids are stored."""
         return np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each whole text, followed by ``end_of_text``."""
-        encoding, end, dtype = _encoding(self), [self.end_of_text], self.dtype
-        encoded = []
-        for text in texts:
-            parts = [encoding.encode_to_numpy(part, disallowed_special=()) for part in _parts(text)]
-            encoded.append(np.concatenate([*parts, end]).astype(dtype))
-        return encoded
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each whole text, followed by ``end_of_text``.
+
+        No token reaches across the space in front of a word. So texts are cut there, and a chunk
+        is encoded only once however often the batch holds it.
+        """
+        data, offsets = utf8_bytes(texts)
+        is_cut = _opens_word(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+        ids, starts, counts = self._encode_chunks(chunks.dictionary)
+
+        used = chunks.indices.to_numpy()
+        ends = offsets_of(counts[used])[np.searchsorted(cuts, offsets[1:])]
+        closed = np.insert(ids[ranges(starts[used], counts[used])], ends, self.end_of_text)
+        return np.split(closed, ends + np.arange(1, len(ends) + 1))[:-1]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without any ``end_of_text``."""
-        return _encoding(self).decode(ids[ids != self.end_of_text].tolist())
+        return self.encoding.decode(ids[ids != self.end_of_text].tolist())
+
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and the start and count of each chunk's. Ordinary chunks take one call together."""
+        encoding, token_bytes = _parse(self.ranks)
+        data, offsets = utf8_bytes(chunks)
+        sizes = np.diff(offsets)
+        ordinary = _opens_word(data)[offsets[:-1]] & (sizes > 1) & (sizes < _LONGEST_RUN)
+        calls = [utf8_bytes(chunks.filter(ordinary))[0].tobytes().decode()]
+        calls += [part for chunk in chunks.filter(~ordinary).to_pylist() for part in _parts(chunk)]
+        ids = np.concatenate([encoding.encode_to_numpy(c, disallowed_special=()) for c in calls])
+
+        as_called = np.argsort(~ordinary, kind="stable")
+        bounds = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(sizes[as_called]))
+        places = np.argsort(as_called, kind="stable")
+        return ids.astype(self.dtype), bounds[places], np.diff(bounds)[places]
 
 
 @lru_cache(maxsize=2)
-def _encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
-    lines = map(bytes.split, tokenizer.ranks.splitlines())
+def _parse(rank_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The encoder, and the length in bytes of each id's token."""
+    lines = map(bytes.split, rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding(
-        "corpus", pat_str=tokenizer.pattern, mergeable_ranks=ranks, special_tokens={}
+    encoding = tiktoken.Encoding(
+        "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
+    return encoding, np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+
+
+def _opens_word(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether a space stands there with a word right after it."""
+    opens = np.zeros(len(data) + 1, bool)
+    opens[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
+    return opens
 
 
 def _parts(text: str) -> list[str]:
     """Cut up endless runs, on which merging is quadratic and the split pattern overflows."""
-    if len(text) <= _LONGEST_RUN:
-        return [text]
     runs = _ENDLESS_RUN.finditer(text)
     cuts = [cut for run in runs for cut in range(*run.span(), _LONGEST_RUN)[1:]]
     return [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)])]

@@ -103,13 +103,12 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     A shorter text has its whole word sequence as its only shingle; one without words has none.
     """
     hashes, lengths, starts = words.hashes(), words.lengths, words.offsets[:-1]
-    widths = np.minimum(lengths, size)
-    counts = np.where(lengths > 0, lengths - widths + 1, 0)
+    counts = np.maximum(lengths - size + 1, lengths > 0)
     offsets = offsets_of(counts)
-    found = np.empty(offsets[-1], np.uint64)
-    for width in np.unique(widths[widths > 0]):
-        texts = widths == width
-        runs = run_hashes(hashes[ranges(starts[texts], lengths[texts])], width)
-        firsts = offsets_of(lengths[texts])[:-1]
-        found[ranges(offsets[:-1][texts], counts[texts])] = runs[ranges(firsts, counts[texts])]
+    padded = np.append(hashes, np.zeros(size - 1, np.uint64))
+    found = run_hashes(padded, size)[ranges(starts, counts)]
+    for width in range(1, size):
+        short = np.flatnonzero(lengths == width)
+        their_words = hashes[ranges(starts[short], lengths[short])]
+        found[offsets[short]] = run_hashes(their_words, width)[::width]
     return scramble(found), offsets

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -86,7 +87,7 @@ def test_a_hot_source_and_near_copies_stay_apart_under_any_partitioning(spark, t
 @pytest.mark.parametrize("given", [odd_rows(), []], ids=["odd", "empty"])
 def test_every_token_of_every_row_is_packed_once(spark, tokenizer, given):
     texts = [row[1] or "" for row in given]
-    encoded = tokenizer.encode(texts)
+    encoded = tokenizer.encode(pa.array(texts, pa.string()))
     assert [tokenizer.decode(ids) for ids in encoded] == texts
     expected = Counter(
         (row[0], start, tuple(ids[start : start + 512]))
@@ -97,8 +98,15 @@ def test_every_token_of_every_row_is_packed_once(spark, tokenizer, given):
     assert Counter(pieces_of(sequences, tokenizer)) == expected
 
 
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("  \n\t\x1c\xa0\u2003\u3000aes't1.-é森🃏", max_size=20)))
+def test_encoding_each_chunk_once_gives_the_ids_of_the_whole_text(tokenizer, texts):
+    expected = [[*tokenizer.encoding.encode_ordinary(t), tokenizer.end_of_text] for t in texts]
+    assert [list(ids) for ids in tokenizer.encode(pa.array(["x", *texts])[1:])] == expected
+
+
 def test_endless_runs_are_tokenised_whole(tokenizer):
     text = "a" * 1_100_000 + " " * 1_100_000 + "<|endoftext|>"
-    (ids,) = tokenizer.encode([text])
+    (ids,) = tokenizer.encode(pa.array([text]))
     assert tokenizer.decode(ids) == text
     assert list(np.flatnonzero(ids == tokenizer.end_of_text)) == [len(ids) - 1]
