@@ -9,7 +9,7 @@ and a row's own vote is left out of its prior. Long texts thus speak for themsel
 borrow from their neighbours.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +38,7 @@ _UNSEEN_MASS = 0.05
 _PRIOR_VOTES = 10.0
 _DECLARATION_TRUST = 0.9
 _LEVELS = ("suffix", "domain", "host")
-_VERDICT = "language string, confidence double, text_language string"
+_VERDICT = "language string, confidence double, text_language string, wanted_share double"
 
 
 @dataclass(frozen=True)
@@ -84,15 +84,20 @@ def fit_text_model(docs: DataFrame, max_rows: int = 4000, max_bytes: int = 4 <<
 
 
 def identify_languages(
-    rows: DataFrame, model: TextModel, min_confidence: float = MIN_CONFIDENCE
+    rows: DataFrame,
+    model: TextModel,
+    wanted: Collection[str] | None = None,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """One row for each ``(key, text, declared, host)`` row; other columns are ignored.
 
     The columns are ``key``, ``language``, ``confidence`` (its posterior), ``text_language`` (by the
-    text alone), ``declared`` and ``accepted``: the text has letters, and is in a known language
-    with at least ``min_confidence``. A null declaration or host is no evidence. A text that is null
-    or has no letters casts no vote and gets the language of its other evidence. Repeated rows each
-    vote, and ties go to the first language in alphabetical order.
+    text alone), ``declared`` and ``accepted``: the text has letters, and the ``wanted`` languages,
+    by default all known ones, together have a posterior of at least ``min_confidence``.
+
+    A null declaration or host is no evidence. A text that is null or has no letters casts no vote
+    and gets the language of its other evidence. Repeated rows each vote, and ties go to the first
+    language in alphabetical order.
     """
     width = len(model.languages)
 
@@ -119,15 +124,15 @@ def identify_languages(
 
     carried = voters.select("key", "declared", "has_words").schema
     names, languages = carried.names, model.languages
+    is_wanted = np.isin(languages, languages[:-1] if wanted is None else list(wanted))
 
     def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            verdict = _fuse(batch, languages, overall, declaring)
+            verdict = _fuse(batch, languages, is_wanted, overall, declaring)
             yield pa.record_batch({name: batch[name] for name in names} | verdict)
 
     fused = evidence.mapInArrow(fuse, StructType([*carried, *StructType.fromDDL(_VERDICT)]))
-    sure = (F.col("language") != UNKNOWN) & (F.col("confidence") >= min_confidence)
-    accepted = (F.col("has_words") & sure).alias("accepted")
+    accepted = (F.col("has_words") & (F.col("wanted_share") >= min_confidence)).alias("accepted")
     return fused.select("key", "language", "confidence", "text_language", "declared", accepted)
 
 
@@ -153,7 +158,10 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(
-    docs: DataFrame, model: TextModel, min_confidence: float = MIN_CONFIDENCE
+    docs: DataFrame,
+    model: TextModel,
+    wanted: Collection[str] | None = None,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """The documents that ``identify_languages`` accepts, with all their columns.
 
@@ -161,12 +169,16 @@ def keep_known_languages(
     """
     if model.languages == [UNKNOWN]:
         return docs
-    verdicts = identify_languages(document_evidence(docs), model, min_confidence)
+    verdicts = identify_languages(document_evidence(docs), model, wanted, min_confidence)
     return filter_by_key(docs, verdicts.where("NOT accepted").selectExpr("key AS doc_key"), "anti")
 
 
 def _fuse(
-    batch: pa.RecordBatch, languages: list[str], overall: np.ndarray, declaring: np.ndarray
+    batch: pa.RecordBatch,
+    languages: list[str],
+    is_wanted: np.ndarray,
+    overall: np.ndarray,
+    declaring: np.ndarray,
 ) -> dict[str, pa.Array]:
     width, names = len(languages), pa.array(languages)
     own = from_lists(batch["votes"])[0].reshape(-1, width)
@@ -193,4 +205,5 @@ def _fuse(
         "language": names.take(joint.argmax(axis=1)),
         "confidence": pa.array(joint.max(axis=1) / joint.sum(axis=1)),
         "text_language": names.take(np.where(has_words, own.argmax(axis=1), width - 1)),
+        "wanted_share": pa.array(joint @ is_wanted / joint.sum(axis=1)),
     }

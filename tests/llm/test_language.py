@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,13 @@ def test_every_document_and_page_has_one_row(spark, data_root):
     assert rows(found) == [(*counts, sum(counts), counts[1])]
 
 
+def test_a_text_between_two_wanted_languages_is_kept(spark, model):
+    twins = TextModel(["en", "sco", "und"], np.take(model.log_probabilities, [1, 1, 3], axis=1))
+    docs = documents(spark, [(1, prose(random.Random(3), 50), None, None, None)])
+    assert keep_known_languages(docs, twins).count() == 1
+    assert keep_known_languages(docs, twins, wanted=["en"]).count() == 0
+
+
 def test_filtering_odd_rows(spark, model):
     # A word or two can pass for some language, so those rows have no right answer.
     given = [row for row in odd_rows() if row[0] not in (-17, -16, -15)]
