@@ -25,7 +25,7 @@ from deckwise.sources.filesystem import require_absent
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the corpus's languages."""
+    """Keep the documents that are written in the languages that the corpus has labels for."""
     return keep_known_languages(docs, fit_text_model(docs))
 
 
