@@ -1,46 +1,44 @@
 """Repeatable training samples whose size is bounded whatever the size of the corpus."""
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.llm.frames import doc_key, key_lookup, store, whole_text
 
 
-def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """Choose among ``(doc_key, label, size)`` rows by hash, so that partitioning plays no part.
-
-    Each label gets an equal share of at most ``max_rows`` rows and ``max_bytes`` of ``size``.
-    ``weight`` is the number of rows that a chosen one stands for.
-    """
-    rows = store(rows.where(F.col("label").isNotNull()).distinct())
-    totals = store(rows.groupBy("label").agg(F.count("*").alias("total")))
-    labels = max(totals.count(), 1)
-    row_share, byte_share = max_rows // labels, max_bytes // labels
-
-    # Thinning to about twice the share first keeps a frequent label from filling one task.
-    lot = F.pmod(F.xxhash64("doc_key"), F.lit(1 << 52)) / (1 << 52)
-    thinned = rows.join(key_lookup(totals), "label").where(
-        (lot * F.col("total") < 2 * row_share + 100) & (F.col("size") <= byte_share)
-    )
-    of_label = Window.partitionBy("label")
-    in_turn = of_label.orderBy(lot, "doc_key")
-    return (
-        thinned.withColumn("place", F.row_number().over(in_turn))
-        .withColumn("filled", F.sum("size").over(in_turn))
-        .where((F.col("place") <= row_share) & (F.col("filled") <= byte_share))
-        .select("doc_key", "label", (F.col("total") / F.count("*").over(of_label)).alias("weight"))
-    )
-
-
 def sample_texts(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """A bounded training sample of whole texts: ``doc_key``, ``label``, ``weight`` and ``text``.
+    """A sample of whole texts, as ``doc_key``, ``text``, ``label`` and ``weight``.
 
-    ``labels`` has ``doc_id`` and ``label``. Null ids and labels are left out, and a repeated row
-    counts once. Only keys are shuffled to draw the sample; a second scan fetches its texts.
+    ``labels`` has ``doc_id`` and ``label``. Each label gets an equal share of at most ``max_rows``
+    rows and ``max_bytes``, and ``weight`` is the number of its rows that a chosen one stands for.
+    Rows are chosen by hash, so partitioning plays no part. Null ids and labels are left out, and a
+    repeated row counts once. Only keys are shuffled to draw the sample; a second scan fetches it.
     """
     size = F.octet_length(whole_text()).alias("size")
     keys = docs.select("doc_id", doc_key(docs).alias("doc_key"), size).distinct()
-    labelled = keys.join(labels.select("doc_id", "label").distinct(), "doc_id").drop("doc_id")
-    chosen = key_lookup(store(bounded_sample(labelled, max_rows, max_bytes)))
+    known = labels.where(F.col("label").isNotNull()).select("doc_id", "label").distinct()
+    chosen = _draw(store(keys.join(known, "doc_id").drop("doc_id")), max_rows, max_bytes)
     texts = docs.select(doc_key(docs).alias("doc_key"), whole_text().alias("text"))
-    return texts.join(chosen, "doc_key").dropDuplicates(["doc_key", "label"])
+    return texts.join(F.broadcast(chosen), "doc_key").dropDuplicates(["doc_key", "label"])
+
+
+def _draw(keys: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Tasks thin each label to a little over its share of rows; only those keys are collected."""
+    totals = store(keys.groupBy("label").agg(F.count("*").alias("total")))
+    labels = max(totals.count(), 1)
+    row_share, byte_share = max_rows // labels, max_bytes // labels
+    thinned = (
+        keys.join(key_lookup(totals), "label")
+        .withColumn("lot", F.pmod(F.xxhash64("doc_key"), F.lit(1 << 52)) / (1 << 52))
+        .where(f"lot * total < {row_share + 10 * row_share**0.5} AND size <= {byte_share}")
+        .toArrow()
+        .sort_by("lot")
+    )
+    rows = thinned.select(["label", "size", "total"]).to_pandas().astype({"size": "int64"})
+    sizes = rows.groupby("label")["size"]
+    rows = rows[(sizes.cumcount() < row_share) & (sizes.cumsum() <= byte_share)]
+    weights = rows["total"] / rows.groupby("label")["total"].transform("size")
+    chosen = thinned.select(["doc_key", "label"]).take(rows.index.to_numpy())
+    weighted = chosen.append_column("weight", pa.array(weights, pa.float64()))
+    return keys.sparkSession.createDataFrame(weighted)
