@@ -10,8 +10,9 @@ The pairs serve to find connected groups, so merging also *skips* whatever is kn
 ``head_matches`` compares each node with just the head of its lists, which joins up a group of
 copies in linear time. ``open_matches`` then finds every remaining match between different groups.
 
-Both return *tiles*: bounded sets of rows ``(tile, node, component, partners)`` that hold every node
-of their pairs once, so that one task can confirm them.
+Both leave out a pair in which one node's ``size`` is above the other's ``reach``; the caller adds
+those two columns. Both return *tiles*: bounded sets of rows ``(tile, node, component, partners)``
+that hold every node of their pairs once, so that one task can confirm them.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckwise.functions.expressions import exprs
 from deckwise.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_lists
 from deckwise.llm.frames import store
 from deckwise.llm.minhash import coordinate_of
@@ -59,11 +61,12 @@ def _prefix_postings(contenders: DataFrame, threshold: int) -> DataFrame:
 def head_matches(contenders: DataFrame, threshold: int, tile_nodes: int = TILE_NODES) -> DataFrame:
     """Tiles of the matches between each node and the heaviest node of each of its prefix lists."""
     postings = _prefix_postings(contenders, threshold)
-    heads = store(postings.groupBy("entry").agg(F.expr("max(struct(weight, node)).node AS head")))
+    heaviest = F.max(F.struct("weight", "node", "size", "reach")).alias("head")
+    heads = store(postings.groupBy("entry").agg(heaviest))
     pairs = store(
         postings.join(as_lookup(heads), "entry")
-        .where("node <> head")
-        .select("node", "head")
+        .where("node <> head.node AND size <= head.reach AND head.size <= reach")
+        .selectExpr("node", "head.node AS head")
         .distinct()
         .join(contenders.hint("merge"), "node")
         .join(contenders.selectExpr("node AS head", "entries AS theirs").hint("merge"), "head")
@@ -78,10 +81,17 @@ def head_matches(contenders: DataFrame, threshold: int, tile_nodes: int = TILE_N
 def open_matches(contenders: DataFrame, threshold: int, tile_nodes: int = TILE_NODES) -> DataFrame:
     """Tiles of all matches between contenders that differ in their ``component`` column.
 
-    A list within one component is skipped whole. Any other is cut into blocks of about
-    ``tile_nodes``, and its largest component gets blocks of its own that never meet each other.
+    A list within one component is skipped whole, and so is a posting that reaches no node of its
+    list. The rest of a list is cut into blocks of about ``tile_nodes``, and its largest component
+    gets blocks of its own that never meet each other.
     """
-    postings = _prefix_postings(contenders, threshold)
+    posted = _prefix_postings(contenders, threshold)
+    mixed_lists = store(
+        posted.groupBy("entry")
+        .agg(*exprs("min(size) AS smallest", "min(component) < max(component) AS mixed"))
+        .where("mixed")
+    )
+    postings = store(posted.join(as_lookup(mixed_lists), "entry").where("reach >= smallest"))
     open_lists = store(
         postings.groupBy("entry", "component")
         .agg(F.count("*").alias("n"))
@@ -103,7 +113,7 @@ def open_matches(contenders: DataFrame, threshold: int, tile_nodes: int = TILE_N
         .join(contenders.select("node", "entries").hint("merge"), "node")
         .selectExpr("*", f"{block} AS block", f"explode({met_blocks}) AS other")
         .withColumn("tile", F.expr("xxhash64(entry, least(block, other), greatest(block, other))"))
-        .select("tile", "entry", "block", "other", "node", "component", "entries")
+        .select("tile", "entry", "block", "other", "node", "component", "size", "reach", "entries")
     )
     in_order = tiles.repartition(task_count(tiles.sparkSession), "tile").sortWithinPartitions(
         "tile", "block", "component"
@@ -139,7 +149,7 @@ def _run_ends(*keys: np.ndarray) -> np.ndarray:
 
 def _merge_tiles(postings: pa.Table, threshold: int) -> pa.Table:
     """Count collisions within each tile. A pair belongs to the first list that it shares."""
-    tile, entry, block, other, node, component = (
+    tile, entry, block, other, node, component, size, reach = (
         column.to_numpy() for column in postings.drop_columns("entries").columns
     )
     entries, offsets = from_lists(postings["entries"])
@@ -157,10 +167,12 @@ def _merge_tiles(postings: pa.Table, threshold: int) -> pa.Table:
     matches = []
     for rows in np.split(np.arange(len(node)), cuts):
         a, b = np.repeat(rows, facing[rows]), ranges(first[rows], facing[rows])
+        possible = (component[a] != component[b]) & (size[a] <= reach[b]) & (size[b] <= reach[a])
+        a, b = a[possible], b[possible]
         own = signature[a]
         collides = (own == signature[b]) & (own != 0)
         enough = np.count_nonzero(collides, axis=1) >= threshold
-        keep = enough & ~(collides & rarer[a]).any(axis=1) & (component[a] != component[b])
+        keep = enough & ~(collides & rarer[a]).any(axis=1)
         matches.append((a[keep], b[keep]))
 
     a, b = map(np.concatenate, zip(*matches, strict=True))

@@ -125,11 +125,30 @@ def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
             map_groups(filled, ["tile"], lambda t: _confirm(t, likeness.percent), "a long, b long")
         )
 
-    to_heads = confirm(head_matches(contenders, threshold, tile_nodes))
-    grouped = store(with_component(contenders, "node", to_heads))
+    bounded = store(contenders.join(_reach(sets, likeness.percent), "node"))
+    to_heads = confirm(head_matches(bounded, threshold, tile_nodes))
+    grouped = store(with_component(bounded, "node", to_heads))
     return to_heads.union(confirm(open_matches(grouped, threshold, tile_nodes)))
 
 
+def _reach(sets: DataFrame, percent: int) -> DataFrame:
+    """Each node's ``size``, and as its ``reach`` the largest size of a set it could be linked with.
+
+    A shingle that no other node has is in no intersection. That exact bound clears pages that share
+    a template but fall short of a link, which signatures can't, without ever pairing them.
+    """
+    own = (
+        sets.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .selectExpr("node", "0 AS size", "1 AS own")
+    )
+    reach = F.expr(f"sum(size - own) * {100 + percent} DIV {percent} - sum(size) AS reach")
+    sizes = sets.selectExpr("node", "size(shingles) AS size", "0 AS own")
+    return sizes.union(own).groupBy("node").agg(F.sum("size").alias("size"), reach)
+
+
 def _confirm(tile: pa.Table, percent: int) -> pa.Table:
     """Compare the full sets of a tile's pairs, except those that earlier links already connect."""
     nodes = tile["node"].to_pylist()

@@ -50,7 +50,7 @@ def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
     assert_rows(kept.select("doc_id"), expected)
 
 
-def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
+def test_copies_strays_and_templates_are_not_compared_pair_by_pair(spark, monkeypatch):
     pairs = []
 
     def counting(find):
@@ -64,9 +64,12 @@ def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
     for name in ("head_matches", "open_matches"):
         monkeypatch.setattr(near_duplicates, name, counting(getattr(collisions, name)))
     chance = random.Random(1)
-    base = prose(chance, 200)
-    docs = documents(spark, as_rows(edited(chance, base, number % 3) for number in range(3000)))
-    assert rows(near_duplicate_groups(docs).groupBy("component_id").count()) == [(0, 3000)]
+    base, template = prose(chance, 200).split(), prose(chance, 100)
+    copies = [edited(chance, " ".join(base), number % 3) for number in range(3000)]
+    strays = [" ".join(base[:165] + [f"s{n}-{at}" for at in range(35)]) for n in range(300)]
+    pages = [" ".join([template, *(f"p{n}-{at}" for at in range(20))]) for n in range(1000)]
+    groups = near_duplicate_groups(documents(spark, as_rows(copies + strays + pages)))
+    assert rows(groups.groupBy("group_size").count()) == [(1, 1300), (3000, 3000)]
     assert sum(pairs) < 3 * 3000
 
 
@@ -74,14 +77,16 @@ def test_the_inverted_join_reports_each_matching_pair_once(spark):
     chance = np.random.default_rng(0)
     entries = (1 + chance.geometric(0.6, (150, 12))) * 256 + np.arange(12)
     signed = frame(spark, enumerate(entries.tolist()), "node BIGINT, signature ARRAY<BIGINT>")
-    contenders = collisions.find_contenders(signed, 8).selectExpr("*", "least(node, 90) component")
+    contenders = collisions.find_contenders(signed, 8).selectExpr(
+        "*", "least(node, 90) AS component", "node % 3 AS size", "node % 7 - 1 AS reach"
+    )
     tiles = collisions.open_matches(contenders, 8, tile_nodes=10)
     found = tiles.selectExpr("node", "explode(partners)")
     assert sorted(tuple(sorted(pair)) for pair in rows(found)) == [
         (a, b)
         for a in range(90)
         for b in range(a + 1, 150)
-        if (entries[a] == entries[b]).sum() >= 8
+        if (entries[a] == entries[b]).sum() >= 8 and a % 3 < b % 7 and b % 3 < a % 7
     ]
 
 
