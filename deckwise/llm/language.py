@@ -38,7 +38,7 @@ _UNSEEN_MASS = 0.05
 _PRIOR_VOTES = 10.0
 _DECLARATION_TRUST = 0.9
 _LEVELS = ("suffix", "domain", "host")
-_VERDICT = "language string, confidence double, text_language string, wanted_share double"
+_OUTCOME = "language string, confidence double, text_language string, wanted_share double"
 
 
 @dataclass(frozen=True)
@@ -128,10 +128,10 @@ def identify_languages(
 
     def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            verdict = _fuse(batch, languages, is_wanted, overall, declaring)
-            yield pa.record_batch({name: batch[name] for name in names} | verdict)
+            outcome = _fuse(batch, languages, is_wanted, overall, declaring)
+            yield pa.record_batch({name: batch[name] for name in names} | outcome)
 
-    fused = evidence.mapInArrow(fuse, StructType([*carried, *StructType.fromDDL(_VERDICT)]))
+    fused = evidence.mapInArrow(fuse, StructType([*carried, *StructType.fromDDL(_OUTCOME)]))
     accepted = (F.col("has_words") & (F.col("wanted_share") >= min_confidence)).alias("accepted")
     return fused.select("key", "language", "confidence", "text_language", "declared", accepted)
 
@@ -169,8 +169,8 @@ def keep_known_languages(
     """
     if model.languages == [UNKNOWN]:
         return docs
-    verdicts = identify_languages(document_evidence(docs), model, wanted, min_confidence)
-    return filter_by_key(docs, verdicts.where("NOT accepted").selectExpr("key AS doc_key"), "anti")
+    outcomes = identify_languages(document_evidence(docs), model, wanted, min_confidence)
+    return filter_by_key(docs, outcomes.where("NOT accepted").selectExpr("key AS doc_key"), "anti")
 
 
 def _fuse(
