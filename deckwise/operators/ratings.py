@@ -14,7 +14,7 @@ from deckwise.functions.expressions import exprs, no_rows
 from deckwise.operators.matchups import matchups
 from deckwise.operators.sides import dated_games, outcomes
 from deckwise.operators.stats import merge_win_counts
-from deckwise.scale.scratch import materialize
+from deckwise.scale.scratch import iterate, materialize
 from deckwise.scale.skew import as_lookup
 
 # The weekly Elo rule: n games move a rating by WEEKLY_GAIN * surprise / (n + DAMPING_GAMES).
@@ -47,9 +47,8 @@ def deck_ratings(games: DataFrame, iterations: int = 20) -> DataFrame:
         .join(as_lookup(decks).selectExpr("deck AS deck_b", "id AS b"), "deck_b")
         .select("a", "b", "games")
     )
-    ratings = decks.selectExpr("id", "victories", "1D AS rating")
-    for _ in range(iterations):
-        ratings = materialize(_refit(links, as_lookup(ratings)))
+    even = decks.selectExpr("id", "victories", "1D AS rating")
+    ratings = iterate(lambda earlier: _refit(links, as_lookup(earlier)), even, iterations)
     rated = decks.join(ratings.drop("victories"), "id")
     return rated.select("deck", "games", "victories", "rating")
 

@@ -8,7 +8,7 @@ their true size when it chooses between a broadcast and a shuffle join.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -69,3 +69,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     frame.write.parquet(path)
     return read_parquet(spark, frame.schema, path)
+
+
+def iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    """Apply a step again and again. Each state is stored, and freed once the next one is."""
+    spark, previous = state.sparkSession, None
+    for _ in range(times):
+        following, path = step(state), scratch_path(spark, "state")
+        following.write.parquet(path)
+        if previous is not None:
+            file_system, folder = resolve(spark, previous)
+            file_system.delete(folder, True)
+        state, previous = read_parquet(spark, following.schema, path), path
+    return state

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deckwise.scale.components import with_component
 from deckwise.scale.ordered import in_key_order
-from deckwise.scale.scratch import materialize, scratch_scope, shared_folder
+from deckwise.scale.scratch import iterate, materialize, scratch_scope, shared_folder
 from deckwise.scale.skew import GROUP_ROWS_SETTING, split_hot_keys
 from deckwise.scale.top import top_rows
 from tests import brute_force
@@ -91,3 +91,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_an_iteration_keeps_only_its_last_state(spark):
+    with scratch_scope(spark):
+        last = iterate(lambda state: state.selectExpr("id * 2 AS id"), spark.range(1, 2), times=3)
+        assert_rows(last, [(8,)])
+        scope = Path(last.inputFiles()[0].removeprefix("file:")).parents[1]
+        assert len(list(scope.iterdir())) == 1
