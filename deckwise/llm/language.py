@@ -66,11 +66,18 @@ class TextModel:
         return softmax(np.hstack(of_texts, dtype=np.float64)), words.lengths
 
 
-def fit_text_model(docs: DataFrame, max_rows: int = 4000, max_bytes: int = 4 << 20) -> TextModel:
-    """Learn the languages in the ``lang`` column of ``(doc_id, lang, text)`` rows, from a sample of
-    at most ``max_rows`` whole texts and ``max_bytes``. Rows with a null label teach nothing."""
-    labels = docs.select("doc_id", F.nullif(F.col("lang").cast("string"), F.lit(UNKNOWN)))
-    sample = sample_texts(docs, labels.toDF("doc_id", "label"), max_rows, max_bytes).toArrow()
+def fit_text_model(
+    docs: DataFrame, max_rows: int = 4000, max_bytes: int = 4 << 20, max_languages: int = 200
+) -> TextModel:
+    """Learn the languages in the ``lang`` column of ``(doc_id, lang, text)`` rows.
+
+    The sample has at most ``max_rows`` whole texts and ``max_bytes``, of the ``max_languages`` most
+    frequent labels; the model takes half a megabyte for each. A null label teaches nothing.
+    """
+    labels = docs.selectExpr("doc_id", "string(lang) AS label").where(F.col("label") != UNKNOWN)
+    frequent = labels.groupBy("label").count().sort(F.desc("count"), "label").limit(max_languages)
+    labels = labels.join(F.broadcast(frequent), "label", "semi")
+    sample = sample_texts(docs, labels, max_rows, max_bytes).toArrow()
     shares = {}
     for language in sorted(set(sample["label"].to_pylist())):
         texts = sample["text"].filter(pc.equal(sample["label"], language)).combine_chunks()

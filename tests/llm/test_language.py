@@ -98,6 +98,11 @@ def test_held_out_documents_get_their_language(spark, data_dir):
     assert judged.agg(F.expr("avg(int(language = lang AND accepted))")).first()[0] > 0.99
 
 
+def test_the_model_is_bounded_to_the_most_frequent_labels(spark):
+    labelled = [(number, "some words", lang, "", 0) for number, lang in enumerate("ccbdda")]
+    assert fit_text_model(documents(spark, labelled), max_languages=2).languages == [*"cd", "und"]
+
+
 def test_every_document_and_page_has_one_row(spark, data_root):
     folder = f"{data_root}/sf0.001"
     counts = [read_table(spark, folder, name).count() for name in ("documents", "pages")]
