@@ -79,7 +79,7 @@ def test_only_contested_games_reach_the_sweep_and_after_one_shuffle(spark, monke
     kept = dedup.dedup_games(games_frame(spark, [*games, Game(6, "later", player1="C")]))
     assert rows(kept.select("seq")) == [(0,), (1,), (3,), (4,), (6,)]
     (contested,) = swept
-    assert plan_of(contested).count("Exchange") == 1
+    assert plan_of(sweep(contested)).count("Exchange") == 1
     assert rows(contested.select("seq")) == [(0,), (2,), (4,), (5,)]
 
 
