@@ -19,10 +19,17 @@ from pyspark.sql import functions as F
 
 from deckwise.llm.arrays import offsets_of, owners_of
 from deckwise.llm.bm25 import BlockMaxIndex
-from deckwise.llm.frames import doc_key, filter_by_key, scan_texts, store, text_slices, whole_text
+from deckwise.llm.frames import (
+    doc_key,
+    filter_by_key,
+    prepare_workers,
+    scan_texts,
+    store,
+    text_slices,
+    whole_text,
+)
 from deckwise.llm.words import Words, run_hashes, shingles
 from deckwise.scale.skew import join_skewed
-from deckwise.scale.workers import ship_library
 
 _LEAK = """doc_key struct<doc_id: long, text_hash: long>, item_id long, matched_words long,
     bm25 double, question_overlap double, answer_overlap double"""
@@ -124,7 +131,7 @@ def _shards(items: DataFrame, rules: LeakRules) -> list[DataFrame]:
 
 
 def _share(shard: DataFrame, rules: LeakRules) -> Broadcast:
-    ship_library(shard.sparkSession)
+    prepare_workers(shard.sparkSession)
     return shard.sparkSession.sparkContext.broadcast(_Benchmark(shard.toArrow(), rules))
 
 

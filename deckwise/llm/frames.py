@@ -20,6 +20,18 @@ SLICE_BYTES = 2 << 20
 BROADCAST_BYTES = 8 << 20
 _SPLIT_BYTES = 4 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this package and, unless the session says otherwise, small batches.
+
+    Spark's default of 64 MB a batch, once buffered on both sides, takes hundreds of megabytes
+    outside an executor's heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4000000")
 
 
 def whole_text(name: str = "text") -> Column:
@@ -104,7 +116,7 @@ def scan_texts(
             for part in text_slices(batch, slice_bytes):
                 yield pa.record_batch(list(emit(part)), schema=arrow_schema)
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return spread_small(rows).withColumn("text", whole_text()).mapInArrow(scan, schema)
 
 
@@ -140,5 +152,5 @@ def map_cogroups(
 
 def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Adaptive execution goes by bytes, and would leave small but costly groups to a few tasks."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)

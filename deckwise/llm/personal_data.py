@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.llm.disguises import DIGIT_NAMES, normalise
-from deckwise.llm.frames import map_texts
-from deckwise.scale.workers import ship_library
+from deckwise.llm.frames import map_texts, prepare_workers
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -57,7 +56,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each identifier in ``text`` by its kind, as in ``<EMAIL>``, and update ``n_chars``
     if there is such a column. All rows and other columns stay, and a null text stays null."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     masked = docs.withColumn("text", _masked(F.make_valid_utf8(F.col("text").cast("string"))))
     if "n_chars" in docs.columns:
         return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
