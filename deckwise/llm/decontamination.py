@@ -70,7 +70,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     The columns are ``doc_id``, ``doc_key``, ``item_id`` and, for the best passage,
     ``matched_words``, ``bm25``, ``question_overlap`` and ``answer_overlap``. Null texts are empty,
     a repeated item counts once, and other columns are ignored. An item of fewer than ``min_words``
-    words can't be told from ordinary text and is never found.
+    words can't be told from ordinary text and is never found. Texts of any length are read whole,
+    each repeat of a document is reported, and an empty table on either side gives no rows.
     """
     texts = docs.select(doc_key(docs).alias("doc_key"), "text")
     found = (_scan(texts, _share(shard, rules)) for shard in _shards(items, rules))

@@ -104,7 +104,8 @@ def identify_languages(
 
     A null declaration or host is no evidence. A text that is null or has no letters casts no vote
     and gets the language of its other evidence. Repeated rows each vote, and ties go to the first
-    language in alphabetical order.
+    language in alphabetical order. Texts of any length are read whole, and an empty table gives no
+    rows.
     """
     width = len(model.languages)
 

@@ -34,6 +34,7 @@ def score_texts(
     Tokens are the words between ASCII white space, with A to Z lowered, and one end token, which is
     all that a null or blank text has. Repeated rows are counted and scored each time, and other
     columns are ignored. Without training rows there is only the unknown token, so all scores are 0.
+    Texts of any length are read whole, and an empty table gives no rows.
 
     The columns are ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability under add-one unigrams), ``score`` (log10

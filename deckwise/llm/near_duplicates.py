@@ -46,7 +46,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
     The columns are ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in the group),
     ``kept``, ``group_size`` and ``doc_key``. Exactly one row of each group is kept, also among
-    repeated rows: one with the smallest id, where null comes last.
+    repeated rows: one with the smallest id, where null comes last. Texts of any length are read
+    whole, and an empty table gives no rows.
     """
     texts = docs.select(doc_key(docs).alias("doc_key"), "text")
     sketches = store(_sketch(texts, likeness).withColumn("row", F.monotonically_increasing_id()))

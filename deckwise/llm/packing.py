@@ -93,7 +93,8 @@ def pack_documents(
     Each row is a sequence: ``sequence_id``, ``n_tokens``, then per piece ``doc_ids``, ``sources``,
     ``starts`` (its first token's place in the document) and ``lengths``, and last ``tokens``, the
     ids as an array of ``tokenizer.dtype``. A null or empty text is just its end token, a null
-    source conflicts with nothing, repeated rows are each packed, and other columns are ignored.
+    source conflicts with nothing, repeated rows are each packed, and other columns are ignored. A
+    text of any length is packed whole, and an empty table gives no sequences.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")

@@ -44,7 +44,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` for every ``(doc_id, text)`` row, repeated ones included.
 
     Spans are in order of start, then of ``KINDS``, and may overlap. A null or empty text has none.
-    Other columns are ignored.
+    Other columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     return map_texts(
         docs.select("doc_id", "text"),

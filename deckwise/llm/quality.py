@@ -47,7 +47,7 @@ def fit_quality(
     """Learn from ``(doc_id, text)`` rows, of which those with a ``doc_id`` in ``trusted`` are good.
 
     The trusted documents and the whole corpus each give half of a sample of at most ``max_rows``
-    whole texts and ``max_bytes``. Without trusted documents every text scores one half.
+    whole texts and ``max_bytes``. Without trusted documents every text with words scores one half.
     """
     roles = trusted.select("doc_id", F.lit(True)).union(docs.select("doc_id", F.lit(False)))
     sample = sample_texts(docs, roles.toDF("doc_id", "label"), max_rows, max_bytes)
@@ -64,7 +64,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` from 0 to 1 for every ``(doc_id, text)`` row, repeats included.
 
-    A text that is null or has no words scores 0. Other columns are ignored.
+    A text that is null or has no words scores 0. Other columns are ignored. Texts of any length are
+    read whole, and an empty table gives no rows.
     """
 
     def score(texts: pa.Array) -> list:

@@ -45,7 +45,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
 
     A null or NaN score is 0, and null is a ``conv_id`` like any other. A message whose parent is
     null or missing is a root. Of rows with one id the best scored counts. A message without an id,
-    or one that leads into a cycle, is on no path.
+    or one that leads into a cycle, is on no path. An empty table gives no rows.
     """
     nodes = store(
         messages.where("message_id IS NOT NULL")

@@ -83,6 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` from 0 to 1 for every ``(doc_id, text)`` row, repeats included.
 
     A text that is null or has no words is scored by the bias alone. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", "text")
     return map_texts(rows, lambda texts: [model.probabilities(texts)], "score double")

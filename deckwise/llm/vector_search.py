@@ -34,7 +34,8 @@ def top_inner_products(
     Both sides are ``(vec_id, embedding)`` rows; other columns are ignored. Ties go to the smaller
     id. If both hold integers, scores are exact integers. A shorter vector is padded with zeros, and
     of rows with one id the greatest vector counts. A row takes no part if its id, its vector or a
-    component is null, or if its squared length is not a finite number of its type.
+    component is null, or if its squared length is not a finite number of its type. An empty side
+    gives no rows.
     """
     integral = _is_integral(vectors) and _is_integral(queries)
     index = store(build_index(vectors, part_rows))
