@@ -4,7 +4,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. Its result is
 written as Parquet to the shared scratch folder and read again by the next, so a lost executor never
-costs more than part of one stage. All stages but the last return the columns they were given.
+costs more than part of one stage. All stages but the last return the columns they were given,
+extra ones included. Every stage reads texts of any length whole, accepts nulls in any column, and
+turns an empty table into an empty table.
 """
 
 import argparse
@@ -25,27 +27,37 @@ from deckwise.sources.filesystem import require_absent
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are written in the languages that the corpus has labels for."""
+    """Keep the documents that are written in the languages that the corpus has labels for.
+
+    A text that is null or has no letters goes, and repeated rows share their fate. If no document
+    has a ``lang``, nothing can be judged and all stay.
+    """
     return keep_known_languages(docs, fit_text_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    One of repeated rows stays, and a null id comes last. Null and blank texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that quote no benchmark item."""
+    """Keep the documents that quote no benchmark item; a null or empty text quotes none."""
     return drop_leaks(docs, as_completions(read_table(spark, sf_dir, "benchmark")))
 
 
 def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask addresses and numbers, plain or disguised."""
+    """Mask addresses and numbers, plain or disguised. Every row stays, as does a null text."""
     return mask_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise all that is left and pack it into training sequences."""
+    """Tokenise all that is left and pack it into training sequences.
+
+    Every row is packed, repeats included; a null or empty text is just its end token.
+    """
     return pack_documents(docs, Tokenizer.load())
 
 
