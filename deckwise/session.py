@@ -22,7 +22,7 @@ SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``.
 
-    The library works in any session and leaves its settings as they were.
+    The library works in any other session too.
     """
     return (
         SparkSession.builder.appName("deckwise")
