@@ -16,7 +16,7 @@ from deckwise.scale.skew import estimated_bytes, task_count
 from deckwise.scale.workers import ship_library
 from deckwise.sources.filesystem import read_parquet
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BROADCAST_BYTES = 8 << 20
 _SPLIT_BYTES = 4 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -112,9 +112,12 @@ def scan_texts(
     arrow_schema = to_arrow_schema(schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # With one allocator for Arrow and NumPy, each reuses the memory that the other frees.
+        pa.set_memory_pool(pa.system_memory_pool())
         for batch in batches:
             for part in text_slices(batch, slice_bytes):
                 yield pa.record_batch(list(emit(part)), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     prepare_workers(rows.sparkSession)
     return spread_small(rows).withColumn("text", whole_text()).mapInArrow(scan, schema)
