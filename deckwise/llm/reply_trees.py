@@ -4,12 +4,15 @@ A *jump* leads from a message to the ancestor that is 1, 2, 4, ... steps above i
 jumps is the self-join of the one before. So a tree of depth ``d`` takes ``log d`` joins. The last
 table sums up every root-to-leaf path; only the chosen paths are then spelled out, by the same
 jumps. Texts stay out of all that, and only Spark's own functions are used.
+
+Every pass, up or down, is stored. Adaptive execution plans a query anew after each of its stages,
+so a single plan over all levels would cost memory and time in the square of their number.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwise.llm.frames import store
+from deckwise.llm.frames import store, store_beside
 from deckwise.scale.ordered import with_position
 from deckwise.scale.top import top_rows
 
@@ -68,10 +71,9 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         *_MESSAGE_KEY, "rank AS branch", "mean AS branch_score", "length - 1 AS position"
     )
     for level in reversed(range(len(jumps))):
-        steps = _with_ancestors(steps, jumps[level], 2**level)
-    return steps.join(nodes.hint("merge"), _MESSAGE_KEY).select(
-        "tree.conv_id", "branch", "branch_score", "position", "role", "text"
-    )
+        steps = _with_ancestors(store(steps), jumps[level], 2**level)
+    chosen = store(steps).join(nodes.hint("merge"), _MESSAGE_KEY)
+    return chosen.select("tree.conv_id", "branch", "branch_score", "position", "role", "text")
 
 
 def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -80,29 +82,26 @@ def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     A row covers the ``length`` messages from its own upwards, and ``above`` is the next one.
     """
     present = nodes.selectExpr("tree", "message_id AS parent_id", "message_id AS above")
-    level = store(
-        nodes.join(present.hint("merge"), ["tree", "parent_id"], "left").selectExpr(
-            *_MESSAGE_KEY, "above", "1L AS length", "score AS total"
-        )
+    reach = nodes.join(present.hint("merge"), ["tree", "parent_id"], "left").selectExpr(
+        *_MESSAGE_KEY, "above", "1L AS length", "score AS total"
     )
-    jumps, rooted, climbing_before = [], level.where("above IS NULL"), None
+    jumps, paths, climbing_before = [], [], None
     while True:
-        climbing = level.where("above IS NOT NULL")
+        level, levels = store_beside(reach, paths)
+        climbing, rooted = level.where("above IS NOT NULL"), levels.where("above IS NULL")
         count = climbing.count()
         # While any message is on its way to a root, some arrive in each pass. The rest are cycles.
         if count in (0, climbing_before):
             return jumps, rooted
         jumps.append(climbing)
         onward = climbing.union(rooted).toDF("tree", "above", "next", "more_length", "more_total")
-        level = store(
-            climbing.join(onward.hint("merge"), ["tree", "above"]).selectExpr(
-                *_MESSAGE_KEY,
-                "next AS above",
-                "length + more_length AS length",
-                "total + more_total AS total",
-            )
+        reach = climbing.join(onward.hint("merge"), ["tree", "above"]).selectExpr(
+            *_MESSAGE_KEY,
+            "next AS above",
+            "length + more_length AS length",
+            "total + more_total AS total",
         )
-        rooted, climbing_before = rooted.union(level.where("above IS NULL")), count
+        climbing_before = count
 
 
 def _with_ancestors(steps: DataFrame, jumps: DataFrame, distance: int) -> DataFrame:

@@ -67,6 +67,24 @@ def test_bushy_deep_and_starlike_trees_without_python(spark, monkeypatch):
     assert not any(word in plan for plan in plans for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_plans_do_not_grow_with_the_depth_of_a_tree(spark, monkeypatch):
+    write, plans, largest = frames._write, [], {}
+
+    def recording(stored, path):
+        plans.append(plan_of(stored))
+        return write(stored, path)
+
+    monkeypatch.setattr(frames, "_write", recording)
+    for depth in (4, 40):
+        plans.clear()
+        chain = [(1, at, at - 1, "user", f"text {at}", 1.0) for at in range(depth)]
+        branches = best_branches(frame(spark, chain, MESSAGES))
+        plans.append(plan_of(branches))
+        assert_rows(branches, walk_branches(chain, 1))
+        largest[depth] = [max(plan.count(node) for plan in plans) for node in ("Join", "FileScan")]
+    assert largest[40] == largest[4]
+
+
 def test_the_template_by_hand_on_odd_trees(spark):
     messages = [
         (1, 1, None, "user", "Hi 🃏", None),
