@@ -1,8 +1,8 @@
 """Ratings that take the opponent into account.
 
 Both fits first aggregate games into meetings, and store the ratings after every step. Spark
-broadcasts the stored ratings while their measured size allows and otherwise joins them by a
-shuffle, splitting the partitions of popular decks and busy players.
+broadcasts the stored ratings of players while their measured size allows and otherwise joins them
+by a shuffle, splitting the partitions of busy players. For decks, see ``bradley_terry``.
 """
 
 import numpy as np
@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwise.functions.expressions import exprs, no_rows
+from deckwise.operators.bradley_terry import fit_ratings
 from deckwise.operators.matchups import matchups
 from deckwise.operators.sides import dated_games, outcomes
-from deckwise.operators.stats import merge_win_counts
-from deckwise.scale.scratch import iterate, materialize
-from deckwise.scale.skew import as_lookup
+from deckwise.scale.scratch import materialize
+from deckwise.scale.skew import as_lookup, max_group_rows
 
 # The weekly Elo rule: n games move a rating by WEEKLY_GAIN * surprise / (n + DAMPING_GAMES).
 START_RATING = 1500
@@ -34,36 +34,7 @@ def deck_ratings(games: DataFrame, iterations: int = 20) -> DataFrame:
     against a rating of 1, which keeps unbeaten and winless decks finite. See Hunter, "MM algorithms
     for generalized Bradley-Terry models", Annals of Statistics 32, 2004.
     """
-    meetings = materialize(matchups(games).drop("draws", "mean_gap"))
-    both_ends = meetings.selectExpr(
-        "games", "stack(2, deck_a, wins_a, deck_b, wins_b) AS (deck, victories)"
-    )
-    # Numbers stand in for the deck strings, which would otherwise be moved in every iteration.
-    decks = materialize(
-        merge_win_counts(both_ends, ["deck"]).withColumn("id", F.monotonically_increasing_id())
-    )
-    links = materialize(
-        meetings.join(as_lookup(decks).selectExpr("deck AS deck_a", "id AS a"), "deck_a")
-        .join(as_lookup(decks).selectExpr("deck AS deck_b", "id AS b"), "deck_b")
-        .select("a", "b", "games")
-    )
-    even = decks.selectExpr("id", "victories", "1D AS rating")
-    ratings = iterate(lambda earlier: _refit(links, as_lookup(earlier)), even, iterations)
-    rated = decks.join(ratings.drop("victories"), "id")
-    return rated.select("deck", "games", "victories", "rating")
-
-
-def _refit(links: DataFrame, ratings: DataFrame) -> DataFrame:
-    return (
-        links.join(ratings.toDF("a", "victories_a", "rating_a"), "a")
-        .join(ratings.toDF("b", "victories_b", "rating_b"), "b")
-        .selectExpr(
-            "games / (rating_a + rating_b) AS weight",
-            "stack(2, a, victories_a, rating_a, b, victories_b, rating_b) AS (id, victories, old)",
-        )
-        .groupBy("id", "victories")
-        .agg(F.expr("(victories + 1) / (2 / (max(old) + 1) + sum(weight)) AS rating"))
-    )
+    return fit_ratings(matchups(games), iterations, max_group_rows(games.sparkSession))
 
 
 def player_ratings(games: DataFrame, quiet_meetings: int = 50_000) -> DataFrame:

@@ -5,10 +5,11 @@ import datetime
 import io
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("match_log", "stored_games", "league_games", "game_text", "past_decks", "card_catalog")
 
@@ -53,6 +54,23 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return output.getvalue()
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs that ``work`` starts write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Spark forgets skipped stages first, and they wrote nothing.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
 def _plain(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
         return value.astimezone(datetime.UTC).replace(tzinfo=None)

@@ -3,6 +3,7 @@
 import datetime
 import random
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,10 +16,11 @@ from deckwise.plans.cards import deck_families
 from deckwise.plans.matchups import deck_ratings
 from deckwise.plans.players import player_pools, player_ratings
 from deckwise.scale.scratch import scratch_path, scratch_scope
+from deckwise.scale.skew import GROUP_ROWS_SETTING
 from deckwise.sources.dataset import stored_games
 from tests import brute_force
 from tests.builders import Game, frame, games_frame
-from tests.comparing import assert_rows, query_duckdb, rows
+from tests.comparing import assert_rows, query_duckdb, rows, shuffled_rows
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -72,6 +74,20 @@ def test_deck_ratings(spark, folder):
     assert_rows(deck_ratings(spark, folder), brute_force.bradley_terry(sides, iterations=20))
 
 
+def test_deck_ratings_do_not_shuffle_the_meetings_in_each_iteration(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(GROUP_ROWS_SETTING, 1000)
+    chance, games, sides = random.Random(0), [], []
+    pairs = [*combinations(range(200), 2), *((0, rare) for rare in range(200, 500))]
+    for seq, pair in enumerate(pairs):
+        (one, other), won = map(str, pair), chance.random() < 0.7
+        games.append(Game(seq, cards1=one, cards2=other, crown1=3 if won else 1))
+        sides += [(one, other, won), (other, one, not won)]
+    given, expected = games_frame(spark, games), brute_force.bradley_terry(sides, iterations=3)
+    moved = shuffled_rows(spark, lambda: assert_rows(ratings.deck_ratings(given, 3), expected))
+    assert 0 < moved < 3 * len(pairs)
+
+
 def test_player_ratings(spark, folder):
     _, sides = query_duckdb(folder, f"SELECT week, player, opponent, won FROM {sql.TIMELINES}")
     assert_rows(player_ratings(spark, folder), brute_force.weekly_elo(sides))
