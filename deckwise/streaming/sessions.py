@@ -1,9 +1,12 @@
 """Players' sittings, kept current while games arrive in any order.
 
 Spark's own session windows can't report a session before a watermark has closed it, so sessions are
-maintained in a table here. Time is cut into *slots* as long as the longest pause. All games of a
-player in one slot belong to one session, so they are aggregated first, and the ordered work per
-player is bounded by the calendar however much a bot plays.
+maintained in a table here. The games of a batch are shuffled once, by player, which settles all
+sessions that consist of them alone. Only the others have their decks counted from the history.
+
+Time is cut into *slots* as long as the longest pause. All games of a player in one slot belong to
+one session, so those of a very busy player are aggregated first, and the ordered work per player is
+bounded by the calendar however much a bot plays.
 """
 
 import datetime
@@ -15,6 +18,7 @@ from deckwise.functions.expressions import exprs
 from deckwise.operators.sides import timelines
 from deckwise.operators.stats import SUMMED_WINS_AND_GAMES, WINS_AND_GAMES
 from deckwise.scale.scratch import materialize
+from deckwise.scale.skew import join_skewed, split_hot_keys
 from deckwise.sources.commits import CommitTable, KeyedTable
 from deckwise.streaming.base import StreamJob
 from deckwise.streaming.spans import busy_spans, micros, overlaps, round_down
@@ -45,15 +49,10 @@ class LiveSessions(StreamJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return timelines(arrivals).selectExpr("player", "deck", "won", "unix_micros(instant) AS at")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        slot = F.expr(f"{round_down('at', self.pause)} AS slot")
-        return batch.groupBy("player", slot, "deck").agg(
-            *exprs("min(at) AS first", "max(at) AS last", *WINS_AND_GAMES)
-        )
-
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.sessions.has(label):
             return
+        batch = batch.withColumn("slot", F.expr(round_down("at", self.pause)))
         self.deck_uses.add(batch.select("player", "slot", "deck"), label)
         changed = materialize(self._changed_sessions(batch))
         self.sessions.upsert(
@@ -72,17 +71,33 @@ class LiveSessions(StreamJob):
             "decks",
         )
 
-    def _changed_sessions(self, batch: DataFrame) -> DataFrame:
-        """The sessions that hold new games, each with the starts of those it ``replaced``."""
-        fresh = batch.groupBy("player", "slot").agg(
-            *exprs("min(first) AS first", "max(last) AS last", *SUMMED_WINS_AND_GAMES)
+    def _fresh_play(self, batch: DataFrame) -> DataFrame:
+        """Single games with their deck, and whole slots of players with too many for one task."""
+        ordinary, busy = split_hot_keys(batch, ["player"])
+        counts = ("bigint(won IS TRUE) AS victories", "bigint(won IS NOT NULL) AS games")
+        games = ordinary.selectExpr(
+            "player", "deck", "at AS first", "at AS last", *counts, "'game' AS kind"
+        )
+        if busy is None:
+            return games
+        slots = busy.groupBy("player", "slot").agg(
+            *exprs("min(at) AS first", "max(at) AS last", *WINS_AND_GAMES, "'slot' AS kind")
         )
-        spans = busy_spans(batch, "first", "last", margin=self.pause)
+        return games.unionByName(slots.drop("slot"), allowMissingColumns=True)
+
+    def _changed_sessions(self, batch: DataFrame) -> DataFrame:
+        """The sessions that hold new games, each with the starts of those it ``replaced``.
+
+        ``decks`` is null unless the session consists of single games.
+        """
+        spans = busy_spans(batch, "at", "at", margin=self.pause)
         nearby = self.sessions.read(among=overlaps("first", "last", spans))
+        stored = nearby.selectExpr("* EXCEPT (decks)", "'session' AS kind")
         in_order = "PARTITION BY player ORDER BY first, last"
         busy_until = f"max(last) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         return (
-            fresh.unionByName(nearby, allowMissingColumns=True)
+            self._fresh_play(batch)
+            .unionByName(stored, allowMissingColumns=True)
             .selectExpr("*", f"IF(first - {busy_until} <= {self.pause}, NULL, first) AS opening")
             .selectExpr("*", f"max(opening) OVER ({in_order}) AS start")
             .groupBy("player", "start")
@@ -90,22 +105,26 @@ class LiveSessions(StreamJob):
                 *exprs(
                     *SUMMED_WINS_AND_GAMES,
                     "max(last) AS last",
-                    "count(slot) AS fresh_slots",
-                    "collect_list(first) FILTER (WHERE slot IS NULL AND first > start) AS replaced",
+                    "IF(every(kind = 'game'), bigint(size(collect_set(deck))), NULL) AS decks",
+                    "every(kind = 'session') AS untouched",
+                    "collect_list(IF(kind = 'session' AND first > start, first, NULL)) AS replaced",
                 )
             )
-            .where("fresh_slots > 0")
-            .selectExpr("* EXCEPT (start, fresh_slots)", "start AS first")
+            .where("NOT untouched")
+            .selectExpr("* EXCEPT (start, untouched)", "start AS first")
         )
 
     def _with_decks(self, sessions: DataFrame) -> DataFrame:
-        """Count the distinct decks of each session from the slots it covers."""
-        spans = busy_spans(sessions, "first", "last", margin=self.pause)
+        """Where a session lacks its distinct decks, count them from the slots it covers."""
+        lacking = sessions.where("decks IS NULL").drop("decks")
+        spans = busy_spans(lacking, "first", "last", margin=self.pause)
+        if not spans:
+            return sessions
         uses = self.deck_uses.read().where(overlaps("slot", "slot", spans))
-        slots = f"sequence({round_down('first', self.pause)}, last, {self.pause})"
-        return (
-            sessions.selectExpr("*", f"explode({slots}) AS slot")
-            .join(uses, ["player", "slot"])
-            .groupBy(*sessions.columns)
+        slots = f"explode(sequence({round_down('first', self.pause)}, last, {self.pause})) AS slot"
+        counted = (
+            join_skewed(uses, lacking.selectExpr("*", slots), ["player", "slot"])
+            .groupBy(*lacking.columns)
             .agg(F.expr("count(DISTINCT deck) AS decks"))
         )
+        return sessions.where("decks IS NOT NULL").unionByName(counted)

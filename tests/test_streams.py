@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from deckwise.operators.sides import flatten_games
 from deckwise.plans.logs import REJECTED_LINES_SQL
+from deckwise.scale.skew import GROUP_ROWS_SETTING
 from deckwise.sources.commits import CommitTable
 from deckwise.streaming import results_sql
 from deckwise.streaming.base import arriving_games, arriving_reports
@@ -16,7 +17,7 @@ from deckwise.streaming.games import LiveCardUsage, LiveDeckStats, LiveWeeklyBoa
 from deckwise.streaming.reports import MatchCleaner, RejectMonitor, ReportPairing
 from deckwise.streaming.sessions import LiveSessions
 from tests.builders import Game, games_frame
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, shuffled_rows
 
 
 def deliver(table, folder, number: int) -> None:
@@ -103,6 +104,28 @@ def test_a_late_game_joins_two_sessions(spark, tmp_path):
     assert_rows(after(2, Game(4, "2025-01-01T10:30:00Z", cards1="Z")), [(3, 2)])
 
 
+def test_sessions_of_very_busy_players_are_exact(spark, odd_dir, tmp_path, configure, games):
+    configure(GROUP_ROWS_SETTING, 20)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    sessions = LiveSessions(spark, str(tmp_path / "job")).catch_up(games)
+    assert_matches_sql(sessions, odd_dir, results_sql.SESSIONS_SQL)
+
+
+def test_new_sessions_take_one_shuffle_and_leave_the_history_in_place(spark, tmp_path):
+    job = LiveSessions(spark, str(tmp_path / "job"))
+
+    def moved_by(day: str, *late: Game) -> int:
+        games = [Game(at, f"{day}T10:00:00Z", f"a{at}", player2=f"b{at}") for at in range(500)]
+        batch = job.condense(job.transform(games_frame(spark, [*games, *late])))
+        batch.write.parquet(path := str(tmp_path / day))
+        return shuffled_rows(spark, lambda: job.apply(spark.read.parquet(path), day))
+
+    assert 0 < moved_by("2025-02-01", Game(-1)) < 1100
+    assert 0 < moved_by("2025-03-01", Game(-2, cards1="Z")) < 1100
+    sizes = job.result().groupBy("games", "decks").count()
+    assert_rows(sizes, [(1, 1, 2000), (2, 1, 1), (2, 2, 1)])
+
+
 def test_a_file_that_arrives_with_an_old_timestamp_is_read(spark, tmp_path):
     job = LiveDeckStats(spark, str(tmp_path / "job"))
     for seconds_since_1970 in (10**9, 0):
